@@ -9,10 +9,16 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staffline.operators import history, reports
-from staffline.sources.tables import read_table, scan_table as _scan
+from staffline.operators import changes, feed, history, publish, quality, reports, submissions
+from staffline.session import new_work_dir
+from staffline.sources import backup
+from staffline.sources.tables import append_rows, read_path, read_staff_tables, read_table, read_tables
+from staffline.sources.tables import scan_table as _scan
 
 # Dates the packaged jobs use where an operator needs one.
 ON_DATE = "2024-01-15"
@@ -104,7 +110,6 @@ def weekly_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from staffline.sources.tables import read_staff_tables
     return reports.table_row_counts(read_staff_tables(spark, data_dir))
 
 
@@ -187,3 +192,177 @@ def longest_work_streak(spark: SparkSession, data_dir: str) -> DataFrame:
 def assignments_before_first_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.assignments_before_first_contract(
         *_t(spark, data_dir, "shift_assignment", "employee_contract"))
+
+
+# ---------------------------------------------------------------- changes
+
+TODAY = "2026-03-17"
+SNAPSHOT_AT = "2025-02-01T00:00:00+00:00"
+
+
+def raise_veteran_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.raise_veteran_salaries(*_t(spark, data_dir, "employee_contract", "employee"))
+
+
+def promote_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.promote_role(*_t(spark, data_dir, "employee", "job_role"))
+
+
+def relocate_offices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.relocate_offices(*_t(spark, data_dir, "office"))
+
+
+def purge_old_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.purge_old_assignments(*_t(spark, data_dir, "shift_assignment"))
+
+
+def purge_unused_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.purge_unused_roles(*_t(spark, data_dir, "job_role", "employee"))
+
+
+def purge_future_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.purge_future_contracts(*_t(spark, data_dir, "employee_contract"))
+
+
+def dedupe_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.dedupe_assignments(*_t(spark, data_dir, "shift_assignment"))
+
+
+def truncate_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty job_role and its dependents; report the seven row counts."""
+    return reports.table_row_counts(changes.truncate_cascade(read_staff_tables(spark, data_dir),
+                                                             ["job_role"]))
+
+
+def default_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    (subs,) = _t(spark, data_dir, "contract_submission")
+    return changes.default_start_date(subs, TODAY).select(
+        "submission_id", "contract_id", "employee_id", "salary", "start_date", "certifications")
+
+
+def insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the contracts to a new store, append every submission, read the store back."""
+    contracts, subs = _t(spark, data_dir, "employee_contract", "contract_submission")
+    store = new_work_dir(spark, "contracts")
+    contracts.write.mode("errorifexists").parquet(store)
+    return append_rows(spark, store, subs, "employee_contract")
+
+
+def reject_invalid_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer every submission as one batch; return the violations (empty if it was accepted)."""
+    contracts, employee, subs = _t(spark, data_dir, "employee_contract", "employee", "contract_submission")
+    try:
+        accepted = submissions.reject_invalid_insert(contracts, employee, subs)
+    except submissions.InsertRejected as rejected:
+        return rejected.violations
+    accepted.write.mode("errorifexists").parquet(new_work_dir(spark, "contracts"))
+    return submissions.insert_violations(contracts, employee, subs.where(F.lit(False)))
+
+
+def ingest_contract_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    contracts, employee, subs = _t(spark, data_dir, "employee_contract", "employee", "contract_submission")
+    run = new_work_dir(spark, "ingest")
+    contracts.write.mode("errorifexists").parquet(f"{run}/employee_contract")
+    return submissions.ingest_contract_submissions(spark, subs, employee,
+                                                   f"{run}/employee_contract", run)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def check_min_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_min_salary(*_t(spark, data_dir, "employee_contract"))
+
+
+def find_duplicate_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.find_duplicate_assignments(*_t(spark, data_dir, "shift_assignment"))
+
+
+def check_unique_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique_phone(*_t(spark, data_dir, "employee"))
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_primary_keys(read_tables(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(read_staff_tables(spark, data_dir))
+
+
+def check_assignment_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_assignment_department(*_t(spark, data_dir, "shift_assignment", "employee"))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.data_quality_report(read_staff_tables(spark, data_dir))
+
+
+def enforce_unique_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair duplicates, write the clean table to a new folder, recheck and return it."""
+    (assignments,) = _t(spark, data_dir, "shift_assignment")
+    return quality.enforce_unique_assignments(spark, assignments,
+                                              new_work_dir(spark, "assignments"), repair=True)
+
+
+# ---------------------------------------------------------------- change feed
+
+
+def apply_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the whole change feed; write the table and the refused and ignored changes."""
+    employee, change, contracts, assignments = _t(
+        spark, data_dir, "employee", "employee_change", "employee_contract", "shift_assignment")
+    result = feed.apply_employee_changes(employee, change, contracts, assignments)
+    run = new_work_dir(spark, "employee-changes")
+    result.employees.write.mode("errorifexists").parquet(f"{run}/employee")
+    result.refused_deletes.write.mode("errorifexists").parquet(f"{run}/refused_deletes")
+    feed.ignored_changes(employee, change).write.mode("errorifexists").parquet(f"{run}/ignored_changes")
+    return read_path(spark, f"{run}/employee", "employee")
+
+
+def employee_snapshot_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employee table as of 2025-02-01 00:00 UTC."""
+    return feed.employee_snapshot_asof(*_t(
+        spark, data_dir, "employee", "employee_change", "employee_contract", "shift_assignment"),
+        at=SNAPSHOT_AT)
+
+
+def employee_department_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.employee_department_moves(*_t(spark, data_dir, "employee", "employee_change"))
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def preview_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    (contracts,) = _t(spark, data_dir, "employee_contract")
+    return publish.preview_change(contracts, publish.salary_times(10))
+
+
+def discard_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    (contracts,) = _t(spark, data_dir, "employee_contract")
+    return publish.discard_change(contracts, publish.salary_times(10),
+                                  F.col("salary") > F.lit(Decimal("100000.00")))
+
+
+def publish_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    (contracts,) = _t(spark, data_dir, "employee_contract")
+    return publish.publish_change(spark, contracts, publish.salary_plus(100),
+                                  new_work_dir(spark, "published"))
+
+
+def salary_change_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    (contracts,) = _t(spark, data_dir, "employee_contract")
+    return publish.salary_change_transaction(spark, contracts, new_work_dir(spark, "published"))
+
+
+# ---------------------------------------------------------------- backup and load
+
+
+def backup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backup.backup_tables(spark, read_staff_tables(spark, data_dir), new_work_dir(spark, "backup"))
+
+
+def load_staff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_work_dir(spark, "load")
+    return backup.load_staff_tables(spark, data_dir, f"{run}/tables", f"{run}/quarantine")
