@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.operators import changes, feed, history, publish, quality, reports, submissions
+from staffline.operators import changes, feed, generate, history, publish, quality, reports, submissions
 from staffline.session import new_work_dir
 from staffline.sources import backup
 from staffline.sources.tables import append_rows, read_path, read_staff_tables, read_table, read_tables
@@ -366,3 +366,20 @@ def backup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_work_dir(spark, "load")
     return backup.load_staff_tables(spark, data_dir, f"{run}/tables", f"{run}/quarantine")
+
+
+# ---------------------------------------------------------------- generators
+
+GENERATOR_SEED = 20240101
+
+
+def generate_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many contracts as the folder's contract table holds, for its employees."""
+    employee, contracts = _t(spark, data_dir, "employee", "employee_contract")
+    return generate.generate_contracts(employee, contracts.count(), GENERATOR_SEED)
+
+
+def generate_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many assignments as the folder's assignment table holds, for its employees and shifts."""
+    employee, shift, assignments = _t(spark, data_dir, "employee", "shift", "shift_assignment")
+    return generate.generate_assignments(employee, shift, assignments.count(), GENERATOR_SEED)
