@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from staffline.operators import changes, feed, generate, history, publish, quality, reports, submissions
 from staffline.session import new_work_dir
 from staffline.sources import backup
+from staffline.streaming import assignments as stream_assignments
+from staffline.streaming import change_feed
+from staffline.streaming import submissions as stream_submissions
 from staffline.sources.tables import append_rows, read_path, read_staff_tables, read_table, read_tables
 from staffline.sources.tables import scan_table as _scan
 
@@ -383,3 +386,49 @@ def generate_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many assignments as the folder's assignment table holds, for its employees and shifts."""
     employee, shift, assignments = _t(spark, data_dir, "employee", "shift", "shift_assignment")
     return generate.generate_assignments(employee, shift, assignments.count(), GENERATOR_SEED)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _finish(*queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception():
+            raise q.exception()
+
+
+def stream_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the whole change feed into the employee table; return the final table."""
+    employee, contracts, assignments = _t(spark, data_dir, "employee", "employee_contract",
+                                          "shift_assignment")
+    out = new_work_dir(spark, "employee-change-stream")
+    _finish(change_feed.start_employee_change_stream(
+        spark, data_dir, out, employee, contracts, assignments, glob="employee_change.parquet"))
+    return change_feed.current_employees(spark, out, employee)
+
+
+def stream_assignment_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "assignment-dedupe-stream")
+    _finish(stream_assignments.start_assignment_dedupe(spark, data_dir, out,
+                                                       glob="shift_assignment.parquet"))
+    return stream_assignments.clean_assignments(spark, out)
+
+
+def stream_daily_shift_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "shift-count-stream")
+    _finish(stream_assignments.start_daily_shift_counts(spark, data_dir, out,
+                                                        glob="shift_assignment.parquet"))
+    return stream_assignments.daily_shift_counts(spark, out)
+
+
+def stream_contract_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the submissions; write the grown contracts table and the quarantine; return statuses."""
+    contracts, employee = _t(spark, data_dir, "employee_contract", "employee")
+    out = new_work_dir(spark, "submission-stream")
+    _finish(*stream_submissions.start_submission_streams(
+        spark, data_dir, out, contracts, employee, glob="contract_submission.parquet"))
+    stream_submissions.contracts_with_accepted(spark, out, contracts).write.mode(
+        "errorifexists").parquet(f"{out}/employee_contract")
+    stream_submissions.write_quarantine(spark, out, contracts, employee, f"{out}/quarantine")
+    return stream_submissions.stream_statuses(spark, out, contracts, employee)

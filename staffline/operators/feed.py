@@ -76,31 +76,52 @@ def _ids_in_use(delete_ids: DataFrame, contracts: DataFrame, assignments: DataFr
         "__in_use", F.lit(True))
 
 
-def resolve(employee: DataFrame, summary: DataFrame, contracts: DataFrame,
-            assignments: DataFrame) -> MergeResult:
-    """Apply per-employee change summaries to the employee table."""
+def decide(employee: DataFrame, summary: DataFrame, contracts: DataFrame,
+           assignments: DataFrame) -> DataFrame:
+    """One decision per summarized employee id.
+
+    ``action`` is ``upsert`` (the row becomes the latest add or edit), ``drop``
+    (deleted), ``keep`` (a refused delete with no earlier add or edit: the row
+    stays as it is) or ``ignore`` (the id is known nowhere). ``refused`` marks a
+    delete refused because contracts or assignments still name the employee.
+    """
     emp_ids = employee.select("employee_id").distinct().withColumn("__in_emp", F.lit(True))
-    known = summary.join(emp_ids, "employee_id", "left").where(
-        F.coalesce("__in_emp", F.lit(False)) | F.coalesce("has_add", F.lit(False)))
-    deletes = known.where(F.col("winner.op") == "delete").select("employee_id")
-    decided = known.join(_ids_in_use(deletes, contracts, assignments), "employee_id", "left")
+    flagged = summary.join(emp_ids, "employee_id", "left")
+    known = F.coalesce("__in_emp", F.lit(False)) | F.coalesce("has_add", F.lit(False))
     is_delete = F.col("winner.op") == "delete"
+    deletes = flagged.where(known & is_delete).select("employee_id")
+    decided = flagged.join(_ids_in_use(deletes, contracts, assignments), "employee_id", "left")
     in_use = F.coalesce("__in_use", F.lit(False))
     action = (
-        F.when(~is_delete, "upsert")
+        F.when(~known, "ignore")
+        .when(~is_delete, "upsert")
         .when(~in_use, "drop")
         .when(F.col("upsert").isNotNull(), "upsert")
         .otherwise("keep")
     )
-    decided = decided.withColumn("__action", action)
-    replaced = decided.where(F.col("__action").isin("upsert", "drop")).select("employee_id")
-    upserts = decided.where(F.col("__action") == "upsert").select(
-        "employee_id", *[F.col(f"upsert.{c}").alias(c) for c in EMPLOYEE_VALUES])
+    return decided.select(
+        "employee_id", action.alias("action"),
+        *[F.col(f"upsert.{c}").alias(c) for c in EMPLOYEE_VALUES],
+        F.col("winner.change_id").alias("change_id"), F.col("winner.changed_at").alias("changed_at"),
+        (known & is_delete & in_use).alias("refused"),
+    )
+
+
+def apply_decisions(employee: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The employee table with decisions applied: upserts replace or add rows, drops remove them."""
+    replaced = decisions.where(F.col("action").isin("upsert", "drop")).select("employee_id")
+    upserts = decisions.where(F.col("action") == "upsert").select(*EMPLOYEE_COLUMNS)
     kept = employee.join(replaced, "employee_id", "left_anti").select(*EMPLOYEE_COLUMNS)
-    refused = decided.where(is_delete & in_use).select(
-        "employee_id", F.col("winner.change_id").alias("change_id"),
-        F.col("winner.changed_at").alias("changed_at"), F.lit("refused_delete").alias("reason"))
-    return MergeResult(kept.unionByName(upserts.select(*EMPLOYEE_COLUMNS)), refused)
+    return kept.unionByName(upserts)
+
+
+def resolve(employee: DataFrame, summary: DataFrame, contracts: DataFrame,
+            assignments: DataFrame) -> MergeResult:
+    """Apply per-employee change summaries to the employee table."""
+    decisions = decide(employee, summary, contracts, assignments)
+    refused = decisions.where(F.col("refused")).select(
+        "employee_id", "change_id", "changed_at", F.lit("refused_delete").alias("reason"))
+    return MergeResult(apply_decisions(employee, decisions), refused)
 
 
 def ignored_changes(employee: DataFrame, changes: DataFrame) -> DataFrame:
