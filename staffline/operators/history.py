@@ -72,16 +72,25 @@ FROM employee_contract WHERE start_date <= DATE '2024-06-30' GROUP BY employee_i
 
 
 def salary_growth_per_employee(contracts: DataFrame) -> DataFrame:
-    """First and last salary, total growth and number of raises per employee."""
-    raised = (F.col("salary") > F.lag("salary").over(_contract_order())).cast("long")
-    flagged = contracts.select("employee_id", "contract_id", "start_date", "salary",
-                               F.coalesce(raised, F.lit(0)).alias("__raise"))
-    order = F.struct("start_date", "contract_id", "salary")
+    """First and last salary, total growth and number of raises per employee.
+
+    One window pass per employee gives the previous, first and last salary; the
+    following aggregate reuses the window's partitioning, so there is one shuffle.
+    """
+    ordered = _contract_order()
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    raised = (F.col("salary") > F.lag("salary").over(ordered)).cast("long")
+    flagged = contracts.select(
+        "employee_id",
+        F.coalesce(raised, F.lit(0)).alias("__raise"),
+        F.first("salary").over(whole).alias("__first"),
+        F.last("salary").over(whole).alias("__last"),
+    )
     return (
         flagged.groupBy("employee_id")
         .agg(F.count(F.lit(1)).alias("contract_count"),
-             F.min(order).salary.alias("first_salary"),
-             F.max(order).salary.alias("last_salary"),
+             F.max("__first").alias("first_salary"),
+             F.max("__last").alias("last_salary"),
              F.sum("__raise").alias("raise_count"))
         .select("employee_id", "contract_count", "first_salary", "last_salary",
                 (F.col("last_salary") - F.col("first_salary")).alias("growth"), "raise_count")
@@ -208,11 +217,10 @@ def longest_work_streak(assignments: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("__len"), F.min("work_date").alias("__s"),
              F.max("work_date").alias("__e"))
     )
-    best = runs.groupBy("employee_id").agg(
-        F.min(F.struct((-F.col("__len")).alias("neg"), F.col("__s").alias("s"),
-                       F.col("__e").alias("e"))).alias("__b"))
-    return best.select("employee_id", (-F.col("__b.neg")).cast("int").alias("streak_days"),
-                       F.col("__b.s").alias("streak_start"), F.col("__b.e").alias("streak_end"))
+    longest_first = Window.partitionBy("employee_id").orderBy(F.desc("__len"), F.asc("__s"))
+    best = runs.withColumn("__rank", F.row_number().over(longest_first)).where(F.col("__rank") == 1)
+    return best.select("employee_id", F.col("__len").cast("int").alias("streak_days"),
+                       F.col("__s").alias("streak_start"), F.col("__e").alias("streak_end"))
 
 
 LONGEST_WORK_STREAK_SQL = """

@@ -1,16 +1,16 @@
-"""Latest and earliest row per key, as aggregates rather than windows.
+"""Latest and earliest row per key.
 
-``max(struct(order..., payload...))`` picks the row with the greatest ordering
-columns per key. As an aggregate it combines partially before the shuffle, so a
-key holding a large share of the rows never lands whole in one task, unlike a
-``row_number()`` window.
+``row_number() == 1`` over the key, ordered by the ordering columns, is planned
+with a partial group limit before the shuffle: each map task forwards at most
+one row per key, so a key holding a large share of the rows is reduced before
+it reaches one task, and whole rows travel without packing them into structs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,10 +19,9 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """One row per ``keys``: the row with the greatest (or least) ``order`` columns.
 
     Returns ``keys`` plus ``order`` and ``payload`` columns of the chosen row.
-    Rows whose first ordering column is NULL never win over non-NULL ones when
-    ``latest`` is set, since NULL sorts first.
+    NULL ordering values sort below all others.
     """
-    agg = F.max if latest else F.min
-    packed = F.struct(*[F.col(c) for c in [*order, *payload]])
-    picked = df.groupBy(*keys).agg(agg(packed).alias("__pick"))
-    return picked.select(*keys, *[F.col(f"__pick.{c}").alias(c) for c in [*order, *payload]])
+    sort = [F.col(c).desc_nulls_last() if latest else F.col(c).asc_nulls_last() for c in order]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*sort))
+    return df.select(*keys, *order, *payload, rank.alias("__rank")).where(
+        F.col("__rank") == 1).drop("__rank")

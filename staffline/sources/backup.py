@@ -7,6 +7,10 @@ Tables are written in parallel by the executors; only counts reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +20,18 @@ from staffline.sources.schemas import REFERENCES, STAFF_TABLES, key_of, required
 from staffline.sources.tables import read_path, read_table
 
 MANIFEST = "_manifest"
+T = TypeVar("T")
+
+
+def per_table(work: Callable[[str], T], names: Iterable[str]) -> dict[str, T]:
+    """Run ``work`` for each table name as concurrent Spark jobs; results by name.
+
+    The tables are independent, so their jobs share the cluster instead of
+    waiting for one another; small tables no longer leave executors idle.
+    """
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        return dict(zip(names, pool.map(work, names)))
 
 
 class BackupError(RuntimeError):
@@ -33,11 +49,13 @@ def backup_tables(spark: SparkSession, tables: dict[str, DataFrame], path: str,
     root = path.rstrip("/")
     if path_exists(spark, root):
         raise BackupError(f"backup folder exists: {root}")
-    counts = []
-    for n in names:
+
+    def save(n: str) -> int:
         tables[n].write.mode("errorifexists").parquet(f"{root}/{n}")
-        counts.append((n, _stored_count(spark, f"{root}/{n}")))
-    manifest = spark.createDataFrame(counts, "table_name string, row_count bigint")
+        return _stored_count(spark, f"{root}/{n}")
+
+    counts = per_table(save, names)
+    manifest = spark.createDataFrame([(n, counts[n]) for n in names], "table_name string, row_count bigint")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{MANIFEST}")
     return spark.read.parquet(f"{root}/{MANIFEST}")
 
@@ -75,12 +93,16 @@ def restore_tables(spark: SparkSession, backup: str, target: str,
     root, dst = backup.rstrip("/"), target.rstrip("/")
     if path_exists(spark, dst):
         raise BackupError(f"restore target exists: {dst}")
-    for n in names:
-        if n not in manifest:
-            raise BackupError(f"manifest lacks {n}")
+    lacking = [n for n in names if n not in manifest]
+    if lacking:
+        raise BackupError(f"manifest lacks {lacking}")
+
+    def reload(n: str) -> int:
         read_path(spark, f"{root}/{n}", n).write.mode("errorifexists").parquet(f"{dst}/{n}")
+        return _stored_count(spark, f"{dst}/{n}")
+
+    counts = per_table(reload, names)
     restored = {n: read_path(spark, f"{dst}/{n}", n) for n in names}
-    counts = {n: _stored_count(spark, f"{dst}/{n}") for n in names}
     wrong = {n: (manifest[n], counts[n]) for n in names if manifest[n] != counts[n]}
     if wrong:
         raise BackupError(f"restored counts differ from the manifest: {wrong}")
@@ -145,8 +167,8 @@ def load_staff_tables(spark: SparkSession, source: str, target: str, quarantine:
         if path_exists(spark, folder):
             raise BackupError(f"output folder exists: {folder}")
     raw = {n: read_table(spark, source, n) for n in STAFF_TABLES}
-    report = []
-    for n in STAFF_TABLES:
+
+    def load(n: str) -> tuple[str, int, int, int]:
         ruled = _rejection_rule(raw, n).persist(StorageLevel.MEMORY_AND_DISK)
         ruled.where(F.col("rule").isNull()).drop("rule").write.mode("errorifexists").parquet(
             f"{target}/{n}")
@@ -154,9 +176,12 @@ def load_staff_tables(spark: SparkSession, source: str, target: str, quarantine:
         ruled.unpersist()
         written = _stored_count(spark, f"{target}/{n}")
         rejected = _stored_count(spark, f"{quarantine}/{n}")
-        report.append((n, raw[n].count(), written, rejected))
+        return (n, written + rejected, written, rejected)
+
+    report = per_table(load, STAFF_TABLES)
     return spark.createDataFrame(
-        report, "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint")
+        [report[n] for n in STAFF_TABLES],
+        "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint")
 
 
 def _load_sql() -> str:
