@@ -13,13 +13,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings for large inputs: adaptive execution re-plans joins and partition
-# counts from runtime sizes and splits skewed join partitions.
+# counts from runtime sizes and splits skewed join partitions. Streaming state
+# lives in RocksDB. They must be in place before a stream's first start.
 SCALE_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Streaming state in RocksDB: kept off the JVM heap, checkpointed as changelogs.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
