@@ -612,7 +612,6 @@ def approx_salary_quantiles(contracts: DataFrame, employee: DataFrame,
     q = F.percentile_approx("salary", [0.5, 0.9], accuracy)
     return (
         _dept_of_contracts(contracts.select("employee_id", "salary"), employee)
-        .where(F.col("salary").isNotNull())
         .groupBy("department_id")
         .agg(F.count(F.lit(1)).alias("contract_count"), q.alias("__q"))
         .select("department_id", "contract_count",

@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 # Largest number of rows a side may have to be broadcast by ``bounded_broadcast``.
 BROADCAST_MAX_ROWS = 200_000
 
+# Verdicts of ``fits`` by (plan hash, bound), so a reference table read by many
+# jobs of one session is counted once.
+_FITS: dict[tuple[int, int], bool] = {}
+
 
 def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows.
 
     Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large
-    input.
+    input. The verdict is remembered for the same plan within the session.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.semanticHash(), max_rows)
+    if key not in _FITS:
+        _FITS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _FITS[key]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

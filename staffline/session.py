@@ -65,9 +65,28 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/staffline/{purpose}-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that Spark writes to."""
+def _status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def modification_time(spark: SparkSession, path: str) -> int:
+    """Last modification time of a file or folder, in milliseconds."""
+    fs, hpath = _status(spark, path)
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder on Spark's file system; False if the target already exists."""
+    fs, src = _status(spark, source)
+    _, dst = _status(spark, target)
+    fs.mkdirs(dst.getParent())
+    return bool(fs.rename(src, dst))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that Spark writes to."""
+    fs, hpath = _status(spark, path)
     return bool(fs.exists(hpath))

@@ -12,8 +12,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from staffline.session import modification_time
 from staffline.sources.schemas import ALL_TABLES, SCHEMAS, STAFF_TABLES
 
+# Stored tables whose schema was already checked: (path, table, modification time).
+_CHECKED: set[tuple[str, str, int]] = set()
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it under another type."""
@@ -43,10 +47,13 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a stored table at ``path`` under the declared schema of ``name``.
 
     The stored schema comes from the Parquet footers only, so the check reads no
-    row data.
+    row data; it is repeated only when the path has been modified since.
     """
     declared = SCHEMAS[name]
-    check_stored_schema(spark.read.parquet(path).schema, declared, name)
+    seen = (path, name, modification_time(spark, path))
+    if seen not in _CHECKED:
+        check_stored_schema(spark.read.parquet(path).schema, declared, name)
+        _CHECKED.add(seen)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -97,6 +104,6 @@ def insert_rows(table: DataFrame, rows: DataFrame, name: str = "employee_contrac
 
 def append_rows(spark: SparkSession, path: str, rows: DataFrame, name: str) -> DataFrame:
     """Append ``rows`` to the stored table at ``path`` under its schema; return it read back."""
-    check_stored_schema(spark.read.parquet(path).schema, SCHEMAS[name], name)
+    read_path(spark, path, name)
     conform(rows, name).write.mode("append").parquet(path)
     return read_path(spark, path, name)

@@ -34,9 +34,7 @@ def start_employee_change_stream(spark: SparkSession, source: str, out_dir: str,
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         # Materialize the summaries first: the decisions then read a plain table.
-        folder = f"{out_dir}/summaries/epoch={epoch_id}"
-        batch.write.mode("overwrite").parquet(folder)
-        touched = spark.read.parquet(folder)
+        touched = spark.read.parquet(write_epoch(batch, f"{out_dir}/summaries", epoch_id))
         write_epoch(decide(employee, touched, contracts, assignments), f"{out_dir}/decisions", epoch_id)
 
     writer = (

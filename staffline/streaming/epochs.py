@@ -1,16 +1,20 @@
 """Streaming sources and an idempotent per-micro-batch log.
 
-Each micro-batch writes its output to ``<root>/epoch=<id>``, replacing whatever
-an earlier attempt of the same batch wrote. A batch replayed after a failure
-therefore leaves exactly one copy, and the source offsets and operator state
-in the query's checkpoint make a restart resume where it stopped.
+Each micro-batch writes its output to a fresh staging folder and then renames
+it to ``<root>/epoch=<id>``. A batch replayed after a failure finds its epoch
+folder already complete and writes nothing, and a crashed attempt leaves only
+an unread staging folder; nothing is ever overwritten or deleted. The source
+offsets and operator state in the query's checkpoint make a restart resume
+where it stopped.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from staffline.session import path_exists
+from staffline.session import path_exists, rename
 from staffline.sources.schemas import SCHEMAS
 
 
@@ -29,9 +33,19 @@ def read_stream(spark: SparkSession, folder: str, name: str, glob: str | None =
     return reader.parquet(folder)
 
 
-def write_epoch(df: DataFrame, root: str, epoch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/epoch={epoch_id}")
+def write_epoch(df: DataFrame, root: str, epoch_id: int) -> str:
+    """Write one micro-batch's rows to ``<root>/epoch=<id>`` once; return that folder.
+
+    If an earlier attempt of the batch completed, its output stands.
+    """
+    spark = df.sparkSession
+    root = root.rstrip("/")
+    final = f"{root}/epoch={epoch_id}"
+    if not path_exists(spark, final):
+        staging = f"{root}/_staging/epoch={epoch_id}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(staging)
+        rename(spark, staging, final)
+    return final
 
 
 def read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:

@@ -46,9 +46,8 @@ def start_submission_streams(spark: SparkSession, source: str, out_dir: str, con
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         # Materialize the updated claims first: the checks then read a plain table.
-        folder = f"{out_dir}/updated-claims/epoch={epoch_id}"
-        batch.select("contract_id", "__c.*").write.mode("overwrite").parquet(folder)
-        first = spark.read.parquet(folder)
+        first = spark.read.parquet(
+            write_epoch(batch.select("contract_id", "__c.*"), f"{out_dir}/updated-claims", epoch_id))
         stored = contracts.select("contract_id").join(
             first.select("contract_id"), "contract_id", "left_semi").withColumn("__exists", F.lit(True))
         known = employee.select("employee_id").join(

@@ -88,3 +88,14 @@ def test_submission_stream_survives_restart(spark, folder, tmp_path):
     accepted = expected.where("status = 'accepted'").select(*submissions.CONTRACT_COLUMNS)
     assert as_bag(ss.accepted_contracts(spark, out).select(*submissions.CONTRACT_COLUMNS).collect()) == \
         as_bag(accepted.collect())
+
+
+def test_replayed_epoch_is_written_once(spark, tmp_path):
+    from staffline.streaming.epochs import read_epochs, write_epoch
+
+    root = str(tmp_path / "log")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    first = write_epoch(rows, root, 0)
+    again = write_epoch(rows.union(rows), root, 0)  # a replay of batch 0
+    assert first == again
+    assert read_epochs(spark, root, "k bigint, v string").count() == 2
