@@ -14,7 +14,17 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.operators import changes, feed, generate, history, publish, quality, reports, submissions
+from staffline.operators import (
+    changes,
+    feed,
+    generate,
+    history,
+    publish,
+    quality,
+    reports,
+    scheduling,
+    submissions,
+)
 from staffline.session import new_work_dir
 from staffline.sources import backup
 from staffline.streaming import assignments as stream_assignments
@@ -157,6 +167,15 @@ def approx_distinct_workers_per_day(spark: SparkSession, data_dir: str) -> DataF
     return reports.approx_distinct_workers_per_day(*_t(spark, data_dir, "shift_assignment"))
 
 
+def weekly_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees with more than five distinct shifts in a week."""
+    return scheduling.weekly_overtime(*_t(spark, data_dir, "shift_assignment"))
+
+
+def short_rest_after_night(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scheduling.short_rest_after_night(*_t(spark, data_dir, "shift_assignment", "shift"))
+
+
 def employee_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.employee_year_summary(*_t(
         spark, data_dir, "employee", "department", "job_role", "employee_contract", "shift_assignment"))

@@ -9,7 +9,16 @@ import pytest
 from conftest import as_bag, duck
 
 from staffline import jobs
-from staffline.operators import changes, feed, history, publish, quality, reports, submissions
+from staffline.operators import (
+    changes,
+    feed,
+    history,
+    publish,
+    quality,
+    reports,
+    scheduling,
+    submissions,
+)
 from staffline.sources import backup
 from staffline.streaming import assignments as stream_assignments
 
@@ -82,6 +91,8 @@ CASES = {
     "stream_assignment_dedupe": changes.DEDUPE_ASSIGNMENTS_SQL,
     "stream_daily_shift_counts": stream_assignments.DAILY_SHIFT_COUNTS_SQL,
     "stream_contract_submissions": submissions.INGEST_CONTRACT_SUBMISSIONS_SQL,
+    "weekly_overtime": scheduling.WEEKLY_OVERTIME_SQL,
+    "short_rest_after_night": scheduling.SHORT_REST_AFTER_NIGHT_SQL,
 }
 
 
