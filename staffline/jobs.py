@@ -395,6 +395,12 @@ def load_staff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 GENERATOR_SEED = 20240101
 
 
+def generate_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base tables with as many employees as the folder holds; returns the employees."""
+    (employee,) = _t(spark, data_dir, "employee")
+    return generate.generate_base_tables(spark, 500, GENERATOR_SEED, employee.count())["employee"]
+
+
 def generate_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many contracts as the folder's contract table holds, for its employees."""
     employee, contracts = _t(spark, data_dir, "employee", "employee_contract")

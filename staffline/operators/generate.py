@@ -115,3 +115,75 @@ def generate_assignments(employee: DataFrame, shift: DataFrame, n: int = 20_000,
         .select("assignment_id", "employee_id", "shift_id", "work_date",
                 F.col("department_id").alias("assigned_department_id"))
     )
+
+
+# Word lists for generated names; combined by hash of the row id and seed.
+AREAS = (
+    "Reptiles", "Birds", "Aquarium", "Mammals", "Administration", "Visitor Services", "Big Cats",
+    "Primates", "Insectarium", "Savanna", "Polar Zone", "Petting Farm", "Nocturnal House",
+    "Education", "Veterinary Clinic", "Herpetology Lab",
+)
+SIDES = ("North", "South", "East", "West", "Upper", "Lower", "Outer", "Inner")
+ROLE_RANKS = ("Junior", "Senior", "Head", "Assistant", "Chief", "Trainee")
+ROLE_TITLES = ("Keeper", "Curator", "Cleaner", "Inspector", "Guide", "Technician", "Nutritionist")
+FIRST_NAMES = (
+    "Noa", "Ariel", "Yael", "Omer", "Tamar", "Itai", "Maya", "Eitan", "Shira", "Lior", "Dana",
+    "Yonatan", "Roni", "Amit", "Gal", "Hila", "Nadav", "Michal", "Tal", "Asaf",
+)
+LAST_NAMES = (
+    "Levi", "Cohen", "Mizrahi", "Peretz", "Biton", "Friedman", "Azulay", "Katz", "Dahan",
+    "Avraham", "Shapira", "Ben David", "Golan", "Navon", "Segal", "Hadad",
+)
+SHIFT_NAMES = ("morning", "evening", "night")
+BIRTH_FIRST_DAY = dt.date(1955, 1, 1)
+BIRTH_LAST_DAY = dt.date(2006, 12, 31)
+
+
+def _word(words: tuple[str, ...], seed: int, tag: str, row_id: Column) -> Column:
+    arr = F.array(*[F.lit(w) for w in words])
+    return F.element_at(arr, (_pick(seed, tag, row_id, len(words)) + 1).cast("int"))
+
+
+def generate_base_tables(spark: SparkSession, n: int = 500, seed: int = 0,
+                         n_employees: int | None = None) -> dict[str, DataFrame]:
+    """Departments, roles and offices (``n`` each), the three shifts, and employees.
+
+    ``n_employees`` defaults to ``n``. Role 1 is "Junior Assistant" and role 2
+    "Senior Keeper"; every employee refers to an existing department and role;
+    phones are unique ten-digit numbers starting "05"; about 8% of office
+    locations and 4% of birth dates are NULL.
+    """
+    ids = spark.range(1, n + 1)
+    rid = F.col("id")
+    department = ids.select(
+        rid.alias("department_id"),
+        F.concat_ws(" ", _word(AREAS, seed, "area", rid), _word(SIDES, seed, "side", rid),
+                    (F.pmod(rid, F.lit(20)) + 1).cast("string")).alias("department_name"))
+    role_name = (
+        F.when(rid == 1, F.lit("Junior Assistant")).when(rid == 2, F.lit("Senior Keeper"))
+        .otherwise(F.concat_ws(" ", _word(ROLE_RANKS, seed, "rank", rid),
+                               _word(ROLE_TITLES, seed, "title", rid), _word(AREAS, seed, "rarea", rid)))
+    )
+    job_role = ids.select(rid.alias("role_id"), role_name.alias("role_name"))
+    location = F.concat(_word(SIDES, seed, "wing", rid), F.lit(" Wing - Level "),
+                        (_pick(seed, "level", rid, 4) + 1).cast("string"))
+    office = ids.select(
+        rid.alias("office_id"), (_pick(seed, "office_dept", rid, n) + 1).alias("department_id"),
+        F.when(_pick(seed, "no_location", rid, 100) >= 8, location).alias("office_location"))
+    shift = spark.createDataFrame(list(enumerate(SHIFT_NAMES, 1)), "shift_id bigint, shift_type string")
+    m = n if n_employees is None else n_employees
+    eid = F.col("id")
+    birth_days = (BIRTH_LAST_DAY - BIRTH_FIRST_DAY).days + 1
+    employee = spark.range(1, m + 1).select(
+        eid.alias("employee_id"),
+        F.concat_ws(" ", _word(FIRST_NAMES, seed, "first", eid), _word(LAST_NAMES, seed, "last", eid))
+        .alias("full_name"),
+        F.concat(F.lit("05"), F.lpad(eid.cast("string"), 8, "0")).alias("phone"),
+        (_pick(seed, "emp_dept", eid, n) + 1).alias("department_id"),
+        (_pick(seed, "emp_role", eid, min(n, 40)) + 1).alias("role_id"),
+        F.when(_pick(seed, "no_birth", eid, 100) >= 4,
+               F.date_add(F.lit(BIRTH_FIRST_DAY), _pick(seed, "birth", eid, birth_days).cast("int")))
+        .alias("birth_date"),
+    )
+    return {"department": department, "job_role": job_role, "office": office, "shift": shift,
+            "employee": employee}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of rows a side may have to be broadcast by ``bounded_broadcast``.
-BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_ROWS = 100_000
 
 # Verdicts of ``fits`` by (plan hash, bound), so a reference table read by many
 # jobs of one session is counted once.
@@ -16,12 +16,14 @@ _FITS: dict[tuple[int, int], bool] = {}
 def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large
-    input. The verdict is remembered for the same plan within the session.
+    ``take`` scans partitions a few at a time and stops after ``max_rows + 1``
+    one-column rows, so the check stays cheap on a large input and no task
+    gathers more than that. The verdict is remembered for the same plan within
+    the session.
     """
     key = (df.semanticHash(), max_rows)
     if key not in _FITS:
-        _FITS[key] = df.limit(max_rows + 1).count() <= max_rows
+        _FITS[key] = len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows
     return _FITS[key]
 
 

@@ -62,3 +62,21 @@ def test_approx_distinct_workers_within_five_percent(spark, data_root):
     approx = {r.work_date: r.workers for r in reports.approx_distinct_workers_per_day(a).collect()}
     assert set(exact) == set(approx)
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_generated_base_tables_are_consistent(spark):
+    from staffline.operators.quality import check_foreign_keys, check_primary_keys, check_unique_phone
+
+    tables = generate.generate_base_tables(spark, n=50, seed=3, n_employees=400)
+    assert {n: df.count() for n, df in tables.items()} == {
+        "department": 50, "job_role": 50, "office": 50, "shift": 3, "employee": 400}
+    names = {r.role_id: r.role_name for r in tables["job_role"].where("role_id <= 2").collect()}
+    assert names == {1: "Junior Assistant", 2: "Senior Keeper"}
+    staff = dict(tables)
+    staff["employee_contract"] = generate.generate_contracts(tables["employee"], 1000, seed=3)
+    staff["shift_assignment"] = generate.generate_assignments(tables["employee"], tables["shift"], 2000, 3)
+    assert check_primary_keys(staff, list(staff)).count() == 0
+    assert check_foreign_keys(staff).count() == 0
+    assert check_unique_phone(tables["employee"]).count() == 0
+    again = generate.generate_base_tables(spark, n=50, seed=3, n_employees=400)["employee"]
+    assert again.exceptAll(tables["employee"]).count() == 0
