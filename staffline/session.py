@@ -86,6 +86,14 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     return bool(fs.rename(src, dst))
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; empty if it does not exist."""
+    fs, hpath = _status(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [str(st.getPath().getName()) for st in fs.listStatus(hpath)]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that Spark writes to."""
     fs, hpath = _status(spark, path)

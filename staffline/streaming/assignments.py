@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staffline.streaming.epochs import read_epochs, read_stream, write_epoch
+from staffline.streaming.epochs import compact_epochs, read_epochs, read_stream, write_epoch
 
 ASSIGNMENT_SCHEMA = (
     "assignment_id bigint, employee_id bigint, shift_id bigint, work_date date, "
@@ -70,12 +70,22 @@ def start_daily_shift_counts(spark: SparkSession, source: str, out_dir: str, glo
 
 def daily_shift_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Counts so far: each key's total from the latest micro-batch that updated it."""
-    log = read_epochs(spark, f"{out_dir}/counts",
-                      "department_id bigint, work_date date, shift_id bigint, assignment_rows bigint")
+    log = read_epochs(spark, f"{out_dir}/counts", COUNT_SCHEMA)
     return log.groupBy("department_id", "work_date", "shift_id").agg(
         F.max("assignment_rows").alias("assignment_rows"))
 
 
+COUNT_SCHEMA = "department_id bigint, work_date date, shift_id bigint, assignment_rows bigint"
+
+
+def compact(spark: SparkSession, out_dir: str) -> None:
+    """Snapshot whichever logs exist under ``out_dir`` so later reads skip old epochs."""
+    solo = F.when(F.col("employee_id").isNull(), F.col("assignment_id"))
+    compact_epochs(spark, f"{out_dir}/clean", ASSIGNMENT_SCHEMA,
+                   ["employee_id", "shift_id", "work_date", solo])
+    compact_epochs(spark, f"{out_dir}/counts", COUNT_SCHEMA, ["department_id", "work_date", "shift_id"])
+
+
 DAILY_SHIFT_COUNTS_SQL = """
 SELECT assigned_department_id AS department_id, work_date, shift_id, count(*) AS assignment_rows
 FROM shift_assignment GROUP BY assigned_department_id, work_date, shift_id

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staffline.functions.text import CHANGE_OPS, normalized_op
 from staffline.operators.feed import EMPLOYEE_VALUES, apply_decisions, decide, summarize_changes
-from staffline.streaming.epochs import read_epochs, read_stream, write_epoch
+from staffline.streaming.epochs import compact_epochs, read_epochs, read_stream, write_epoch
 
 DECISION_SCHEMA = (
     "employee_id bigint, action string, full_name string, phone string, department_id bigint, "
@@ -54,3 +54,8 @@ def current_employees(spark: SparkSession, out_dir: str, employee: DataFrame) ->
     decisions = latest.select("employee_id", F.col("__d.action").alias("action"),
                               *[F.col(f"__d.{c}").alias(c) for c in EMPLOYEE_VALUES])
     return apply_decisions(employee, decisions)
+
+
+def compact(spark: SparkSession, out_dir: str) -> int | None:
+    """Snapshot the decision log so later reads skip the epochs it covers."""
+    return compact_epochs(spark, f"{out_dir}/decisions", DECISION_SCHEMA, ["employee_id"])

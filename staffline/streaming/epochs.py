@@ -12,9 +12,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from staffline.session import path_exists, rename
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from staffline.session import list_folder, path_exists, rename
+
+SNAPSHOTS = "_compacted"
 from staffline.sources.schemas import SCHEMAS
 
 
@@ -48,9 +53,48 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int) -> str:
     return final
 
 
+def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    names = list_folder(spark, f"{root}/{SNAPSHOTS}")
+    uptos = [int(n.split("=", 1)[1]) for n in names if n.startswith("upto=")]
+    return max(uptos) if uptos else None
+
+
 def read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All logged micro-batches with an ``epoch`` column; empty if none was written yet."""
+    """Logged micro-batches with an ``epoch`` column; empty if none was written yet.
+
+    If the log was compacted, the latest snapshot stands in for every epoch it
+    covers, and only later epoch folders are read (the epoch filter prunes the
+    others before any file is opened).
+    """
     full = f"{schema}, epoch bigint"
+    root = root.rstrip("/")
     if not path_exists(spark, root):
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", root).parquet(root)
+    log = spark.read.schema(full).option("basePath", root).parquet(root)
+    upto = _latest_snapshot(spark, root)
+    if upto is None:
+        return log
+    snapshot = spark.read.schema(full).parquet(f"{root}/{SNAPSHOTS}/upto={upto}")
+    return snapshot.unionByName(log.where(F.col("epoch") > F.lit(upto)))
+
+
+def compact_epochs(spark: SparkSession, root: str, schema: str,
+                   keys: Sequence[str | Column]) -> int | None:
+    """Fold the log to its latest row per key into a snapshot; return the epoch it covers.
+
+    Every log here keeps, per key, the value of its latest micro-batch, so the
+    snapshot plus later epochs reads the same as the whole log. Nothing is
+    deleted; older epoch folders are simply no longer read.
+    """
+    root = root.rstrip("/")
+    log = read_epochs(spark, root, schema)
+    top = log.agg(F.max("epoch")).first()[0]
+    if top is None or top == _latest_snapshot(spark, root):
+        return top
+    latest = Window.partitionBy(*keys).orderBy(F.desc("epoch"))
+    folded = log.withColumn("__rank", F.row_number().over(latest)).where(
+        F.col("__rank") == 1).drop("__rank")
+    staging = f"{root}/_staging/compacted-{uuid.uuid4().hex}"
+    folded.write.mode("errorifexists").parquet(staging)
+    rename(spark, staging, f"{root}/{SNAPSHOTS}/upto={top}")
+    return top

@@ -22,7 +22,7 @@ from staffline.operators.submissions import (
 )
 from staffline.session import path_exists
 from staffline.sources.schemas import SCHEMAS
-from staffline.streaming.epochs import read_epochs, read_stream, write_epoch
+from staffline.streaming.epochs import compact_epochs, read_epochs, read_stream, write_epoch
 
 CLAIM_SCHEMA = (
     "contract_id bigint, submission_id bigint, employee_id bigint, salary decimal(12,2), "
@@ -102,3 +102,8 @@ def write_quarantine(spark: SparkSession, out_dir: str, contracts: DataFrame, em
     rejected = stream_statuses(spark, out_dir, contracts, employee).where(F.col("status") != "accepted")
     rejected.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
+
+
+def compact(spark: SparkSession, out_dir: str) -> int | None:
+    """Snapshot the claim log so later reads skip the epochs it covers."""
+    return compact_epochs(spark, f"{out_dir}/claims", CLAIM_SCHEMA, ["contract_id"])

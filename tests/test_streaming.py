@@ -37,12 +37,17 @@ def folder(data_root):
     return f"{data_root}/sf0.001"
 
 
-def run_in_two_sessions(start, parts, source, out):
-    """Feed half the files, run to the end, stop; feed the rest and restart on the same checkpoint."""
+def run_in_two_sessions(start, parts, source, compact=None):
+    """Feed half the files, run to the end, stop; feed the rest and restart on the same checkpoint.
+
+    ``compact``, if given, runs between the two sessions.
+    """
     half = len(parts) // 2
     feed_parts(parts[:half], source)
     for q in start():
         q.awaitTermination()
+    if compact:
+        compact()
     feed_parts(parts[half:], source)
     for q in start():
         q.awaitTermination()
@@ -54,7 +59,7 @@ def test_assignment_streams_survive_restart(spark, folder, tmp_path):
     run_in_two_sessions(
         lambda: [sa.start_assignment_dedupe(spark, str(source), out_a, files_per_batch=1),
                  sa.start_daily_shift_counts(spark, str(source), out_b, files_per_batch=1)],
-        parts, source, None)
+        parts, source, lambda: (sa.compact(spark, out_a), sa.compact(spark, out_b)))
     expected = changes.dedupe_assignments(read_table(spark, folder, "shift_assignment"))
     assert as_bag(sa.clean_assignments(spark, out_a).collect()) == as_bag(expected.collect())
     counts = jobs.shift_coverage_daily(spark, folder).drop("headcount")
@@ -69,7 +74,7 @@ def test_change_feed_stream_survives_restart(spark, folder, tmp_path):
     run_in_two_sessions(
         lambda: [cf.start_employee_change_stream(spark, str(source), out, employee, contracts,
                                                  assignments, files_per_batch=1)],
-        parts, source, None)
+        parts, source, lambda: cf.compact(spark, out))
     expected = feed.apply_employee_changes(employee, read_table(spark, folder, "employee_change"),
                                            contracts, assignments).employees
     assert as_bag(cf.current_employees(spark, out, employee).collect()) == as_bag(expected.collect())
@@ -81,7 +86,7 @@ def test_submission_stream_survives_restart(spark, folder, tmp_path):
     source, out = tmp_path / "src", str(tmp_path / "out")
     run_in_two_sessions(
         lambda: ss.start_submission_streams(spark, str(source), out, contracts, employee, files_per_batch=1),
-        parts, source, None)
+        parts, source, lambda: ss.compact(spark, out))
     subs = read_table(spark, folder, "contract_submission")
     expected = submissions.submission_statuses(subs, contracts, employee)
     assert as_bag(ss.stream_statuses(spark, out, contracts, employee).collect()) == as_bag(expected.collect())
