@@ -13,10 +13,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions.text import CHANGE_OPS, normalized_op
+from staffline.plans.sequence import with_previous
 
 EMPLOYEE_VALUES = ("full_name", "phone", "department_id", "role_id", "birth_date")
 EMPLOYEE_COLUMNS = ("employee_id", *EMPLOYEE_VALUES)
@@ -168,11 +169,11 @@ def employee_department_moves(employee: DataFrame, changes: DataFrame) -> DataFr
         .join(known, "employee_id", "left_semi")
         .join(emp, "employee_id", "left")
     )
-    w = Window.partitionBy("employee_id").orderBy("changed_at", "change_id")
-    before = F.when(F.row_number().over(w) == 1, F.col("__emp_dept")).otherwise(
-        F.lag("department_id").over(w))
+    ordered = with_previous(upserts, "employee_id", "changed_at", "change_id", "department_id",
+                            "__prev", "__has_prev")
+    before = F.when(F.col("__has_prev"), F.col("__prev")).otherwise(F.col("__emp_dept"))
     return (
-        upserts.withColumn("__before", before)
+        ordered.withColumn("__before", before)
         .where((F.col("op") == "edit") & F.col("__before").isNotNull()
                & F.col("department_id").isNotNull() & (F.col("department_id") != F.col("__before")))
         .select("change_id", "employee_id", "changed_at",

@@ -1,9 +1,10 @@
 """Time-ordered views of contracts and assignments: as-of picks, tenure, trends, streaks.
 
-As-of questions ("the contract in force on a date") are answered with a
-filtered ``max(struct(...))`` aggregate per employee, which combines before the
-shuffle. Windows are used only where each row needs its neighbour (salary
-changes, streaks), partitioned by employee.
+As-of questions ("the contract in force on a date") keep one row per employee
+with a limited ``row_number`` window, which trims each key before the shuffle.
+Where a row needs its neighbour (salary changes, spans between contracts), the
+order is split by start day (``staffline.plans.sequence``), so no window holds
+a whole employee's history.
 """
 
 from __future__ import annotations
@@ -15,21 +16,16 @@ from pyspark.sql import functions as F
 
 from staffline.functions.dates import as_date, month_starts
 from staffline.operators.reports import latest_contracts
-
-_BY_START = ("start_date", "contract_id")
-
-
-def _contract_order() -> Window:
-    return Window.partitionBy("employee_id").orderBy(*_BY_START)
-
+from staffline.plans.latest import pick_per_key
+from staffline.plans.sequence import with_previous
 
 def contract_history(contracts: DataFrame) -> DataFrame:
     """Each contract with the previous contract's salary and the exact change."""
-    prev = F.lag("salary").over(_contract_order())
-    return contracts.select(
-        "employee_id", "contract_id", "start_date", "salary",
-        prev.alias("previous_salary"),
-    ).withColumn("salary_change", F.col("salary") - F.col("previous_salary"))
+    ordered = with_previous(contracts, "employee_id", "start_date", "contract_id", "salary",
+                            "previous_salary")
+    return ordered.select(
+        "employee_id", "contract_id", "start_date", "salary", "previous_salary",
+        (F.col("salary") - F.col("previous_salary")).alias("salary_change"))
 
 
 CONTRACT_HISTORY_SQL = """
@@ -74,27 +70,21 @@ FROM employee_contract WHERE start_date <= DATE '2024-06-30' GROUP BY employee_i
 def salary_growth_per_employee(contracts: DataFrame) -> DataFrame:
     """First and last salary, total growth and number of raises per employee.
 
-    One window pass per employee gives the previous, first and last salary; the
-    following aggregate reuses the window's partitioning, so there is one shuffle.
+    First and last salaries come from aggregates per (employee, day) and then
+    per employee; raises compare each contract with the one just before.
     """
-    ordered = _contract_order()
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    raised = (F.col("salary") > F.lag("salary").over(ordered)).cast("long")
-    flagged = contracts.select(
-        "employee_id",
-        F.coalesce(raised, F.lit(0)).alias("__raise"),
-        F.first("salary").over(whole).alias("__first"),
-        F.last("salary").over(whole).alias("__last"),
-    )
-    return (
-        flagged.groupBy("employee_id")
-        .agg(F.count(F.lit(1)).alias("contract_count"),
-             F.max("__first").alias("first_salary"),
-             F.max("__last").alias("last_salary"),
-             F.sum("__raise").alias("raise_count"))
-        .select("employee_id", "contract_count", "first_salary", "last_salary",
-                (F.col("last_salary") - F.col("first_salary")).alias("growth"), "raise_count")
-    )
+    ordered = with_previous(contracts, "employee_id", "start_date", "contract_id", "salary", "__prev")
+    raises = ordered.groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("contract_count"),
+        F.count(F.when(F.col("salary") > F.col("__prev"), 1)).alias("raise_count"))
+    days = contracts.groupBy("employee_id", "start_date").agg(
+        F.min_by("salary", "contract_id").alias("__first"), F.max_by("salary", "contract_id").alias("__last"))
+    ends = days.groupBy("employee_id").agg(
+        F.min_by("__first", "start_date").alias("first_salary"),
+        F.max_by("__last", "start_date").alias("last_salary"))
+    return raises.join(ends, "employee_id").select(
+        "employee_id", "contract_count", "first_salary", "last_salary",
+        (F.col("last_salary") - F.col("first_salary")).alias("growth"), "raise_count")
 
 
 SALARY_GROWTH_PER_EMPLOYEE_SQL = """
@@ -129,13 +119,16 @@ def monthly_payroll_by_department(contracts: DataFrame, employee: DataFrame,
 
     Each contract is in force from its start until the next contract of the same
     employee starts, so it expands only to the month-firsts in that span rather
-    than being compared with every month.
+    than being compared with every month. The window that finds the next start
+    runs over one row per employee and start day.
     """
     jan, dec = dt.date(year, 1, 1), dt.date(year, 12, 1)
-    nxt = F.lead("start_date").over(_contract_order())
+    started = contracts.where(F.col("start_date") <= F.lit(dec))
+    # Of several contracts starting the same day only the last can ever be in force.
+    last_of_day = pick_per_key(started, ["employee_id", "start_date"], ["contract_id"], ["salary"])
+    nxt = F.lead("start_date").over(Window.partitionBy("employee_id").orderBy("start_date"))
     spans = (
-        contracts.where((F.col("start_date") <= F.lit(dec)))
-        .select("employee_id", "contract_id", "start_date", "salary", nxt.alias("__next"))
+        last_of_day.select("employee_id", "start_date", "salary", nxt.alias("__next"))
         .select("employee_id", "salary",
                 F.greatest(F.lit(jan), _first_month_on_or_after(F.col("start_date"))).alias("__lo"),
                 F.least(F.lit(dec), F.coalesce(_last_month_before(F.col("__next")), F.lit(dec))).alias("__hi"))

@@ -136,20 +136,25 @@ def salary_above_dept_avg_subquery(contracts: DataFrame, employee: DataFrame) ->
 
 
 def salary_above_dept_avg_window(contracts: DataFrame, employee: DataFrame) -> DataFrame:
-    """Contracts paid above their department's mean salary: one pass with a window.
+    """Contracts paid above their department's mean salary, with a window over the department.
 
-    The comparison ``salary * count > sum`` over the department is exact. The
-    window holds a whole department in one task; for very large departments the
-    subquery form, which aggregates before joining, spreads better.
+    The window sums run over salary counts per (department, salary) rather than
+    over every contract, so a department holding a large share of the contracts
+    never sits whole in one task. The test ``salary * count > sum`` is exact. The
+    salaries above the mean are then matched back to the contracts.
     """
-    w = Window.partitionBy("department_id")
     cd = _dept_of_contracts(contracts, employee, "full_name")
-    return (
-        cd.withColumn("__sum", F.sum("salary").over(w))
-        .withColumn("__n", F.count("salary").over(w))
+    counted = cd.where(F.col("salary").isNotNull()).groupBy("department_id", "salary").agg(
+        F.count(F.lit(1)).alias("__c"))
+    w = Window.partitionBy("department_id")
+    above = (
+        counted.withColumn("__sum", F.sum(F.col("salary") * F.col("__c")).over(w))
+        .withColumn("__n", F.sum("__c").over(w))
         .where(F.col("salary") * F.col("__n") > F.col("__sum"))
-        .select("employee_id", "full_name", "department_id", "contract_id", "salary")
+        .select("department_id", "salary")
     )
+    return cd.join(above, ["department_id", "salary"], "left_semi").select(
+        "employee_id", "full_name", "department_id", "contract_id", "salary")
 
 
 SALARY_ABOVE_DEPT_AVG_SQL = """

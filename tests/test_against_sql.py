@@ -6,7 +6,7 @@ Run on the smallest scale and on the odd tables (NULLs, repeated rows and keys).
 from __future__ import annotations
 
 import pytest
-from conftest import as_bag, duck
+from helpers import as_bag, duck
 
 from staffline import jobs
 from staffline.operators import (

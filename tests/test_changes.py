@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import d, m
+from helpers import d, m
 
 from staffline.operators import changes
 from staffline.sources.schemas import SCHEMAS

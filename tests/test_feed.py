@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import d
+from helpers import d
 
 from staffline.operators import feed
 from staffline.sources.schemas import SCHEMAS

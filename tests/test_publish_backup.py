@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import m
+from helpers import m
 from pyspark.sql import functions as F
 
 from staffline.operators import publish

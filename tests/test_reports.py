@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from conftest import HAND_ROWS, d, m
+from helpers import HAND_ROWS, d, m
 
 from staffline.operators import history, reports
 from staffline.sources.schemas import SCHEMAS

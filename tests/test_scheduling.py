@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import d
+from helpers import d
 
 from staffline.operators import scheduling
 from staffline.sources.schemas import SCHEMAS

@@ -5,7 +5,7 @@ from __future__ import annotations
 import shutil
 
 import pytest
-from conftest import as_bag
+from helpers import as_bag
 
 from staffline import jobs
 from staffline.operators import changes, feed, submissions
