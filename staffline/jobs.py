@@ -331,14 +331,22 @@ def enforce_unique_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole change feed; write the table and the refused and ignored changes."""
+    """Merge the whole change feed; write the table and the refused and ignored changes.
+
+    The per-employee decisions are written once and every output is derived from
+    that written table, so the large tables are scanned once.
+    """
     employee, change, contracts, assignments = _t(
         spark, data_dir, "employee", "employee_change", "employee_contract", "shift_assignment")
-    result = feed.apply_employee_changes(employee, change, contracts, assignments)
     run = new_work_dir(spark, "employee-changes")
-    result.employees.write.mode("errorifexists").parquet(f"{run}/employee")
-    result.refused_deletes.write.mode("errorifexists").parquet(f"{run}/refused_deletes")
-    feed.ignored_changes(employee, change).write.mode("errorifexists").parquet(f"{run}/ignored_changes")
+    summary = feed.summarize_changes(feed.clean_changes(change))
+    feed.decide(employee, summary, contracts, assignments).write.parquet(f"{run}/decisions")
+    decisions = spark.read.parquet(f"{run}/decisions")
+    feed.apply_decisions(employee, decisions).write.parquet(f"{run}/employee")
+    decisions.where(F.col("refused")).select(
+        "employee_id", "change_id", "changed_at", F.lit("refused_delete").alias("reason")
+    ).write.parquet(f"{run}/refused_deletes")
+    feed.ignored_changes(employee, change).write.parquet(f"{run}/ignored_changes")
     return read_path(spark, f"{run}/employee", "employee")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staffline.plans.latest import pick_per_key
 from staffline.streaming.epochs import compact_epochs, read_epochs, read_stream, write_epoch
 
 ASSIGNMENT_SCHEMA = (
@@ -41,10 +42,10 @@ def start_assignment_dedupe(spark: SparkSession, source: str, out_dir: str, glob
     """
     rows = read_stream(spark, source, "shift_assignment", glob, files_per_batch)
     solo = F.when(F.col("employee_id").isNull(), F.col("assignment_id"))
-    firsts = rows.withColumn("__solo", solo).groupBy(*_GROUP).agg(
-        F.min(F.struct("assignment_id", "assigned_department_id")).alias("__first"))
-    out = firsts.select("__first.assignment_id", "employee_id", "shift_id", "work_date",
-                        "__first.assigned_department_id")
+    out = rows.withColumn("__solo", solo).groupBy(*_GROUP).agg(
+        F.min("assignment_id").alias("assignment_id"),
+        F.min_by("assigned_department_id", "assignment_id").alias("assigned_department_id"),
+    ).select("assignment_id", "employee_id", "shift_id", "work_date", "assigned_department_id")
     return _start(out, f"{out_dir}/clean", f"{out_dir}/checkpoint", available_now)
 
 
@@ -52,10 +53,10 @@ def clean_assignments(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean table so far: per key, the lowest id ever logged."""
     log = read_epochs(spark, f"{out_dir}/clean", ASSIGNMENT_SCHEMA)
     solo = F.when(F.col("employee_id").isNull(), F.col("assignment_id"))
-    return log.withColumn("__solo", solo).groupBy(*_GROUP).agg(
-        F.min(F.struct("assignment_id", "assigned_department_id")).alias("__first")
-    ).select("__first.assignment_id", "employee_id", "shift_id", "work_date",
-             "__first.assigned_department_id")
+    lowest = pick_per_key(log.withColumn("__solo", solo), list(_GROUP), ["assignment_id"],
+                          ["assigned_department_id"], latest=False)
+    return lowest.select("assignment_id", "employee_id", "shift_id", "work_date",
+                         "assigned_department_id")
 
 
 def start_daily_shift_counts(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
