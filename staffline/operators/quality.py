@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.plans.joins import null_safe_differs
@@ -89,24 +89,42 @@ CHECK_PRIMARY_KEYS_SQL = " UNION ALL ".join(
 )
 
 
-def _orphans(tables: dict[str, DataFrame], child: str, column: str, parent: str,
-             parent_key: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no parent key."""
-    parents = tables[parent].select(F.col(parent_key).alias("__parent"))
-    return (
-        tables[child].where(F.col(column).isNotNull())
-        .join(parents, F.col(column) == F.col("__parent"), "left_anti")
-    )
+def reference_flags(tables: dict[str, DataFrame], child: str) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """``child`` joined to the distinct keys of each parent, with one broken-reference test each.
+
+    All references of a table are checked in one pass over it. A test is true
+    when the column is not NULL and no parent has that key.
+    """
+    df = tables[child]
+    tests = []
+    for i, (c, column, parent, pkey) in enumerate(REFERENCES):
+        if c != child:
+            continue
+        keys = tables[parent].select(F.col(pkey).alias(f"__p{i}")).distinct().withColumn(
+            f"__ok{i}", F.lit(True))
+        df = df.join(keys, F.col(column) == F.col(f"__p{i}"), "left")
+        tests.append((column, F.col(column).isNotNull() & F.col(f"__ok{i}").isNull()))
+    return df, tests
+
+
+def _children() -> list[str]:
+    return list(dict.fromkeys(child for child, _, _, _ in REFERENCES))
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per child row and reference that points to no parent row."""
-    return _union_all([
-        _orphans(tables, child, column, parent, pkey).select(
-            F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-            F.col(key_of(child)).alias("row_id"), F.col(column).alias("missing_key"))
-        for child, column, parent, pkey in REFERENCES
-    ])
+    parts = []
+    for child in _children():
+        df, tests = reference_flags(tables, child)
+        broken = F.array(*[
+            F.when(test, F.struct(F.lit(column).alias("column_name"), F.col(column).alias("missing_key")))
+            for column, test in tests
+        ])
+        parts.append(df.select(
+            F.lit(child).alias("table_name"), F.col(key_of(child)).alias("row_id"),
+            F.explode(F.filter(broken, lambda b: b.isNotNull())).alias("__b"),
+        ).select("table_name", "__b.column_name", "row_id", "__b.missing_key"))
+    return _union_all(parts)
 
 
 CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
@@ -149,10 +167,15 @@ def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
         _sum_rule(n, "primary_key", _key_groups(tables[n], key_of(n)), F.col("copies"))
         for n in STAFF_TABLES
     ]
-    parts += [
-        _count_rule(child, f"foreign_key:{column}", _orphans(tables, child, column, parent, pkey))
-        for child, column, parent, pkey in REFERENCES
-    ]
+    for child in _children():
+        df, tests = reference_flags(tables, child)
+        counts = F.array(*[
+            F.struct(F.lit(f"foreign_key:{column}").alias("rule"),
+                     F.count(F.when(test, 1)).alias("violations"))
+            for column, test in tests
+        ])
+        parts.append(df.agg(counts.alias("__c")).select(F.explode("__c").alias("__r")).select(
+            F.lit(child).alias("table_name"), "__r.rule", "__r.violations"))
     parts.append(_count_rule("employee_contract", "min_salary",
                              check_min_salary(tables["employee_contract"])))
     parts.append(_sum_rule("shift_assignment", "unique_assignment",

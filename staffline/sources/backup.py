@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffline.operators.quality import reference_flags
 from staffline.session import path_exists
 from staffline.sources.schemas import REFERENCES, STAFF_TABLES, key_of, required_columns
 from staffline.sources.tables import read_path, read_table
@@ -69,16 +70,10 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def rows_missing_parents(tables: dict[str, DataFrame], name: str) -> DataFrame:
     """Rows of ``name`` with at least one non-NULL reference that has no parent row."""
-    df = tables[name]
+    df, tests = reference_flags(tables, name)
     broken = F.lit(False)
-    for i, (child, column, parent, pkey) in enumerate(REFERENCES):
-        if child != name:
-            continue
-        flag = f"__ok{i}"
-        parents = tables[parent].select(F.col(pkey).alias(f"__p{i}")).distinct().withColumn(
-            flag, F.lit(True))
-        df = df.join(parents, F.col(column) == F.col(f"__p{i}"), "left")
-        broken = broken | (F.col(column).isNotNull() & F.col(flag).isNull())
+    for _, test in tests:
+        broken = broken | test
     return df.where(broken)
 
 
@@ -145,14 +140,10 @@ def _rejection_rule(tables: dict[str, DataFrame], name: str) -> DataFrame:
     for c in required_columns(name):
         missing = missing | F.col(c).isNull()
     rule = F.when(missing, F.lit("not_null")).when(F.col("__copies") > 1, F.lit("duplicate_key"))
-    for i, (child, column, parent, pkey) in enumerate(REFERENCES):
-        if child != name:
-            continue
-        flag = f"__ok{i}"
-        parents = tables[parent].select(F.col(pkey).alias(f"__p{i}")).distinct().withColumn(
-            flag, F.lit(True))
-        df = df.join(parents, F.col(column) == F.col(f"__p{i}"), "left")
-        rule = rule.when(F.col(column).isNotNull() & F.col(flag).isNull(), F.lit(f"foreign_key:{column}"))
+    flagged = {**tables, name: df}
+    df, tests = reference_flags(flagged, name)
+    for column, test in tests:
+        rule = rule.when(test, F.lit(f"foreign_key:{column}"))
     return df.select(*tables[name].columns, rule.alias("rule"))
 
 
