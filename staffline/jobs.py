@@ -442,6 +442,7 @@ def stream_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_assignment_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the assignments into a clean table with one row per employee, shift and day."""
     out = new_work_dir(spark, "assignment-dedupe-stream")
     _finish(stream_assignments.start_assignment_dedupe(spark, data_dir, out,
                                                        glob="shift_assignment.parquet"))
@@ -449,6 +450,7 @@ def stream_assignment_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_shift_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the assignments and keep running row counts per department, day and shift."""
     out = new_work_dir(spark, "shift-count-stream")
     _finish(stream_assignments.start_daily_shift_counts(spark, data_dir, out,
                                                         glob="shift_assignment.parquet"))
