@@ -340,7 +340,8 @@ def apply_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "employee", "employee_change", "employee_contract", "shift_assignment")
     run = new_work_dir(spark, "employee-changes")
     summary = feed.summarize_changes(feed.clean_changes(change))
-    feed.decide(employee, summary, contracts, assignments).write.parquet(f"{run}/decisions")
+    named = feed.named_employee_ids(contracts, assignments)
+    feed.decide(employee, summary, named).write.parquet(f"{run}/decisions")
     decisions = spark.read.parquet(f"{run}/decisions")
     feed.apply_decisions(employee, decisions).write.parquet(f"{run}/employee")
     decisions.where(F.col("refused")).select(

@@ -65,33 +65,36 @@ class MergeResult:
     refused_deletes: DataFrame
 
 
-def _ids_in_use(delete_ids: DataFrame, contracts: DataFrame, assignments: DataFrame) -> DataFrame:
+def named_employee_ids(contracts: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Employee ids that contracts or assignments name (with repeats)."""
+    return contracts.select("employee_id").unionByName(
+        assignments.select("employee_id").where(F.col("employee_id").isNotNull()))
+
+
+def _ids_in_use(delete_ids: DataFrame, named_ids: DataFrame) -> DataFrame:
     """Deleted ids that contracts or assignments still name.
 
-    The large tables are probed against the small set of deleted ids, so they
-    are scanned once and never shuffled in full when that set is small.
+    The named ids are probed against the small set of deleted ids, so the large
+    side is scanned once and never shuffled in full when that set is small.
     """
-    named = contracts.select("employee_id").unionByName(
-        assignments.select("employee_id").where(F.col("employee_id").isNotNull()))
-    return named.join(delete_ids, "employee_id", "left_semi").distinct().withColumn(
+    return named_ids.join(delete_ids, "employee_id", "left_semi").distinct().withColumn(
         "__in_use", F.lit(True))
 
 
-def decide(employee: DataFrame, summary: DataFrame, contracts: DataFrame,
-           assignments: DataFrame) -> DataFrame:
+def decide(employee: DataFrame, summary: DataFrame, named_ids: DataFrame) -> DataFrame:
     """One decision per summarized employee id.
 
     ``action`` is ``upsert`` (the row becomes the latest add or edit), ``drop``
     (deleted), ``keep`` (a refused delete with no earlier add or edit: the row
     stays as it is) or ``ignore`` (the id is known nowhere). ``refused`` marks a
-    delete refused because contracts or assignments still name the employee.
+    delete refused because ``named_ids`` (see ``named_employee_ids``) holds the id.
     """
     emp_ids = employee.select("employee_id").distinct().withColumn("__in_emp", F.lit(True))
     flagged = summary.join(emp_ids, "employee_id", "left")
     known = F.coalesce("__in_emp", F.lit(False)) | F.coalesce("has_add", F.lit(False))
     is_delete = F.col("winner.op") == "delete"
     deletes = flagged.where(known & is_delete).select("employee_id")
-    decided = flagged.join(_ids_in_use(deletes, contracts, assignments), "employee_id", "left")
+    decided = flagged.join(_ids_in_use(deletes, named_ids), "employee_id", "left")
     in_use = F.coalesce("__in_use", F.lit(False))
     action = (
         F.when(~known, "ignore")
@@ -119,7 +122,7 @@ def apply_decisions(employee: DataFrame, decisions: DataFrame) -> DataFrame:
 def resolve(employee: DataFrame, summary: DataFrame, contracts: DataFrame,
             assignments: DataFrame) -> MergeResult:
     """Apply per-employee change summaries to the employee table."""
-    decisions = decide(employee, summary, contracts, assignments)
+    decisions = decide(employee, summary, named_employee_ids(contracts, assignments))
     refused = decisions.where(F.col("refused")).select(
         "employee_id", "change_id", "changed_at", F.lit("refused_delete").alias("reason"))
     return MergeResult(apply_decisions(employee, decisions), refused)

@@ -9,12 +9,21 @@ is the starting table with the latest decision per employee applied.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staffline.functions.text import CHANGE_OPS, normalized_op
-from staffline.operators.feed import EMPLOYEE_VALUES, apply_decisions, decide, summarize_changes
+from staffline.operators.feed import (
+    EMPLOYEE_VALUES,
+    apply_decisions,
+    decide,
+    named_employee_ids,
+    summarize_changes,
+)
+from staffline.session import path_exists, rename
 from staffline.streaming.epochs import compact_epochs, read_epochs, read_stream, write_epoch
 
 DECISION_SCHEMA = (
@@ -28,6 +37,14 @@ def start_employee_change_stream(spark: SparkSession, source: str, out_dir: str,
                                  glob: str | None = None, files_per_batch: int | None = None,
                                  available_now: bool = True) -> StreamingQuery:
     """Start merging the change feed in ``source`` into ``employee``; state under ``out_dir``."""
+    # The ids that contracts and assignments name are fixed for the stream; they are
+    # written once with its state, so micro-batches probe them instead of the tables.
+    named = f"{out_dir}/named_ids"
+    if not path_exists(spark, named):
+        staging = f"{out_dir}/_staging/named_ids-{uuid.uuid4().hex}"
+        named_employee_ids(contracts, assignments).distinct().write.parquet(staging)
+        rename(spark, staging, named)
+    named_ids = spark.read.parquet(named)
     changes = read_stream(spark, source, "employee_change", glob, files_per_batch)
     valid = changes.withColumn("op", normalized_op("op")).where(F.col("op").isin(*CHANGE_OPS))
     summaries = summarize_changes(valid)
@@ -35,7 +52,7 @@ def start_employee_change_stream(spark: SparkSession, source: str, out_dir: str,
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         # Materialize the summaries first: the decisions then read a plain table.
         touched = spark.read.parquet(write_epoch(batch, f"{out_dir}/summaries", epoch_id))
-        write_epoch(decide(employee, touched, contracts, assignments), f"{out_dir}/decisions", epoch_id)
+        write_epoch(decide(employee, touched, named_ids), f"{out_dir}/decisions", epoch_id)
 
     writer = (
         summaries.writeStream.outputMode("update")
