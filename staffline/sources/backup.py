@@ -7,20 +7,23 @@ Tables are written in parallel by the executors; only counts reach the driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from staffline.operators.quality import reference_flags
-from staffline.session import path_exists
-from staffline.sources.schemas import REFERENCES, STAFF_TABLES, key_of, required_columns
+from staffline.session import list_folder, path_exists, rename
+from staffline.sources.schemas import REFERENCES, SCHEMAS, STAFF_TABLES, key_of, required_columns
 from staffline.sources.tables import read_path, read_table
 
 MANIFEST = "_manifest"
+# Folder name Spark gives the partition of rows whose partition value is NULL.
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 T = TypeVar("T")
 
 
@@ -153,6 +156,11 @@ def load_staff_tables(spark: SparkSession, source: str, target: str, quarantine:
     A row is rejected if a required column is NULL, its key occurs on more than
     one row, or a non-NULL reference has no parent in the input as read.
     Returns per table the rows read, written and rejected.
+
+    Each table is ruled and written once, partitioned by the broken rule. The
+    partition of rows that broke none holds exactly the table's columns and is
+    renamed into place as the accepted table; the other partitions, one per
+    rule, become the table's quarantine folder.
     """
     for folder in (target, quarantine):
         if path_exists(spark, folder):
@@ -160,13 +168,20 @@ def load_staff_tables(spark: SparkSession, source: str, target: str, quarantine:
     raw = {n: read_table(spark, source, n) for n in STAFF_TABLES}
 
     def load(n: str) -> tuple[str, int, int, int]:
-        ruled = _rejection_rule(raw, n).persist(StorageLevel.MEMORY_AND_DISK)
-        ruled.where(F.col("rule").isNull()).drop("rule").write.mode("errorifexists").parquet(
-            f"{target}/{n}")
-        ruled.where(F.col("rule").isNotNull()).write.mode("errorifexists").parquet(f"{quarantine}/{n}")
-        ruled.unpersist()
+        staging = f"{quarantine}/_staging/{n}-{uuid.uuid4().hex}"
+        _rejection_rule(raw, n).write.partitionBy("rule").parquet(staging)
+        accepted = f"{staging}/rule={DEFAULT_PARTITION}"
+        if path_exists(spark, accepted):
+            rename(spark, accepted, f"{target}/{n}")
+        else:
+            spark.createDataFrame([], SCHEMAS[n]).write.parquet(f"{target}/{n}")
+        if any(x.startswith("rule=") for x in list_folder(spark, staging)):
+            rename(spark, staging, f"{quarantine}/{n}")
+        else:
+            with_rule = StructType([*SCHEMAS[n].fields, StructField("rule", StringType())])
+            spark.createDataFrame([], with_rule).write.parquet(f"{quarantine}/{n}")
         written = _stored_count(spark, f"{target}/{n}")
-        rejected = _stored_count(spark, f"{quarantine}/{n}")
+        rejected = spark.read.schema(SCHEMAS[n]).parquet(f"{quarantine}/{n}").count()
         return (n, written + rejected, written, rejected)
 
     report = per_table(load, STAFF_TABLES)

@@ -73,3 +73,8 @@ def test_load_rejects_bad_rows(hand, spark, tmp_path):
     assert report["employee"] == (8, 5, 3)
     rules = sorted(r.rule for r in spark.read.parquet(str(tmp_path / "q" / "employee")).collect())
     assert rules == ["duplicate_key", "duplicate_key", "foreign_key:department_id"]
+    accepted = spark.read.parquet(str(tmp_path / "t" / "employee"))
+    assert accepted.schema == SCHEMAS["employee"] and accepted.count() == 5
+    clean = spark.read.parquet(str(tmp_path / "q" / "department"))
+    assert clean.count() == 0 and clean.columns == [*SCHEMAS["department"].fieldNames(), "rule"]
+    assert SCHEMAS["department"].fieldNames() == ["department_id", "department_name"]
