@@ -27,16 +27,19 @@ from staffline.operators import (
 )
 from staffline.session import new_work_dir
 from staffline.sources import backup
+from staffline.sources.tables import append_rows, read_path, read_staff_tables, read_table, read_tables
+from staffline.sources.tables import scan_table as _scan
 from staffline.streaming import assignments as stream_assignments
 from staffline.streaming import change_feed
 from staffline.streaming import submissions as stream_submissions
-from staffline.sources.tables import append_rows, read_path, read_staff_tables, read_table, read_tables
-from staffline.sources.tables import scan_table as _scan
 
-# Dates the packaged jobs use where an operator needs one.
+# Fixed parameters the packaged jobs use where an operator needs one.
 ON_DATE = "2024-01-15"
 AS_OF = "2024-06-30"
 WEEK_START = "2024-01-14"
+TODAY = "2026-03-17"
+SNAPSHOT_AT = "2025-02-01T00:00:00+00:00"
+GENERATOR_SEED = 20240101
 
 
 def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -218,10 +221,6 @@ def assignments_before_first_contract(spark: SparkSession, data_dir: str) -> Dat
 
 # ---------------------------------------------------------------- changes
 
-TODAY = "2026-03-17"
-SNAPSHOT_AT = "2025-02-01T00:00:00+00:00"
-
-
 def raise_veteran_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.raise_veteran_salaries(*_t(spark, data_dir, "employee_contract", "employee"))
 
@@ -401,9 +400,6 @@ def load_staff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- generators
 
-GENERATOR_SEED = 20240101
-
-
 def generate_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base tables with as many employees as the folder holds; returns the employees."""
     (employee,) = _t(spark, data_dir, "employee")
