@@ -22,9 +22,12 @@ ASSIGNMENT_SCHEMA = (
 _GROUP = ("employee_id", "shift_id", "work_date", "__solo")
 
 
-def _start(query_df: DataFrame, log_root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(query_df: DataFrame, log_root: str, checkpoint: str, available_now: bool,
+           compact_log, compact_every: int) -> StreamingQuery:
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         write_epoch(batch, log_root, epoch_id)
+        if compact_every and epoch_id % compact_every == compact_every - 1:
+            compact_log()
 
     writer = (query_df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))
@@ -33,8 +36,8 @@ def _start(query_df: DataFrame, log_root: str, checkpoint: str, available_now: b
 
 
 def start_assignment_dedupe(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
-                            files_per_batch: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
+                            files_per_batch: int | None = None, available_now: bool = True,
+                            compact_every: int = 100) -> StreamingQuery:
     """Start keeping the lowest assignment id per (employee, shift, day) as rows stream in.
 
     Rows with a NULL employee each form their own group (keyed by their id), so
@@ -46,7 +49,8 @@ def start_assignment_dedupe(spark: SparkSession, source: str, out_dir: str, glob
         F.min("assignment_id").alias("assignment_id"),
         F.min_by("assigned_department_id", "assignment_id").alias("assigned_department_id"),
     ).select("assignment_id", "employee_id", "shift_id", "work_date", "assigned_department_id")
-    return _start(out, f"{out_dir}/clean", f"{out_dir}/checkpoint", available_now)
+    return _start(out, f"{out_dir}/clean", f"{out_dir}/checkpoint", available_now,
+                  lambda: compact(spark, out_dir), compact_every)
 
 
 def clean_assignments(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -60,13 +64,14 @@ def clean_assignments(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_daily_shift_counts(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
-                             files_per_batch: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
+                             files_per_batch: int | None = None, available_now: bool = True,
+                             compact_every: int = 100) -> StreamingQuery:
     """Start counting assignment rows per department, day and shift as they stream in."""
     rows = read_stream(spark, source, "shift_assignment", glob, files_per_batch)
     counts = rows.groupBy(F.col("assigned_department_id").alias("department_id"), "work_date",
                           "shift_id").agg(F.count(F.lit(1)).alias("assignment_rows"))
-    return _start(counts, f"{out_dir}/counts", f"{out_dir}/checkpoint", available_now)
+    return _start(counts, f"{out_dir}/counts", f"{out_dir}/checkpoint", available_now,
+                  lambda: compact(spark, out_dir), compact_every)
 
 
 def daily_shift_counts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -35,8 +35,11 @@ DECISION_SCHEMA = (
 def start_employee_change_stream(spark: SparkSession, source: str, out_dir: str, employee: DataFrame,
                                  contracts: DataFrame, assignments: DataFrame,
                                  glob: str | None = None, files_per_batch: int | None = None,
-                                 available_now: bool = True) -> StreamingQuery:
-    """Start merging the change feed in ``source`` into ``employee``; state under ``out_dir``."""
+                                 available_now: bool = True, compact_every: int = 100) -> StreamingQuery:
+    """Start merging the change feed in ``source`` into ``employee``; state under ``out_dir``.
+
+    Every ``compact_every`` micro-batches the decision log is compacted.
+    """
     # The ids that contracts and assignments name are fixed for the stream; they are
     # written once with its state, so micro-batches probe them instead of the tables.
     named = f"{out_dir}/named_ids"
@@ -53,6 +56,8 @@ def start_employee_change_stream(spark: SparkSession, source: str, out_dir: str,
         # Materialize the summaries first: the decisions then read a plain table.
         touched = spark.read.parquet(write_epoch(batch, f"{out_dir}/summaries", epoch_id))
         write_epoch(decide(employee, touched, named_ids), f"{out_dir}/decisions", epoch_id)
+        if compact_every and epoch_id % compact_every == compact_every - 1:
+            compact(spark, out_dir)
 
     writer = (
         summaries.writeStream.outputMode("update")

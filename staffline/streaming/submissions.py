@@ -32,9 +32,12 @@ CLAIM_SCHEMA = (
 
 def start_submission_streams(spark: SparkSession, source: str, out_dir: str, contracts: DataFrame,
                              employee: DataFrame, glob: str | None = None,
-                             files_per_batch: int | None = None,
-                             available_now: bool = True) -> list[StreamingQuery]:
-    """Start the intake and claim queries over the submissions in ``source``."""
+                             files_per_batch: int | None = None, available_now: bool = True,
+                             compact_every: int = 100) -> list[StreamingQuery]:
+    """Start the intake and claim queries over the submissions in ``source``.
+
+    Every ``compact_every`` micro-batches the claim log is compacted.
+    """
     subs = read_stream(spark, source, "contract_submission", glob, files_per_batch)
     received = subs.writeStream.format("parquet").option("path", f"{out_dir}/received").option(
         "checkpointLocation", f"{out_dir}/checkpoint-received")
@@ -59,6 +62,8 @@ def start_submission_streams(spark: SparkSession, source: str, out_dir: str, con
         write_epoch(judged.select("contract_id", "submission_id", "employee_id", "salary",
                                   "start_date", "certifications", status.alias("status")),
                     f"{out_dir}/claims", epoch_id)
+        if compact_every and epoch_id % compact_every == compact_every - 1:
+            compact(spark, out_dir)
 
     claim_writer = (claims.writeStream.outputMode("update")
                     .option("checkpointLocation", f"{out_dir}/checkpoint-claims").foreachBatch(on_batch))

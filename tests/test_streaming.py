@@ -57,8 +57,8 @@ def test_assignment_streams_survive_restart(spark, folder, tmp_path):
     parts = split_into_files(spark, folder, "shift_assignment", 4, tmp_path / "prep")
     source, out_a, out_b = tmp_path / "src", str(tmp_path / "dedupe"), str(tmp_path / "counts")
     run_in_two_sessions(
-        lambda: [sa.start_assignment_dedupe(spark, str(source), out_a, files_per_batch=1),
-                 sa.start_daily_shift_counts(spark, str(source), out_b, files_per_batch=1)],
+        lambda: [sa.start_assignment_dedupe(spark, str(source), out_a, files_per_batch=1, compact_every=2),
+                 sa.start_daily_shift_counts(spark, str(source), out_b, files_per_batch=1, compact_every=3)],
         parts, source, lambda: (sa.compact(spark, out_a), sa.compact(spark, out_b)))
     expected = changes.dedupe_assignments(read_table(spark, folder, "shift_assignment"))
     assert as_bag(sa.clean_assignments(spark, out_a).collect()) == as_bag(expected.collect())
@@ -73,7 +73,7 @@ def test_change_feed_stream_survives_restart(spark, folder, tmp_path):
     source, out = tmp_path / "src", str(tmp_path / "out")
     run_in_two_sessions(
         lambda: [cf.start_employee_change_stream(spark, str(source), out, employee, contracts,
-                                                 assignments, files_per_batch=1)],
+                                                 assignments, files_per_batch=1, compact_every=2)],
         parts, source, lambda: cf.compact(spark, out))
     expected = feed.apply_employee_changes(employee, read_table(spark, folder, "employee_change"),
                                            contracts, assignments).employees
@@ -85,7 +85,8 @@ def test_submission_stream_survives_restart(spark, folder, tmp_path):
     contracts, employee = read_table(spark, folder, "employee_contract"), read_table(spark, folder, "employee")
     source, out = tmp_path / "src", str(tmp_path / "out")
     run_in_two_sessions(
-        lambda: ss.start_submission_streams(spark, str(source), out, contracts, employee, files_per_batch=1),
+        lambda: ss.start_submission_streams(spark, str(source), out, contracts, employee, files_per_batch=1,
+                                            compact_every=2),
         parts, source, lambda: ss.compact(spark, out))
     subs = read_table(spark, folder, "contract_submission")
     expected = submissions.submission_statuses(subs, contracts, employee)
