@@ -27,7 +27,15 @@ from staffline.operators import (
 )
 from staffline.session import new_work_dir
 from staffline.sources import backup
-from staffline.sources.tables import append_rows, read_path, read_staff_tables, read_table, read_tables
+from staffline.sources.tables import (
+    append_rows,
+    read_path,
+    read_paths,
+    read_staff_tables,
+    read_table,
+    read_tables,
+    table_path,
+)
 from staffline.sources.tables import scan_table as _scan
 from staffline.streaming import assignments as stream_assignments
 from staffline.streaming import change_feed
@@ -262,11 +270,15 @@ def default_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the contracts to a new store, append every submission, read the store back."""
-    contracts, subs = _t(spark, data_dir, "employee_contract", "contract_submission")
-    store = new_work_dir(spark, "contracts")
-    contracts.write.mode("errorifexists").parquet(store)
-    return append_rows(spark, store, subs, "employee_contract")
+    """Append every submission to the contracts table; return the table with them.
+
+    The stored contracts stay read-only: the new rows go to a new folder, and the
+    table is read as the stored folder plus that appended part.
+    """
+    (subs,) = _t(spark, data_dir, "contract_submission")
+    appended = new_work_dir(spark, "contracts-appended")
+    append_rows(spark, appended, subs, "employee_contract")
+    return read_paths(spark, [table_path(data_dir, "employee_contract"), appended], "employee_contract")
 
 
 def reject_invalid_insert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,11 +293,12 @@ def reject_invalid_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_contract_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    contracts, employee, subs = _t(spark, data_dir, "employee_contract", "employee", "contract_submission")
+    """Judge every submission; accepted rows go to a new appended part of the contracts table."""
+    employee, subs = _t(spark, data_dir, "employee", "contract_submission")
     run = new_work_dir(spark, "ingest")
-    contracts.write.mode("errorifexists").parquet(f"{run}/employee_contract")
-    return submissions.ingest_contract_submissions(spark, subs, employee,
-                                                   f"{run}/employee_contract", run)
+    return submissions.ingest_contract_submissions(
+        spark, subs, employee, table_path(data_dir, "employee_contract"), run,
+        append_to=f"{run}/employee_contract_appended")
 
 
 # ---------------------------------------------------------------- quality

@@ -149,23 +149,27 @@ FROM s JOIN f USING (contract_id)
 
 
 def ingest_contract_submissions(spark, submissions: DataFrame, employee: DataFrame,
-                                contracts_path: str, run_dir: str) -> DataFrame:
+                                contract_paths: str | list[str], run_dir: str,
+                                append_to: str | None = None) -> DataFrame:
     """Give each submission a status, append the accepted ones and quarantine the rest.
 
-    Statuses are written to ``run_dir/statuses`` before anything is appended, so
-    they are judged against the contracts as they were. Rejected rows go to
-    ``run_dir/quarantine``. A rerun on the same input finds the earlier accepted
-    ids stored and appends nothing again.
+    The contracts table is read from ``contract_paths`` (one folder, or a base
+    and its appended parts); accepted rows are appended to ``append_to``, by
+    default the first of them. Statuses are written to ``run_dir/statuses``
+    before anything is appended, so they are judged against the contracts as
+    they were; rejected rows go to ``run_dir/quarantine``. A rerun that reads
+    the appended part too finds the accepted ids stored and appends nothing.
     """
-    from staffline.sources.tables import append_rows, read_path
+    from staffline.sources.tables import append_rows, read_paths
 
-    contracts = read_path(spark, contracts_path, "employee_contract")
+    paths = [contract_paths] if isinstance(contract_paths, str) else list(contract_paths)
+    contracts = read_paths(spark, paths, "employee_contract")
     submission_statuses(submissions, contracts, employee).write.mode("errorifexists").parquet(
         f"{run_dir}/statuses")
     statuses = spark.read.parquet(f"{run_dir}/statuses")
     statuses.where(F.col("status") != "accepted").write.mode("errorifexists").parquet(
         f"{run_dir}/quarantine")
-    append_rows(spark, contracts_path,
+    append_rows(spark, append_to or paths[0],
                 statuses.where(F.col("status") == "accepted").select(*CONTRACT_COLUMNS),
                 "employee_contract")
     return statuses

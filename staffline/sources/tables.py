@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from staffline.session import modification_time
+from staffline.session import modification_time, path_exists
 from staffline.sources.schemas import ALL_TABLES, SCHEMAS, STAFF_TABLES
 
 # Stored tables whose schema was already checked: (path, table, modification time).
@@ -57,6 +57,14 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path)
 
 
+def read_paths(spark: SparkSession, paths: Iterable[str], name: str) -> DataFrame:
+    """Read one table stored as several folders (a base and appended parts) as one DataFrame."""
+    paths = list(paths)
+    for path in paths:
+        read_path(spark, path, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from a data folder under its declared schema."""
     if name not in SCHEMAS:
@@ -103,7 +111,14 @@ def insert_rows(table: DataFrame, rows: DataFrame, name: str = "employee_contrac
 
 
 def append_rows(spark: SparkSession, path: str, rows: DataFrame, name: str) -> DataFrame:
-    """Append ``rows`` to the stored table at ``path`` under its schema; return it read back."""
-    read_path(spark, path, name)
-    conform(rows, name).write.mode("append").parquet(path)
+    """Append ``rows`` to the stored table at ``path`` under its schema; return it read back.
+
+    A path that does not exist yet is created, so a new folder can hold only the
+    appended part of a table whose other parts are read-only.
+    """
+    if path_exists(spark, path):
+        read_path(spark, path, name)
+        conform(rows, name).write.mode("append").parquet(path)
+    else:
+        conform(rows, name).write.mode("errorifexists").parquet(path)
     return read_path(spark, path, name)

@@ -69,3 +69,23 @@ def test_intake_rerun_appends_nothing(hand, spark, tmp_path):
         spark, subs, hand["employee"], store, str(tmp_path / "run2")).collect()}
     assert again == {1: "duplicate_contract_id", 2: "below_minimum"}
     assert read_path(spark, store, "employee_contract").count() == 9
+
+
+def test_intake_with_read_only_base(hand, spark, tmp_path):
+    import datetime as dt
+
+    from staffline.sources.tables import read_paths
+
+    base, appended = str(tmp_path / "base"), str(tmp_path / "appended")
+    hand["employee_contract"].write.parquet(base)
+    at = dt.datetime(2026, 1, 5, 12, 0, tzinfo=dt.timezone.utc)
+    # Made-up submission of a new contract for employee 2.
+    subs = spark.createDataFrame([(1, 70, 2, m("7000.00"), None, None, at)], SCHEMAS["contract_submission"])
+    submissions.ingest_contract_submissions(spark, subs, hand["employee"], base, str(tmp_path / "r1"),
+                                            append_to=appended)
+    assert read_path(spark, base, "employee_contract").count() == 8
+    assert read_paths(spark, [base, appended], "employee_contract").count() == 9
+    again = submissions.ingest_contract_submissions(
+        spark, subs, hand["employee"], [base, appended], str(tmp_path / "r2"), append_to=appended)
+    assert [r.status for r in again.collect()] == ["duplicate_contract_id"]
+    assert read_paths(spark, [base, appended], "employee_contract").count() == 9
