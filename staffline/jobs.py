@@ -285,10 +285,10 @@ def reject_invalid_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer every submission as one batch; return the violations (empty if it was accepted)."""
     contracts, employee, subs = _t(spark, data_dir, "employee_contract", "employee", "contract_submission")
     try:
-        accepted = submissions.reject_invalid_insert(contracts, employee, subs)
+        submissions.reject_invalid_insert(contracts, employee, subs)
     except submissions.InsertRejected as rejected:
         return rejected.violations
-    accepted.write.mode("errorifexists").parquet(new_work_dir(spark, "contracts"))
+    append_rows(spark, new_work_dir(spark, "contracts-appended"), subs, "employee_contract")
     return submissions.insert_violations(contracts, employee, subs.where(F.lit(False)))
 
 
@@ -468,12 +468,15 @@ def stream_daily_shift_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_contract_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the submissions; write the grown contracts table and the quarantine; return statuses."""
+    """Stream the submissions; write the accepted contracts and the quarantine; return statuses.
+
+    The accepted contracts are written as a part to append to the stored contracts.
+    """
     contracts, employee = _t(spark, data_dir, "employee_contract", "employee")
     out = new_work_dir(spark, "submission-stream")
     _finish(*stream_submissions.start_submission_streams(
         spark, data_dir, out, contracts, employee, glob="contract_submission.parquet"))
-    stream_submissions.contracts_with_accepted(spark, out, contracts).write.mode(
-        "errorifexists").parquet(f"{out}/employee_contract")
+    append_rows(spark, f"{out}/employee_contract_appended",
+                stream_submissions.accepted_contracts(spark, out), "employee_contract")
     stream_submissions.write_quarantine(spark, out, contracts, employee, f"{out}/quarantine")
     return stream_submissions.stream_statuses(spark, out, contracts, employee)
