@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 # The change operations the employee feed may carry.
 CHANGE_OPS = ("add", "edit", "delete")
 
-# Leading and trailing white space, any kind.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White-space characters stripped from both ends: space, tab, line feed, vertical tab,
+# form feed and carriage return (the characters of the regular-expression class \s).
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def strip_space(c: Column) -> Column:
     """Remove surrounding white space of any kind (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def normalized_op(column: str = "op") -> Column:
