@@ -42,3 +42,17 @@ def test_year_filter_reaches_parquet(spark, data_root):
 def test_scan_reads_only_requested_columns(spark, data_root):
     text = plan(jobs.scan_table(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<employee_id:bigint,phone:string>" in text
+
+
+@pytest.mark.parametrize("name", ["dedupe_assignments", "current_contract_asof", "employee_profile",
+                                  "employee_year_summary"])
+def test_per_key_picks_limit_before_the_shuffle(spark, data_root, name):
+    text = plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert "WindowGroupLimit" in text and "Partial" in text
+    assert "SortAggregate" not in text
+
+
+def test_window_form_does_not_window_every_contract(spark, data_root):
+    text = plan(jobs.salary_above_dept_avg_window(spark, f"{data_root}/sf0.001"))
+    # The department window runs after the (department, salary) aggregate.
+    assert text.index("Window") < text.index("HashAggregate")
