@@ -81,6 +81,10 @@ def salary_above_dept_avg_window(spark: SparkSession, data_dir: str) -> DataFram
     return reports.salary_above_dept_avg_window(*_t(spark, data_dir, "employee_contract", "employee"))
 
 
+def salary_above_role_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.salary_above_role_avg(*_t(spark, data_dir, "employee_contract", "employee"))
+
+
 def available_employees_not_in(spark: SparkSession, data_dir: str) -> DataFrame:
     employee, assignments = _t(spark, data_dir, "employee", "shift_assignment")
     return reports.available_employees_not_in(employee, assignments, ON_DATE)

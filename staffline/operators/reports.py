@@ -135,28 +135,60 @@ def salary_above_dept_avg_subquery(contracts: DataFrame, employee: DataFrame) ->
     )
 
 
-def salary_above_dept_avg_window(contracts: DataFrame, employee: DataFrame) -> DataFrame:
-    """Contracts paid above their department's mean salary, with a window over the department.
+def _above_group_mean(cd: DataFrame, group: list[str]) -> DataFrame:
+    """Rows of ``cd`` whose salary is above the exact mean salary of their ``group``.
 
-    The window sums run over salary counts per (department, salary) rather than
-    over every contract, so a department holding a large share of the contracts
-    never sits whole in one task. The test ``salary * count > sum`` is exact. The
-    salaries above the mean are then matched back to the contracts.
+    The window sums run over salary counts per (group, salary) rather than over
+    every row, so a group holding a large share of the rows never sits whole in
+    one task. The test ``salary * count > sum`` is exact. The salaries above the
+    mean are then matched back to the rows.
     """
-    cd = _dept_of_contracts(contracts, employee, "full_name")
-    counted = cd.where(F.col("salary").isNotNull()).groupBy("department_id", "salary").agg(
+    counted = cd.where(F.col("salary").isNotNull()).groupBy(*group, "salary").agg(
         F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy("department_id")
+    w = Window.partitionBy(*group)
     above = (
         counted.withColumn("__sum", F.sum(F.col("salary") * F.col("__c")).over(w))
         .withColumn("__n", F.sum("__c").over(w))
         .where(F.col("salary") * F.col("__n") > F.col("__sum"))
-        .select("department_id", "salary")
+        .select(*group, "salary")
     )
-    return cd.join(above, ["department_id", "salary"], "left_semi").select(
+    return cd.join(above, [*group, "salary"], "left_semi")
+
+
+def salary_above_dept_avg_window(contracts: DataFrame, employee: DataFrame) -> DataFrame:
+    """Contracts paid above their department's mean salary, with a window over the department.
+
+    See ``_above_group_mean``: the window runs over per-(department, salary)
+    counts, so no department sits whole in one task.
+    """
+    cd = _dept_of_contracts(contracts, employee, "full_name")
+    return _above_group_mean(cd, ["department_id"]).select(
         "employee_id", "full_name", "department_id", "contract_id", "salary")
 
 
+def salary_above_role_avg(contracts: DataFrame, employee: DataFrame) -> DataFrame:
+    """Contracts paid above the mean salary of their employee's department and role.
+
+    Contracts are placed by the employee's current department and role; contracts
+    of unknown employees are ignored. A pay-equity view one level finer than the
+    department mean.
+    """
+    cd = _dept_of_contracts(contracts, employee, "full_name", "role_id")
+    return _above_group_mean(cd, ["department_id", "role_id"]).select(
+        "employee_id", "full_name", "department_id", "role_id", "contract_id", "salary")
+
+
+SALARY_ABOVE_ROLE_AVG_SQL = """
+WITH cd AS (
+  SELECT c.employee_id, e.full_name, e.department_id, e.role_id, c.contract_id, c.salary
+  FROM employee_contract c JOIN employee e USING (employee_id)),
+agg AS (SELECT department_id, role_id, sum(salary) AS s, count(salary) AS n
+        FROM cd GROUP BY department_id, role_id)
+SELECT cd.employee_id, cd.full_name, cd.department_id, cd.role_id, cd.contract_id, cd.salary
+FROM cd JOIN agg USING (department_id, role_id) WHERE cd.salary * agg.n > agg.s
+"""
+
+
 SALARY_ABOVE_DEPT_AVG_SQL = """
 WITH cd AS (
   SELECT c.employee_id, e.full_name, e.department_id, c.contract_id, c.salary

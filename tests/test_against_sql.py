@@ -93,6 +93,7 @@ CASES = {
     "stream_contract_submissions": submissions.INGEST_CONTRACT_SUBMISSIONS_SQL,
     "weekly_overtime": scheduling.WEEKLY_OVERTIME_SQL,
     "short_rest_after_night": scheduling.SHORT_REST_AFTER_NIGHT_SQL,
+    "salary_above_role_avg": reports.SALARY_ABOVE_ROLE_AVG_SQL,
 }
 
 

@@ -134,3 +134,9 @@ def test_certification_items_trimmed_and_case_free(spark):
 def test_hand_rows_cover_every_staff_table():
     assert set(HAND_ROWS) >= {"department", "job_role", "office", "shift", "employee",
                               "employee_contract", "shift_assignment"}
+
+
+def test_salary_above_role_mean(hand):
+    # Department 1: role 1 (employee 1: 5000.15, 7000.00) and role 2 (employee 2: 9000, 11000).
+    got = ids(reports.salary_above_role_avg(hand["employee_contract"], hand["employee"]), "contract_id")
+    assert got == [2, 4, 8]
