@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import decontaminate
+from staffline.llm import decontaminate, language_id, language_model, vector_search, warc
+from staffline.session import new_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +25,40 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
                         decontaminate.is_contaminated().alias("contaminated"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document; nine of ten documents, chosen by a checksum of their id, train the model."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    model = language_model.fit(spark, documents.where(~held_out))
+    return language_model.score(spark, model, documents).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every page in WARC archives, make them readable by record, and read them back."""
+    pages = _table(spark, folder, "pages")
+    run = new_work_dir(spark, "archives")
+    warc.write_archives(spark, pages, f"{run}/whole")
+    index = warc.normalise_archives(spark, f"{run}/whole", f"{run}/split")
+    id_type = pages.schema["page_id"].dataType
+    return warc.read_records(index).select(
+        warc.page_name("record_id").cast(id_type).alias("page_id"),
+        F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type",
+        warc.page_name("refers_to").cast(id_type).alias("refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    return vector_search.top_k(spark, _table(spark, folder, "embeddings"), F.col("id") % 50 == 0)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents, by a checksum of their id, is never learned from."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.fit(spark, documents.where(~held_out))
+    return language_id.predict(spark, model, documents, [F.col("doc_id"), held_out.alias("held_out")])
