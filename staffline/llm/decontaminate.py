@@ -20,13 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
-from staffline.llm.tables import row_ids, saved
+from staffline.llm.tables import key_filter, listed_keys, row_ids, saved
 from staffline.llm.words import ALPHANUMERIC, U64, ngram_hashes, slices, split_words
 
 #: Words in a shingle; items of fewer words have one shingle of their own length.
 SHINGLE = 3
-#: Bits of the filter that tells tasks which shingles matter: 4 MB, whatever the benchmark's size.
-FILTER_BITS = 1 << 25
 
 
 def _shingles(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -57,23 +55,6 @@ def _item_windows(size: int, item_id: str, text: str):
     return cut
 
 
-def shingle_filter(keys: DataFrame) -> np.ndarray:
-    """A bit set of FILTER_BITS bits with the place of every ``shingle`` set; its size does not depend on the input."""
-    place = F.pmod(F.col("shingle"), F.lit(FILTER_BITS))
-    words = (keys.select(place.alias("place"))
-             .selectExpr("CAST(place DIV 32 AS INT) AS word", "shiftleft(1L, CAST(place % 32 AS INT)) AS bit")
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
-    bits = np.zeros(FILTER_BITS // 32, np.uint32)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
-    return bits
-
-
-def _listed(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Positions of the keys whose bit is set."""
-    place = keys.view(np.int64) & (FILTER_BITS - 1)
-    return np.flatnonzero((bits[place >> 5] >> (place & 31).astype(np.uint32)) & np.uint32(1))
-
-
 def _inside_text(words, n: int, found: np.ndarray) -> np.ndarray:
     """Of shingles starting at the given words, those that end in the same text."""
     last = words.first[np.searchsorted(words.first, found, "right")]
@@ -88,7 +69,7 @@ def _count_shingles(bits, text: str):
             found = []
             for n in range(1, SHINGLE + 1):
                 keys = _shingles(words.hashes, n)
-                found.append(keys[_inside_text(words, n, _listed(bits.value, keys))])
+                found.append(keys[_inside_text(words, n, listed_keys(bits.value, keys))])
             keys, counts = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)],
                                              names=["shingle", "n"])
@@ -107,7 +88,7 @@ def _find_candidates(bits, size: int, doc_id: str, text: str, id_type: pa.DataTy
             spots: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for n in range(1, SHINGLE + 1):
                 keys = _shingles(words.hashes, n)
-                found = _inside_text(words, n, _listed(bits.value, keys))
+                found = _inside_text(words, n, listed_keys(bits.value, keys))
                 owners = np.searchsorted(words.first, found, "right") - 1
                 for k, key, owner in zip(found.tolist(), keys[found].view(np.int64).tolist(), owners.tolist(),
                                          strict=True):
@@ -149,7 +130,7 @@ def find_contamination(spark: SparkSession, documents: DataFrame, items: DataFra
     # Order the benchmark's shingles by rarity in the corpus. A window with a
     # shingle that no document has cannot occur.
     every = windows.select("window", F.inline("shingles")).distinct()
-    bits = spark.sparkContext.broadcast(shingle_filter(every))
+    bits = spark.sparkContext.broadcast(key_filter(every, "shingle"))
     counts = (texts.select("text").mapInArrow(_count_shingles(bits, "text"), "shingle bigint, n bigint")
               .groupBy("shingle").agg(F.sum("n").alias("n")))
     rarest = (every.join(counts, "shingle", "left").groupBy("window")
@@ -158,7 +139,7 @@ def find_contamination(spark: SparkSession, documents: DataFrame, items: DataFra
               .select("window", F.col("rarest.at").alias("offset"), F.col("rarest.shingle").alias("shingle")))
     rarest = saved(spark, rarest, "rarest-shingles")
 
-    bits = spark.sparkContext.broadcast(shingle_filter(rarest))
+    bits = spark.sparkContext.broadcast(key_filter(rarest, "shingle"))
     spot = StructType([StructField("shingle", LongType()), StructField("at", IntegerType()),
                        StructField("before", IntegerType()), StructField("words", ArrayType(StringType()))])
     schema = StructType([StructField("row", LongType()), StructField("doc_id", spark_id),

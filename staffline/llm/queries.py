@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import decontaminate, language_id, language_model, vector_search, warc
+from staffline.llm import decontaminate, jaccard_join, language_id, language_model, line_dedup, packing, phrase_dedup, vector_search, warc
 from staffline.session import new_work_dir
 
 
@@ -62,3 +62,28 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = language_id.fit(spark, documents.where(~held_out))
     return language_id.predict(spark, model, documents, [F.col("doc_id"), held_out.alias("held_out")])
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of at most 4096 tokens; one row per piece, with a checksum of its ids."""
+    pieces = packing.pack(spark, _table(spark, folder, "documents"), packing.word_tokenizer_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.group_similar(spark, _table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from every document the lines that are like an earlier line of the corpus."""
+    found = line_dedup.drop_repeated_lines(spark, _table(spark, folder, "documents"))
+    return found.select("document.doc_id", "n_lines", "n_removed",
+                        F.sha2(F.coalesce("document.text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from every document the passages of 50 words or more that an earlier document has."""
+    found = phrase_dedup.drop_repeated_passages(spark, _table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffline.session import new_work_dir
 
+#: Bits of a key filter: 4 MB, whatever the number of keys.
+FILTER_BITS = 1 << 25
+
 
 def saved(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write a DataFrame to the shared checkpoint folder and read it back.
@@ -28,3 +33,23 @@ def row_ids(count: int, seen: int) -> range:
     """Ids for the next rows of this task, unique across tasks; ``seen`` rows had one before."""
     start = (TaskContext.get().partitionId() << 33) + seen
     return range(start, start + count)
+
+
+def key_filter(keys: DataFrame, column: str) -> np.ndarray:
+    """A bit set that tells tasks which 64-bit keys may be in a column.
+
+    Its size does not depend on the input. Keys that share a bit with a listed one
+    pass too, so a join with the real keys must follow.
+    """
+    words = (keys.select(F.pmod(F.col(column), F.lit(FILTER_BITS)).alias("place"))
+             .selectExpr("CAST(place DIV 32 AS INT) AS word", "shiftleft(1L, CAST(place % 32 AS INT)) AS bit")
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+    bits = np.zeros(FILTER_BITS // 32, np.uint32)
+    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+    return bits
+
+
+def listed_keys(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Positions of the keys that may be listed in a key filter."""
+    place = keys.view(np.int64) & (FILTER_BITS - 1)
+    return np.flatnonzero((bits[place >> 5] >> (place & 31).astype(np.uint32)) & np.uint32(1))
