@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.llm import repeats
+from staffline.llm.tables import saved
 from staffline.llm.words import NOT_SPACE, slices, split_words
 
 #: Words of an anchor: few enough that long windows share one, enough to be rare by chance.
@@ -51,13 +52,13 @@ def drop_repeated_passages(spark: SparkSession, documents: DataFrame, window: in
     """
     every = repeats.with_rows(documents, doc_id, text)
     texts = every.where("doc_id IS NOT NULL")
-    found = repeats.recurring_stretches(spark, texts, _word_symbols, window, ANCHOR_WORDS,
-                                        F.col("lowest") != F.col("highest"))
-    found = repeats.saved(spark, found, "judged-stretches")
+    reading = repeats.Reading(_word_symbols, window, min(ANCHOR_WORDS, window), slice_bytes=4 << 20)
+    found = repeats.recurring_stretches(spark, texts, reading, F.col("lowest") != F.col("highest"))
+    found = saved(spark, found, "judged-stretches")
     whole = found.where(F.col("doc_id") > F.col("first")).select(
         "row", "start", (F.col("start") + F.col("windows") - 1 + window).alias("end"))
 
-    single = repeats.single_windows(spark, texts, _word_symbols, window, ANCHOR_WORDS, repeats.differing(found))
+    single = repeats.single_windows(spark, texts, reading, repeats.differing(found))
     first = single.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
                                                     ).where("first <> last").drop("last")
     parts = single.join(first, ["anchor", "content"]).where(F.col("doc_id") > F.col("first")).select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import decontaminate, jaccard_join, language_id, language_model, line_dedup, packing, phrase_dedup, vector_search, warc
+from staffline.llm import decontaminate, jaccard_join, language_id, language_model, line_dedup, packing, phrase_dedup, suffix_dedup, vector_search, warc
 from staffline.session import new_work_dir
 
 
@@ -87,3 +87,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove from every document the passages of 50 words or more that an earlier document has."""
     found = phrase_dedup.drop_repeated_passages(spark, _table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every string of 200 bytes or more that occurs more than once in the documents."""
+    found = suffix_dedup.drop_repeated_strings(spark, _table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))

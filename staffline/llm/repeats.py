@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -27,11 +28,22 @@ _INVERSE = pow(_BASE, -1, 2 ** 64)
 #: Low bits of a sort key that hold a position; the rest holds hash bits.
 _PLACE_BITS = U64(30)
 
-#: Turns a column of texts into the symbols of all texts and the first symbol of each.
-Symbols = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+@dataclass
+class Reading:
+    """How texts are read: as which symbols, in windows of what length, with anchors of what length.
+
+    ``symbols`` turns a column of texts into the hashed symbols of all texts and
+    the first symbol of each. ``slice_bytes`` bounds the text read at once.
+    """
+
+    symbols: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    window: int
+    anchor: int
+    slice_bytes: int
 
 
-class _Hashes:
+class Hashes:
     """Hashes of any stretch of a symbol array, from running sums."""
 
     def __init__(self, symbols: np.ndarray):
@@ -61,16 +73,16 @@ class Stretches:
         return mix(rows.view(np.uint64)[self.text] ^ mix((self.start - first[self.text]).astype(np.uint64)))
 
 
-def find_stretches(symbols: np.ndarray, first: np.ndarray, window: int, anchor: int,
-                   hashes: _Hashes | None = None) -> Stretches:
+def find_stretches(symbols: np.ndarray, first: np.ndarray, reading: Reading, hashes: Hashes) -> Stretches:
     """File all windows of several texts under their anchors."""
+    window, anchor = reading.window, reading.anchor
     lengths = np.diff(first)
     starts = np.maximum(lengths - window + 1, 0)
     none = np.zeros(0, np.int64)
     if not starts.sum():
         return Stretches(none, none, none, none.view(np.uint64), none.view(np.uint64))
     text = np.repeat(np.arange(len(lengths)), starts)
-    at = np.arange(len(text)) + np.repeat(first[:-1] - np.append(0, np.cumsum(starts)[:-1]), starts)
+    at = np.arange(len(text)) + np.repeat(first[:-1] - np.cumsum(starts) + starts, starts)
     grams = ngram_hashes(symbols, anchor)
     # The smallest sort key among the runs of each window, by doubling.
     least = (grams >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
@@ -84,15 +96,15 @@ def find_stretches(symbols: np.ndarray, first: np.ndarray, window: int, anchor:
     new = np.flatnonzero(np.diff(place, prepend=-1) | np.diff(text, prepend=-1))
     windows = np.diff(np.append(new, len(place)))
     start = at[new]
-    content = (hashes or _Hashes(symbols)).of(start, start + windows - 1 + window)
+    content = hashes.of(start, start + windows - 1 + window)
     return Stretches(text[new], start, windows, grams[place[new]], content)
 
 
-def _list_stretches(symbols: Symbols, window: int, anchor: int):
+def _list_stretches(reading: Reading):
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            values, first = symbols(batch.column("text"))
-            s = find_stretches(values, first, window, anchor)
+        for batch in slices(batches, "text", reading.slice_bytes):
+            values, first = reading.symbols(batch.column("text"))
+            s = find_stretches(values, first, reading, Hashes(values))
             rows = pa.array(s.text)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(rows), batch.column("row").take(rows),
@@ -109,8 +121,7 @@ def with_rows(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
                             F.xxhash64(doc_id, text).alias("row"))
 
 
-def recurring_stretches(spark: SparkSession, texts: DataFrame, symbols: Symbols, window: int, anchor: int,
-                        recurs: Column) -> DataFrame:
+def recurring_stretches(spark: SparkSession, texts: DataFrame, reading: Reading, recurs: Column) -> DataFrame:
     """Anchor occurrences that a condition over ``lowest`` and ``highest`` doc_id and ``n`` of the anchor picks.
 
     Adds ``first``, the lowest doc_id with the same whole stretch, ``same``, the
@@ -118,7 +129,7 @@ def recurring_stretches(spark: SparkSession, texts: DataFrame, symbols: Symbols,
     """
     id_type = texts.schema["doc_id"].dataType.simpleString()
     found = saved(spark, texts.mapInArrow(
-        _list_stretches(symbols, window, anchor),
+        _list_stretches(reading),
         f"doc_id {id_type}, row bigint, start int, windows int, anchor bigint, content bigint, id bigint"), "stretches")
     anchors = found.groupBy("anchor").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"),
                                           F.count("*").alias("n")).where(recurs).select("anchor")
@@ -136,33 +147,32 @@ def differing(stretches: DataFrame) -> DataFrame:
     return leaders.join(several, "anchor")
 
 
-def _list_windows(symbols: Symbols, window: int, anchor: int, wanted):
+def _list_windows(reading: Reading, wanted: Broadcast):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            values, first = symbols(batch.column("text"))
-            hashes = _Hashes(values)
-            s = find_stretches(values, first, window, anchor, hashes)
+        for batch in slices(batches, "text", reading.slice_bytes):
+            values, first = reading.symbols(batch.column("text"))
+            hashes = Hashes(values)
+            s = find_stretches(values, first, reading, hashes)
             chosen = listed_keys(wanted.value, s.ids(batch.column("row").to_numpy(), first))
             count = s.windows[chosen]
             which = np.repeat(chosen, count)
-            at = s.start[which] + np.arange(len(which)) - np.repeat(np.append(0, np.cumsum(count)[:-1]), count)
+            at = s.start[which] + np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
             for i in range(0, len(at), 200_000):
                 w, a = which[i:i + 200_000], at[i:i + 200_000]
                 rows = pa.array(s.text[w])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(rows), batch.column("row").take(rows),
                      pa.array((a - first[s.text[w]]).astype(np.int32)), pa.array(s.anchor[w].view(np.int64)),
-                     pa.array(hashes.of(a, a + window).view(np.int64))],
+                     pa.array(hashes.of(a, a + reading.window).view(np.int64))],
                     names=["doc_id", "row", "start", "anchor", "content"])
     return windows
 
 
-def single_windows(spark: SparkSession, texts: DataFrame, symbols: Symbols, window: int, anchor: int,
-                   stretches: DataFrame) -> DataFrame:
+def single_windows(spark: SparkSession, texts: DataFrame, reading: Reading, stretches: DataFrame) -> DataFrame:
     """The windows of the given stretches, one row each. May hold windows of other stretches too."""
     wanted = spark.sparkContext.broadcast(key_filter(stretches, "id"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return saved(spark, texts.mapInArrow(_list_windows(symbols, window, anchor, wanted),
+    return saved(spark, texts.mapInArrow(_list_windows(reading, wanted),
                                          f"doc_id {id_type}, row bigint, start int, anchor bigint, content bigint"),
                  "windows")
 
