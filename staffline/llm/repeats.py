@@ -20,24 +20,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from staffline.llm.tables import key_filter, listed_keys, saved
+from staffline.llm.tables import input_partitions, key_filter, listed_keys, saved
 from staffline.llm.words import U64, mix, ngram_hashes, slices
 
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 2 ** 64)
 #: Low bits of a sort key that hold a position; the rest holds hash bits.
 _PLACE_BITS = U64(30)
+#: Bytes of text in a shard; a shard holds whole anchors, so it may be a little larger.
+SHARD_BYTES = 1 << 20
 
 
 @dataclass
 class Reading:
     """How texts are read: as which symbols, in windows of what length, with anchors of what length.
 
-    ``symbols`` turns a column of texts into the hashed symbols of all texts and
-    the first symbol of each. ``slice_bytes`` bounds the text read at once.
+    ``symbols`` turns a column of texts into the hashed symbols of all texts, the
+    first symbol of each, and a function that returns the bytes from one symbol up
+    to another. ``slice_bytes`` bounds the text read at once.
     """
 
-    symbols: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    symbols: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, Callable[[int, int], bytes]]]
     window: int
     anchor: int
     slice_bytes: int
@@ -103,7 +106,7 @@ def find_stretches(symbols: np.ndarray, first: np.ndarray, reading: Reading, has
 def _list_stretches(reading: Reading):
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", reading.slice_bytes):
-            values, first = reading.symbols(batch.column("text"))
+            values, first, _ = reading.symbols(batch.column("text"))
             s = find_stretches(values, first, reading, Hashes(values))
             rows = pa.array(s.text)
             yield pa.RecordBatch.from_arrays(
@@ -150,21 +153,22 @@ def differing(stretches: DataFrame) -> DataFrame:
 def _list_windows(reading: Reading, wanted: Broadcast):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", reading.slice_bytes):
-            values, first = reading.symbols(batch.column("text"))
+            values, first, _ = reading.symbols(batch.column("text"))
             hashes = Hashes(values)
             s = find_stretches(values, first, reading, hashes)
-            chosen = listed_keys(wanted.value, s.ids(batch.column("row").to_numpy(), first))
+            ids = s.ids(batch.column("row").to_numpy(), first)
+            chosen = listed_keys(wanted.value, ids)
             count = s.windows[chosen]
             which = np.repeat(chosen, count)
-            at = s.start[which] + np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
-            for i in range(0, len(at), 200_000):
-                w, a = which[i:i + 200_000], at[i:i + 200_000]
-                rows = pa.array(s.text[w])
+            inner = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count)
+            for i in range(0, len(which), 200_000):
+                w, at = which[i:i + 200_000], inner[i:i + 200_000]
+                start = s.start[w] + at
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(rows), batch.column("row").take(rows),
-                     pa.array((a - first[s.text[w]]).astype(np.int32)), pa.array(s.anchor[w].view(np.int64)),
-                     pa.array(hashes.of(a, a + reading.window).view(np.int64))],
-                    names=["doc_id", "row", "start", "anchor", "content"])
+                    [batch.column("doc_id").take(pa.array(s.text[w])), pa.array(ids[w].view(np.int64)),
+                     pa.array(at.astype(np.int32)), pa.array(s.anchor[w].view(np.int64)),
+                     pa.array(hashes.of(start, start + reading.window).view(np.int64))],
+                    names=["doc_id", "id", "begin", "anchor", "content"])
     return windows
 
 
@@ -173,10 +177,67 @@ def single_windows(spark: SparkSession, texts: DataFrame, reading: Reading, stre
     wanted = spark.sparkContext.broadcast(key_filter(stretches, "id"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return saved(spark, texts.mapInArrow(_list_windows(reading, wanted),
-                                         f"doc_id {id_type}, row bigint, start int, anchor bigint, content bigint"),
+                                         f"doc_id {id_type}, id bigint, begin int, anchor bigint, content bigint"),
                  "windows")
 
 
+def _list_texts(reading: Reading, wanted: Broadcast):
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", reading.slice_bytes):
+            values, first, cut = reading.symbols(batch.column("text"))
+            s = find_stretches(values, first, reading, Hashes(values))
+            ids = s.ids(batch.column("row").to_numpy(), first)
+            at = listed_keys(wanted.value, ids)
+            ends = s.start[at] + s.windows[at] - 1 + reading.window
+            content = [cut(a, b) for a, b in zip(s.start[at].tolist(), ends.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(s.text[at])), pa.array(ids[at].view(np.int64)),
+                 pa.array(s.anchor[at].view(np.int64)), pa.array(content, pa.binary())],
+                names=["doc_id", "id", "anchor", "text"])
+    return texts
+
+
+def _by_shard(search: Callable[[list[dict]], pa.RecordBatch]):
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for batch in batches:
+            for row in batch.to_pylist():
+                if size > SHARD_BYTES and row["anchor"] != rows[-1]["anchor"]:
+                    yield search(rows)
+                    rows, size = [], 0
+                rows.append(row)
+                size += len(row["text"])
+        if rows:
+            yield search(rows)
+    return shards
+
+
+def search_shards(spark: SparkSession, texts: DataFrame, reading: Reading, stretches: DataFrame,
+                  search: Callable[[list[dict]], pa.RecordBatch]) -> DataFrame:
+    """Gather the text of stretches in shards and search each: ``id``, and ``begin`` and ``end`` in the stretch.
+
+    Stretches of one anchor share a shard. ``search`` gets rows of ``doc_id``,
+    ``id``, ``anchor`` and ``text``.
+    """
+    wanted = spark.sparkContext.broadcast(key_filter(stretches, "id"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    listed = texts.mapInArrow(_list_texts(reading, wanted), f"doc_id {id_type}, id bigint, anchor bigint, text binary")
+    return saved(spark, listed.join(stretches.select("id"), "id", "left_semi")
+                 .repartition(input_partitions(spark), "anchor").sortWithinPartitions("anchor")
+                 .mapInArrow(_by_shard(search), "id bigint, begin int, end int"), "shard-spans")
+
+
+def whole_stretches(stretches: DataFrame, window: int) -> DataFrame:
+    """The spans of entire stretches."""
+    return stretches.select("row", "start", (F.col("start") + F.col("windows") - 1 + window).alias("end"))
+
+
+def parts_of(stretches: DataFrame, parts: DataFrame) -> DataFrame:
+    """Spans found in a leader (``id``, ``begin``, ``end``), in every given stretch that it stands for."""
+    return stretches.join(parts.withColumnRenamed("id", "leader"), "leader").select(
+        "row", (F.col("start") + F.col("begin")).alias("start"), (F.col("start") + F.col("end")).alias("end"))
+
+
 def merged_spans(parts: DataFrame) -> DataFrame:
     """The ``start`` and ``end`` of each row key as one list ``spans``, in order, without overlaps."""
     earlier = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,24 +7,21 @@ repeats stands next to its copy, and the common prefix of neighbours shows it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.llm import repeats
-from staffline.llm.repeats import Hashes, Reading, find_stretches
+from staffline.llm.repeats import Reading
 from staffline.llm.suffix_array import suffix_array
-from staffline.llm.tables import input_partitions, key_filter, listed_keys, saved
+from staffline.llm.tables import saved
 from staffline.llm.words import U64, mix, slices, text_bytes
 
 #: Bytes of an anchor.
 ANCHOR_BYTES = 40
-#: Bytes of text in a shard; a shard holds whole anchors, so it may be a little larger.
-SHARD_BYTES = 1 << 20
 #: Different stretches of one anchor that may share a shard. Anchors with more of
 #: them are settled by a grouping of their strings' hashes, which no single task has to hold.
 MOST_VARIANTS = 2000
@@ -32,26 +29,9 @@ MOST_VARIANTS = 2000
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * U64(0x9E3779B97F4A7C15))
 
 
-def _byte_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _byte_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Callable[[int, int], bytes]]:
     data, first = text_bytes(texts)
-    return _BYTE_HASHES[data], first
-
-
-def _stretch_texts(reading: Reading, wanted: Broadcast):
-    """The bytes of anchor occurrences in the filter."""
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", reading.slice_bytes):
-            data, _ = text_bytes(batch.column("text"))
-            values, first = reading.symbols(batch.column("text"))
-            s = find_stretches(values, first, reading, Hashes(values))
-            at = listed_keys(wanted.value, s.ids(batch.column("row").to_numpy(), first))
-            content = [data[a:b].tobytes() for a, b in
-                       zip(s.start[at].tolist(), (s.start + s.windows - 1 + reading.window)[at].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row").take(pa.array(s.text[at])), pa.array((s.start - first[s.text])[at].astype(np.int32)),
-                 pa.array(s.anchor[at].view(np.int64)), pa.array(content, pa.binary())],
-                names=["row", "start", "anchor", "content"])
-    return texts
+    return _BYTE_HASHES[data], first, lambda a, b: data[a:b].tobytes()
 
 
 def repeated_prefixes(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -76,43 +56,24 @@ def repeated_prefixes(text: np.ndarray, starts: np.ndarray, length: int) -> np.n
     return repeated[starts]
 
 
-def _shard_spans(rows: list, starts: list, contents: list, window: int) -> pa.RecordBatch:
-    """Spans of the texts in one shard that repeat."""
-    lengths = np.array([len(c) for c in contents])
-    text = np.append(np.frombuffer(b"\0".join(contents), np.uint8).astype(np.int64) + 2, 0)
-    first = np.append(0, np.cumsum(lengths + 1)[:-1])
-    text[first[1:] - 1] = 1
-    count = lengths - window + 1
-    owner = np.repeat(np.arange(len(lengths)), count)
-    inner = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    found = np.flatnonzero(repeated_prefixes(text, first[owner] + inner, window))
-    # Neighbouring strings make one span.
-    place = found + owner[found]
-    begins = found[np.flatnonzero(np.diff(place, prepend=-2) != 1)]
-    ends = found[np.flatnonzero(np.diff(place, append=len(owner) * 2 + 2) != 1)]
-    which = owner[begins]
-    at = np.array(starts)[which]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.array(rows)[which], pa.int64()), pa.array((at + inner[begins]).astype(np.int32)),
-         pa.array((at + inner[ends] + window).astype(np.int32))], names=["row", "start", "end"])
-
-
-def _search_shards(window: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, starts, contents, size, last = [], [], [], 0, None
-        for batch in batches:
-            for row, start, anchor, content in zip(*(batch.column(c).to_pylist() for c in
-                                                     ("row", "start", "anchor", "content")), strict=True):
-                if size > SHARD_BYTES and anchor != last:
-                    yield _shard_spans(rows, starts, contents, window)
-                    rows, starts, contents, size = [], [], [], 0
-                rows.append(row)
-                starts.append(start)
-                contents.append(content)
-                size += len(content)
-                last = anchor
-        if rows:
-            yield _shard_spans(rows, starts, contents, window)
+def _repeated_in_shard(window: int):
+    def search(rows: list[dict]) -> pa.RecordBatch:
+        lengths = np.array([len(row["text"]) for row in rows])
+        text = np.append(np.frombuffer(b"\0".join(row["text"] for row in rows), np.uint8).astype(np.int64) + 2, 0)
+        first = np.cumsum(lengths + 1) - lengths - 1
+        text[first[1:] - 1] = 1
+        count = lengths - window + 1
+        owner = np.repeat(np.arange(len(rows)), count)
+        inner = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+        found = np.flatnonzero(repeated_prefixes(text, first[owner] + inner, window))
+        # Neighbouring strings make one span.
+        place = found + owner[found]
+        begins = found[np.diff(place, prepend=-2) != 1]
+        ends = found[np.diff(place, append=-2) != 1]
+        ids = np.array([row["id"] for row in rows], np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids[owner[begins]]), pa.array(inner[begins].astype(np.int32)),
+             pa.array((inner[ends] + window).astype(np.int32))], names=["id", "begin", "end"])
     return search
 
 
@@ -147,20 +108,17 @@ def drop_repeated_strings(spark: SparkSession, documents: DataFrame, length: int
     reading = Reading(_byte_symbols, length, min(ANCHOR_BYTES, length), slice_bytes=1 << 20)
     texts = repeats.with_rows(documents, doc_id, text)
     found = saved(spark, repeats.recurring_stretches(spark, texts, reading, F.col("n") > 1), "judged-stretches")
-    whole = found.where("same > 1").select("row", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end"))
 
     several = saved(spark, repeats.differing(found), "differing-stretches")
-    wanted = spark.sparkContext.broadcast(key_filter(several.where(F.col("variants") <= MOST_VARIANTS), "id"))
-    shards = (texts.mapInArrow(_stretch_texts(reading, wanted), "row bigint, start int, anchor bigint, content binary")
-              .join(several.where(F.col("variants") <= MOST_VARIANTS).select("anchor").distinct(), "anchor", "left_semi")
-              .repartition(input_partitions(spark), "anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_search_shards(length), "row bigint, start int, end int"))
+    few, many = F.col("variants") <= MOST_VARIANTS, F.col("variants") > MOST_VARIANTS
+    parts = repeats.search_shards(spark, texts, reading, several.where(few), _repeated_in_shard(length))
 
-    single = repeats.single_windows(spark, texts, reading, several.where(F.col("variants") > MOST_VARIANTS))
+    single = repeats.single_windows(spark, texts, reading, several.where(many))
     twice = single.groupBy("anchor", "content").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    many = single.join(twice, ["anchor", "content"]).select("row", "start", (F.col("start") + length).alias("end"))
+    others = single.join(twice, ["anchor", "content"]).select("id", "begin", (F.col("begin") + length).alias("end"))
 
-    spans = repeats.merged_spans(whole.unionByName(saved(spark, shards, "shard-spans")).unionByName(many))
+    spans = repeats.merged_spans(repeats.whole_stretches(found.where("same > 1"), length).unionByName(
+        repeats.parts_of(found.where("same = 1"), parts.unionByName(others))))
     return texts.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
         _without_spans, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_bytes bigint, n_spans bigint, "
                         "kept binary")
