@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.plans.index import dense_index
-from staffline.plans.joins import bounded_broadcast
 from staffline.sources.schemas import MONEY
 
 CONTRACT_FIRST_DAY = dt.date(2020, 1, 1)
@@ -111,7 +110,7 @@ def generate_assignments(employee: DataFrame, shift: DataFrame, n: int = 20_000,
     )
     departments = employee.select("employee_id", "department_id")
     return (
-        rows.join(people, "__idx").join(bounded_broadcast(shifts), "__sidx")
+        rows.join(people, "__idx").join(shifts, "__sidx")
         .join(departments, "employee_id")
         .select("assignment_id", "employee_id", "shift_id", "work_date",
                 F.col("department_id").alias("assigned_department_id"))

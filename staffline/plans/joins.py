@@ -1,41 +1,10 @@
-"""Join helpers that keep broadcasts bounded and NOT IN usable at scale."""
+"""NOT IN as a join that can shuffle, and comparison of values that may be NULL."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast by ``bounded_broadcast``.
-BROADCAST_MAX_ROWS = 100_000
-
-# Verdicts of ``fits`` by (plan hash, bound), so a reference table read by many
-# jobs of one session is counted once.
-_FITS: dict[tuple[int, int], bool] = {}
-
-
-def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
-
-    ``take`` scans partitions a few at a time and stops after ``max_rows + 1``
-    one-column rows, so the check stays cheap on a large input and no task
-    gathers more than that. The verdict is remembered for the same plan within
-    the session.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _FITS:
-        _FITS[key] = len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows
-    return _FITS[key]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if its row count is proven small.
-
-    Beyond the bound the side is returned unmarked and the join shuffles (or
-    adaptive execution broadcasts it if its runtime size turns out small).
-    """
-    return F.broadcast(df) if fits(df, max_rows) else df
-
-
 def has_null(df: DataFrame, column: str) -> bool:
     """Whether any row of ``df`` has ``column`` NULL (stops at the first one)."""
     return df.where(F.col(column).isNull()).limit(1).count() > 0

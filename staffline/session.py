@@ -7,10 +7,11 @@ shared by all executors and survives the loss of any one of them.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for large inputs: adaptive execution re-plans joins and partition
 # counts from runtime sizes and splits skewed join partitions. Streaming state
@@ -46,14 +47,16 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder. Only
-    when neither is set (a single machine, as in tests) is a private folder
-    created and registered.
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint folder. Where
+    neither is set, a local master gets a private folder; on a cluster that is an
+    error, since executors would not see each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="staffline-checkpoint-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -78,12 +81,30 @@ def modification_time(spark: SparkSession, path: str) -> int:
     return int(fs.getFileStatus(hpath).getModificationTime())
 
 
-def rename(spark: SparkSession, source: str, target: str) -> bool:
-    """Rename a folder on Spark's file system; False if the target already exists."""
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder on Spark's file system; an error if the target exists or the move fails."""
     fs, src = _status(spark, source)
     _, dst = _status(spark, target)
+    if fs.exists(dst):
+        raise FileExistsError(target)
     fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+    if not fs.rename(src, dst):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def write_once(df: DataFrame, path: str) -> str:
+    """Write ``df`` to ``path`` unless an earlier attempt completed it; returns the path.
+
+    The rows go to a staging folder beside it first, so the path never holds half
+    of them. What a failed attempt leaves behind is never read.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        staging = f"{folder}/_staging/{name}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(staging)
+        rename(spark, staging, path)
+    return path
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:

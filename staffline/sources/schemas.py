@@ -105,8 +105,7 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
     ("shift_assignment", "shift_id", "shift", "shift_id"),
 )
 
-# Reference tables of fixed, small size. Joins against them broadcast after a
-# row-count check; see ``staffline.plans.joins.bounded_broadcast``.
+# Reference tables of fixed, small size.
 DIMENSIONS: frozenset[str] = frozenset({"department", "job_role", "office", "shift"})
 
 

@@ -9,8 +9,6 @@ is the starting table with the latest decision per employee applied.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +21,7 @@ from staffline.operators.feed import (
     named_employee_ids,
     summarize_changes,
 )
-from staffline.session import path_exists, rename
+from staffline.session import write_once
 from staffline.streaming.epochs import compact_epochs, read_epochs, read_stream, write_epoch
 
 DECISION_SCHEMA = (
@@ -42,12 +40,8 @@ def start_employee_change_stream(spark: SparkSession, source: str, out_dir: str,
     """
     # The ids that contracts and assignments name are fixed for the stream; they are
     # written once with its state, so micro-batches probe them instead of the tables.
-    named = f"{out_dir}/named_ids"
-    if not path_exists(spark, named):
-        staging = f"{out_dir}/_staging/named_ids-{uuid.uuid4().hex}"
-        named_employee_ids(contracts, assignments).distinct().write.parquet(staging)
-        rename(spark, staging, named)
-    named_ids = spark.read.parquet(named)
+    named_ids = spark.read.parquet(write_once(
+        named_employee_ids(contracts, assignments).distinct(), f"{out_dir}/named_ids"))
     changes = read_stream(spark, source, "employee_change", glob, files_per_batch)
     valid = changes.withColumn("op", normalized_op("op")).where(F.col("op").isin(*CHANGE_OPS))
     summaries = summarize_changes(valid)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffline.session import list_folder, path_exists, rename
+from staffline.session import list_folder, path_exists, rename, write_once
 
 SNAPSHOTS = "_compacted"
 from staffline.sources.schemas import SCHEMAS
@@ -43,14 +43,7 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int) -> str:
 
     If an earlier attempt of the batch completed, its output stands.
     """
-    spark = df.sparkSession
-    root = root.rstrip("/")
-    final = f"{root}/epoch={epoch_id}"
-    if not path_exists(spark, final):
-        staging = f"{root}/_staging/epoch={epoch_id}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(staging)
-        rename(spark, staging, final)
-    return final
+    return write_once(df, f"{root.rstrip('/')}/epoch={epoch_id}")
 
 
 def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
