@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from staffline.operators.changes import truncate_cascade
 from staffline.operators.quality import reference_flags
 from staffline.session import list_folder, path_exists, rename
 from staffline.sources.schemas import REFERENCES, SCHEMAS, STAFF_TABLES, key_of, required_columns
-from staffline.sources.tables import read_path, read_table
+from staffline.sources.tables import append_rows, read_path, read_table
 
 MANIFEST = "_manifest"
 # Folder name Spark gives the partition of rows whose partition value is NULL.
@@ -49,14 +50,20 @@ def _stored_count(spark: SparkSession, path: str) -> int:
 
 def backup_tables(spark: SparkSession, tables: dict[str, DataFrame], path: str,
                   names: tuple[str, ...] = STAFF_TABLES) -> DataFrame:
-    """Write every table with its schema to a new folder, then the row-count manifest."""
+    """Write every table with its schema to a new folder, then the row-count manifest.
+
+    The manifest holds the counts of the source; a copy that lacks rows is an error.
+    """
     root = path.rstrip("/")
     if path_exists(spark, root):
         raise BackupError(f"backup folder exists: {root}")
 
     def save(n: str) -> int:
         tables[n].write.mode("errorifexists").parquet(f"{root}/{n}")
-        return _stored_count(spark, f"{root}/{n}")
+        rows, stored = tables[n].count(), _stored_count(spark, f"{root}/{n}")
+        if rows != stored:
+            raise BackupError(f"{n} has {rows} rows, but {stored} were written")
+        return rows
 
     counts = per_table(save, names)
     manifest = spark.createDataFrame([(n, counts[n]) for n in names], "table_name string, row_count bigint")
@@ -82,9 +89,10 @@ def rows_missing_parents(tables: dict[str, DataFrame], name: str) -> DataFrame:
 
 def restore_tables(spark: SparkSession, backup: str, target: str,
                    names: tuple[str, ...] = STAFF_TABLES) -> DataFrame:
-    """Reload a backup into a new, empty target folder and check it against the manifest.
+    """Empty the staff tables in a new target folder, reload them and check them against the manifest.
 
-    Returns per table the manifest count, the restored count and the restored
+    Every table is first written empty with its declared schema and read back, then
+    the backup's rows are appended. Returns per table the manifest count, the restored count and the restored
     rows whose references lack a parent. Fails if any count differs.
     """
     manifest = {r.table_name: r.row_count for r in read_manifest(spark, backup).collect()}
@@ -95,8 +103,13 @@ def restore_tables(spark: SparkSession, backup: str, target: str,
     if lacking:
         raise BackupError(f"manifest lacks {lacking}")
 
+    emptied = truncate_cascade({n: read_path(spark, f"{root}/{n}", n) for n in names}, names)
+
     def reload(n: str) -> int:
-        read_path(spark, f"{root}/{n}", n).write.mode("errorifexists").parquet(f"{dst}/{n}")
+        emptied[n].write.mode("errorifexists").parquet(f"{dst}/{n}")
+        if read_path(spark, f"{dst}/{n}", n).count():
+            raise BackupError(f"{n} was not emptied")
+        append_rows(spark, f"{dst}/{n}", read_path(spark, f"{root}/{n}", n), n)
         return _stored_count(spark, f"{dst}/{n}")
 
     counts = per_table(reload, names)
@@ -137,8 +150,8 @@ def _rejection_rule(tables: dict[str, DataFrame], name: str) -> DataFrame:
     """``name`` with a ``rule`` column: the first rule the row breaks, NULL if none."""
     df = tables[name]
     key = key_of(name)
-    copies = df.groupBy(key).agg(F.count(F.lit(1)).alias("__copies"))
-    df = df.join(copies, df[key].eqNullSafe(copies[key]), "left").drop(copies[key])
+    copies = df.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__copies")).where("__copies > 1")
+    df = df.join(copies, F.col(key).eqNullSafe(F.col("__key")), "left").drop("__key")
     missing = F.lit(False)
     for c in required_columns(name):
         missing = missing | F.col(c).isNull()
@@ -182,7 +195,10 @@ def load_staff_tables(spark: SparkSession, source: str, target: str, quarantine:
             spark.createDataFrame([], with_rule).write.parquet(f"{quarantine}/{n}")
         written = _stored_count(spark, f"{target}/{n}")
         rejected = spark.read.schema(SCHEMAS[n]).parquet(f"{quarantine}/{n}").count()
-        return (n, written + rejected, written, rejected)
+        read = raw[n].count()
+        if read != written + rejected:
+            raise BackupError(f"{n}: {read} rows read, but {written} written and {rejected} rejected")
+        return (n, read, written, rejected)
 
     report = per_table(load, STAFF_TABLES)
     return spark.createDataFrame(
