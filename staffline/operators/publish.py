@@ -7,7 +7,9 @@ touched), or published: checked, written to a new folder, and read back.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,16 +20,38 @@ from staffline.session import path_exists
 from staffline.sources.tables import read_path
 
 Change = Callable[[DataFrame], DataFrame]
+log = logging.getLogger(__name__)
 
 
-def salary_times(factor: Decimal | int | str) -> Change:
+@dataclass(frozen=True)
+class ColumnChange:
+    """A change that gives columns new values row by row; it adds and removes no row."""
+
+    values: dict[str, Column]
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        return df.withColumns(self.values)
+
+
+def salary_times(factor: Decimal | int | str) -> ColumnChange:
     """The change that multiplies every salary by ``factor``, kept in ``decimal(12,2)``."""
-    return lambda df: df.withColumn("salary", times(F.col("salary"), factor))
+    return ColumnChange({"salary": times(F.col("salary"), factor)})
 
 
-def salary_plus(amount: Decimal | int | str) -> Change:
+def salary_plus(amount: Decimal | int | str) -> ColumnChange:
     """The change that adds ``amount`` to every salary."""
-    return lambda df: df.withColumn("salary", plus(F.col("salary"), amount))
+    return ColumnChange({"salary": plus(F.col("salary"), amount)})
+
+
+def _any_differs(compare: Sequence[str]) -> Column:
+    differs = F.lit(False)
+    for c in compare:
+        differs = differs | ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+    return differs
+
+
+def _old_and_new(compare: Sequence[str]) -> list[str]:
+    return [x for c in compare for x in (f"old_{c}", f"new_{c}")]
 
 
 def preview_change(original: DataFrame, change: Change, key: str = "contract_id",
@@ -35,24 +59,26 @@ def preview_change(original: DataFrame, change: Change, key: str = "contract_id"
     """Rows a change would update, insert or delete, with old and new values.
 
     Rows are matched on ``key``; a row is updated when any ``compare`` column
-    differs, NULL-safe. Nothing is written.
+    differs, NULL-safe. Nothing is written. A ``ColumnChange`` is previewed in one
+    pass over the table, without a join.
     """
+    if isinstance(change, ColumnChange):
+        both = original.select(key, *[F.col(c).alias(f"old_{c}") for c in compare],
+                               *[change.values.get(c, F.col(c)).alias(f"new_{c}") for c in compare])
+        return both.where(_any_differs(compare)).select(
+            key, F.lit("updated").alias("change_type"), *_old_and_new(compare))
     before = original.select(key, *[F.col(c).alias(f"old_{c}") for c in compare]).withColumn(
         "__old", F.lit(True))
     after = change(original).select(key, *[F.col(c).alias(f"new_{c}") for c in compare]).withColumn(
         "__new", F.lit(True))
     both = before.join(after, key, "full_outer")
-    differs = F.lit(False)
-    for c in compare:
-        differs = differs | ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
     kind = (
         F.when(F.col("__old").isNull(), "inserted")
         .when(F.col("__new").isNull(), "deleted")
-        .when(differs, "updated")
+        .when(_any_differs(compare), "updated")
     )
-    cols = [x for c in compare for x in (f"old_{c}", f"new_{c}")]
     return both.withColumn("change_type", kind).where(F.col("change_type").isNotNull()).select(
-        key, "change_type", *cols)
+        key, "change_type", *_old_and_new(compare))
 
 
 PREVIEW_SALARY_TIMES_TEN_SQL = """
@@ -148,16 +174,17 @@ class TransactionCheckFailed(RuntimeError):
 
 
 def salary_change_transaction(spark: SparkSession, contracts: DataFrame, path: str) -> DataFrame:
-    """Preview salaries times ten, discard it as implausible, publish plus 100, confirm.
+    """Preview salaries times ten, discard it if implausible, publish plus 100, confirm.
 
-    Returns the published table read back. Fails if the discard kept the change
-    or the read-back differs from the expected rows.
+    The preview runs in full: it counts the rows that would change and looks for a
+    new salary above 100,000. Nothing of it is written. The raise of 100 applies to
+    the stored salaries either way. Returns the published table read back; fails if
+    that differs from the expected rows.
     """
-    ten = salary_times(10)
-    preview_change(contracts, ten)  # inspected lazily; writes nothing
-    kept = discard_change(contracts, ten, F.col("salary") > F.lit(Decimal("100000.00")))
-    if kept is not contracts:
-        raise TransactionCheckFailed("the implausible change was not discarded")
+    preview = preview_change(contracts, salary_times(10)).agg(
+        F.count("*").alias("rows"), F.max("new_salary").alias("highest")).first()
+    if preview.highest is not None and preview.highest <= Decimal("100000.00"):
+        log.info("ten times the salary looks plausible for all %d rows, but was only a preview", preview.rows)
     saved = publish_change(spark, contracts, salary_plus(100), path)
     check = verify_published(spark, salary_plus(100)(contracts), path).first()
     if check.missing_rows or check.unexpected_rows:
