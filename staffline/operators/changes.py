@@ -18,7 +18,6 @@ from pyspark.sql.types import DataType, DateType, StringType
 from staffline.functions.dates import as_date
 from staffline.functions.money import raised_by_percent
 from staffline.plans.joins import not_in
-from staffline.plans.latest import pick_per_key
 from staffline.sources.schemas import dependents
 
 ASSIGNMENT_TRIPLE = ("employee_id", "shift_id", "work_date")
@@ -148,12 +147,12 @@ SELECT * FROM employee_contract WHERE NOT coalesce(start_date > DATE '2026-03-17
 def dedupe_assignments(assignments: DataFrame) -> DataFrame:
     """Keep the lowest assignment id per (employee, shift, day); NULL employees all kept.
 
-    The survivor is picked by a ``min(struct)`` aggregate, which combines
-    partially before the shuffle instead of sorting each key's rows.
+    A hash aggregate picks the survivor, combining repeats before the shuffle; no
+    row is sorted.
     """
-    keyed = assignments.where(F.col("employee_id").isNotNull())
-    kept = pick_per_key(keyed, list(ASSIGNMENT_TRIPLE), ["assignment_id"],
-                        ["assigned_department_id"], latest=False)
+    kept = assignments.where(F.col("employee_id").isNotNull()).groupBy(*ASSIGNMENT_TRIPLE).agg(
+        F.min_by("assigned_department_id", "assignment_id").alias("assigned_department_id"),
+        F.min("assignment_id").alias("assignment_id"))
     unkeyed = assignments.where(F.col("employee_id").isNull())
     return kept.select(*assignments.columns).unionByName(unkeyed)
 

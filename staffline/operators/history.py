@@ -2,9 +2,8 @@
 
 As-of questions ("the contract in force on a date") keep one row per employee
 with a limited ``row_number`` window, which trims each key before the shuffle.
-Where a row needs its neighbour (salary changes, spans between contracts), the
-order is split by start day (``staffline.plans.sequence``), so no window holds
-a whole employee's history.
+Where a row needs its neighbour (salary changes), one window per employee finds
+it: an employee has a few dozen contracts at most, however large the table.
 """
 
 from __future__ import annotations
@@ -17,13 +16,11 @@ from pyspark.sql import functions as F
 from staffline.functions.dates import as_date, month_starts
 from staffline.operators.reports import latest_contracts
 from staffline.plans.latest import pick_per_key
-from staffline.plans.sequence import with_previous
 
 def contract_history(contracts: DataFrame) -> DataFrame:
     """Each contract with the previous contract's salary and the exact change."""
-    ordered = with_previous(contracts, "employee_id", "start_date", "contract_id", "salary",
-                            "previous_salary")
-    return ordered.select(
+    in_order = Window.partitionBy("employee_id").orderBy("start_date", "contract_id")
+    return contracts.withColumn("previous_salary", F.lag("salary").over(in_order)).select(
         "employee_id", "contract_id", "start_date", "salary", "previous_salary",
         (F.col("salary") - F.col("previous_salary")).alias("salary_change"))
 
@@ -70,21 +67,19 @@ FROM employee_contract WHERE start_date <= DATE '2024-06-30' GROUP BY employee_i
 def salary_growth_per_employee(contracts: DataFrame) -> DataFrame:
     """First and last salary, total growth and number of raises per employee.
 
-    First and last salaries come from aggregates per (employee, day) and then
-    per employee; raises compare each contract with the one just before.
+    Neighbours come from one window per employee; the totals reuse its partitioning.
     """
-    ordered = with_previous(contracts, "employee_id", "start_date", "contract_id", "salary", "__prev")
-    raises = ordered.groupBy("employee_id").agg(
+    in_order = Window.partitionBy("employee_id").orderBy("start_date", "contract_id")
+    placed = (contracts.withColumn("__prev", F.lag("salary").over(in_order))
+              .withColumn("__first", F.row_number().over(in_order) == 1)
+              .withColumn("__last", F.lead("contract_id").over(in_order).isNull()))
+    return placed.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("contract_count"),
-        F.count(F.when(F.col("salary") > F.col("__prev"), 1)).alias("raise_count"))
-    days = contracts.groupBy("employee_id", "start_date").agg(
-        F.min_by("salary", "contract_id").alias("__first"), F.max_by("salary", "contract_id").alias("__last"))
-    ends = days.groupBy("employee_id").agg(
-        F.min_by("__first", "start_date").alias("first_salary"),
-        F.max_by("__last", "start_date").alias("last_salary"))
-    return raises.join(ends, "employee_id").select(
-        "employee_id", "contract_count", "first_salary", "last_salary",
-        (F.col("last_salary") - F.col("first_salary")).alias("growth"), "raise_count")
+        F.max(F.when(F.col("__first"), F.col("salary"))).alias("first_salary"),
+        F.max(F.when(F.col("__last"), F.col("salary"))).alias("last_salary"),
+        F.count(F.when(F.col("salary") > F.col("__prev"), 1)).alias("raise_count"),
+    ).select("employee_id", "contract_count", "first_salary", "last_salary",
+             (F.col("last_salary") - F.col("first_salary")).alias("growth"), "raise_count")
 
 
 SALARY_GROWTH_PER_EMPLOYEE_SQL = """

@@ -93,7 +93,8 @@ def reference_flags(tables: dict[str, DataFrame], child: str) -> tuple[DataFrame
     """``child`` joined to the distinct keys of each parent, with one broken-reference test each.
 
     All references of a table are checked in one pass over it. A test is true
-    when the column is not NULL and no parent has that key.
+    when the column is not NULL and no parent has that key. A second join key,
+    zero for every parent, spreads the rows without a reference over all tasks.
     """
     df = tables[child]
     tests = []
@@ -102,7 +103,9 @@ def reference_flags(tables: dict[str, DataFrame], child: str) -> tuple[DataFrame
             continue
         keys = tables[parent].select(F.col(pkey).alias(f"__p{i}")).distinct().withColumn(
             f"__ok{i}", F.lit(True))
-        df = df.join(keys, F.col(column) == F.col(f"__p{i}"), "left")
+        spread = F.when(F.col(column).isNull(), F.xxhash64(key_of(child))).otherwise(0)
+        zero = F.col(f"__p{i}") % 1  # not a literal, which the optimizer would take out of the join keys
+        df = df.join(keys, (F.col(column) == F.col(f"__p{i}")) & (spread == zero), "left")
         tests.append((column, F.col(column).isNotNull() & F.col(f"__ok{i}").isNull()))
     return df, tests
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions.dates import as_date, between_dates, in_year, month_start
 from staffline.functions.text import certification_items, has_item
-from staffline.plans.joins import bounded_broadcast, not_in
+from staffline.plans.joins import not_in
 from staffline.plans.latest import pick_per_key
 from staffline.sources.schemas import MONEY, STAFF_TABLES
 
@@ -60,8 +60,8 @@ def employee_directory(employee: DataFrame, department: DataFrame, job_role: Dat
     """Every employee with department and role names; a missing name is NULL."""
     return (
         employee.select("employee_id", "full_name", "department_id", "role_id")
-        .join(bounded_broadcast(department), "department_id", "left")
-        .join(bounded_broadcast(job_role), "role_id", "left")
+        .join(department, "department_id", "left")
+        .join(job_role, "role_id", "left")
         .select("employee_id", "full_name", "department_name", "role_name")
     )
 
@@ -94,8 +94,8 @@ def employee_profile(employee: DataFrame, department: DataFrame, job_role: DataF
         employee = employee.where(F.col("employee_id").isin(list(employee_ids)))
     latest = latest_contracts(contracts)
     return (
-        employee.join(bounded_broadcast(department), "department_id", "left")
-        .join(bounded_broadcast(job_role), "role_id", "left")
+        employee.join(department, "department_id", "left")
+        .join(job_role, "role_id", "left")
         .join(latest, "employee_id", "left")
         .select("employee_id", "full_name", "department_name", "role_name", "phone",
                 "birth_date", "salary", "start_date", "certifications")
@@ -141,19 +141,19 @@ def _above_group_mean(cd: DataFrame, group: list[str]) -> DataFrame:
 
     The window sums run over salary counts per (group, salary) rather than over
     every row, so a group holding a large share of the rows never sits whole in
-    one task. The test ``salary * count > sum`` is exact. The salaries above the
-    mean are then matched back to the rows.
+    one task. The test ``salary * count > sum`` is exact. It gives one threshold
+    per group, the lowest salary above the mean, which is joined back to the rows.
     """
     counted = cd.where(F.col("salary").isNotNull()).groupBy(*group, "salary").agg(
         F.count(F.lit(1)).alias("__c"))
     w = Window.partitionBy(*group)
-    above = (
+    thresholds = (
         counted.withColumn("__sum", F.sum(F.col("salary") * F.col("__c")).over(w))
         .withColumn("__n", F.sum("__c").over(w))
         .where(F.col("salary") * F.col("__n") > F.col("__sum"))
-        .select(*group, "salary")
+        .groupBy(*group).agg(F.min("salary").alias("__least"))
     )
-    return cd.join(above, [*group, "salary"], "left_semi")
+    return cd.join(thresholds, group).where(F.col("salary") >= F.col("__least")).drop("__least")
 
 
 def salary_above_dept_avg_window(contracts: DataFrame, employee: DataFrame) -> DataFrame:
@@ -315,7 +315,7 @@ def _role_counts(employee: DataFrame) -> DataFrame:
 def role_diversity_having(employee: DataFrame, department: DataFrame, more_than: int = 1) -> DataFrame:
     """Departments whose employees hold more than ``more_than`` distinct roles (HAVING form)."""
     counted = _role_counts(employee).where(F.col("role_count") > more_than)
-    return counted.join(bounded_broadcast(department), "department_id", "left").select(
+    return counted.join(department, "department_id", "left").select(
         "department_id", "department_name", "role_count")
 
 
@@ -355,7 +355,7 @@ def department_salary_budget(contracts: DataFrame, employee: DataFrame, departme
              F.count_distinct("employee_id").alias("employee_count"))
     )
     return (
-        totals.join(bounded_broadcast(department), "department_id", "left")
+        totals.join(department, "department_id", "left")
         .select("department_id", "department_name", "total_salary", "employee_count")
         .orderBy(F.desc("total_salary"), F.asc("department_id"))
     )
@@ -395,13 +395,14 @@ def weekly_roster(assignments: DataFrame, shift: DataFrame, week_start: dt.date
     """Who works each shift type on each day of a week, per assigned department.
 
     Repeats are removed before the lists are built, so each list holds distinct
-    ascending employee ids and is empty when nobody works that shift.
+    ascending employee ids and is empty when nobody works that shift. A day whose
+    assignments name only unknown shifts still has its row.
     """
     first = as_date(week_start)
     week = (
         assignments.where(between_dates("work_date", first, first + dt.timedelta(days=6))
                           & F.col("employee_id").isNotNull())
-        .join(bounded_broadcast(shift), "shift_id")
+        .join(shift, "shift_id", "left")
         .select(F.col("assigned_department_id").alias("department_id"), "work_date",
                 "shift_type", "employee_id")
         .distinct()
@@ -416,7 +417,7 @@ def weekly_roster(assignments: DataFrame, shift: DataFrame, week_start: dt.date
 WEEKLY_ROSTER_2024_01_14_SQL = """
 WITH w AS (
   SELECT DISTINCT a.assigned_department_id AS department_id, a.work_date, s.shift_type, a.employee_id
-  FROM shift_assignment a JOIN shift s USING (shift_id)
+  FROM shift_assignment a LEFT JOIN shift s USING (shift_id)
   WHERE a.employee_id IS NOT NULL
     AND a.work_date BETWEEN DATE '2024-01-14' AND DATE '2024-01-20')
 SELECT department_id, work_date,
@@ -478,7 +479,7 @@ ORDER BY shift_count DESC, a.employee_id LIMIT 10
 def department_headcount_by_role(employee: DataFrame, job_role: DataFrame) -> DataFrame:
     """Employee rows per department and role, with the role's name."""
     counts = employee.groupBy("department_id", "role_id").agg(F.count(F.lit(1)).alias("employees"))
-    return counts.join(bounded_broadcast(job_role), "role_id", "left").select(
+    return counts.join(job_role, "role_id", "left").select(
         "department_id", "role_id", "role_name", "employees")
 
 
@@ -510,7 +511,7 @@ def workload_by_role_month(assignments: DataFrame, employee: DataFrame, job_role
         employee.select("employee_id", "role_id"), "employee_id")
     counts = worked.groupBy("role_id", month_start("work_date").alias("month")).agg(
         F.count(F.lit(1)).alias("shifts"), F.count_distinct("employee_id").alias("employees"))
-    return counts.join(bounded_broadcast(job_role), "role_id", "left").select(
+    return counts.join(job_role, "role_id", "left").select(
         "role_id", "role_name", "month", "shifts", "employees")
 
 
@@ -528,7 +529,7 @@ def night_shift_share(assignments: DataFrame, shift: DataFrame) -> DataFrame:
     distinct_shifts = (
         assignments.where(F.col("employee_id").isNotNull())
         .select("employee_id", "shift_id", "work_date").distinct()
-        .join(bounded_broadcast(shift), "shift_id", "left")
+        .join(shift, "shift_id", "left")
     )
     is_night = (F.col("shift_type") == "night").cast("long")
     return (
@@ -674,8 +675,8 @@ def employee_year_summary(employee: DataFrame, department: DataFrame, job_role:
         .agg(F.count(F.lit(1)).alias("shifts"), F.max("work_date").alias("last_work_date"))
     )
     return (
-        employee.join(bounded_broadcast(department), "department_id", "left")
-        .join(bounded_broadcast(job_role), "role_id", "left")
+        employee.join(department, "department_id", "left")
+        .join(job_role, "role_id", "left")
         .join(year_end, "employee_id", "left")
         .join(worked, "employee_id", "left")
         .select("employee_id", "full_name", "department_name", "role_name", "year_end_salary",

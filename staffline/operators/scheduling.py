@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffline.plans.joins import bounded_broadcast
-
 
 def _worked_shifts(assignments: DataFrame) -> DataFrame:
     """Distinct (employee, shift, day) worked; repeats and NULL employees dropped."""
@@ -36,19 +34,19 @@ FROM w GROUP BY employee_id, date_trunc('week', work_date) HAVING count(*) > 5
 def short_rest_after_night(assignments: DataFrame, shift: DataFrame) -> DataFrame:
     """Employees who work a night shift and then a morning shift the next day.
 
-    Each side holds at most one row per (employee, day), so the join on employee
-    and the following day pairs one night with one morning.
+    Nights are filed under the day after, where the morning would be, so one
+    grouping by employee and day finds both.
     """
-    typed = _worked_shifts(assignments).join(bounded_broadcast(shift), "shift_id")
-    nights = typed.where(F.col("shift_type") == "night").select(
-        "employee_id", F.col("work_date").alias("night_date")).distinct()
-    mornings = typed.where(F.col("shift_type") == "morning").select(
-        "employee_id", F.col("work_date").alias("morning_date")).distinct()
-    return nights.join(
-        mornings,
-        (nights.employee_id == mornings.employee_id)
-        & (mornings.morning_date == F.date_add(nights.night_date, 1)),
-    ).select(nights.employee_id, "night_date", "morning_date")
+    is_night = F.col("shift_type") == "night"
+    return (
+        assignments.where(F.col("employee_id").isNotNull()).join(shift, "shift_id")
+        .where(F.col("shift_type").isin("night", "morning"))
+        .groupBy("employee_id", F.when(is_night, F.date_add("work_date", 1)).otherwise(F.col("work_date"))
+                 .alias("morning_date"))
+        .agg(F.max(is_night).alias("__night"), F.max(~is_night).alias("__morning"))
+        .where(F.col("__night") & F.col("__morning"))
+        .select("employee_id", F.date_sub("morning_date", 1).alias("night_date"), "morning_date")
+    )
 
 
 SHORT_REST_AFTER_NIGHT_SQL = """

@@ -44,10 +44,9 @@ def _known_employees(employee: DataFrame, candidates: DataFrame) -> DataFrame:
 class InsertRejected(ValueError):
     """A batch broke the contracts table's rules; ``violations`` lists each broken rule."""
 
-    def __init__(self, violations: DataFrame, count: int):
-        super().__init__(f"insert rejected: {count} rule violations")
+    def __init__(self, violations: DataFrame):
+        super().__init__("insert rejected: the batch breaks the table's rules")
         self.violations = violations
-        self.count = count
 
 
 def insert_violations(contracts: DataFrame, employee: DataFrame, batch: DataFrame) -> DataFrame:
@@ -81,12 +80,12 @@ def insert_violations(contracts: DataFrame, employee: DataFrame, batch: DataFram
 def reject_invalid_insert(contracts: DataFrame, employee: DataFrame, batch: DataFrame) -> DataFrame:
     """The contracts table with the batch appended, or ``InsertRejected`` if any rule breaks.
 
-    Only the verdict and the violation count reach the driver; the violations
-    themselves stay a DataFrame on the raised error.
+    Only the verdict reaches the driver; the violations stay a DataFrame on the
+    raised error.
     """
     violations = insert_violations(contracts, employee, batch)
     if violations.limit(1).count():
-        raise InsertRejected(violations, violations.count())
+        raise InsertRejected(violations)
     return contracts.unionByName(batch.select(*CONTRACT_COLUMNS))
 
 

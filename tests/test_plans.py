@@ -44,8 +44,7 @@ def test_scan_reads_only_requested_columns(spark, data_root):
     assert "ReadSchema: struct<employee_id:bigint,phone:string>" in text
 
 
-@pytest.mark.parametrize("name", ["dedupe_assignments", "current_contract_asof", "employee_profile",
-                                  "employee_year_summary"])
+@pytest.mark.parametrize("name", ["current_contract_asof", "employee_profile", "employee_year_summary"])
 def test_per_key_picks_limit_before_the_shuffle(spark, data_root, name):
     text = plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in text and "Partial" in text
@@ -53,6 +52,22 @@ def test_per_key_picks_limit_before_the_shuffle(spark, data_root, name):
 
 
 def test_window_form_does_not_window_every_contract(spark, data_root):
-    text = plan(jobs.salary_above_dept_avg_window(spark, f"{data_root}/sf0.001"))
-    # The department window runs after the (department, salary) aggregate.
-    assert text.index("Window") < text.index("HashAggregate")
+    tree = plan(jobs.salary_above_dept_avg_window(spark, f"{data_root}/sf0.001")).split("\n\n")[0]
+    # The department window reads the (department, salary) aggregate, which stands below it.
+    assert tree.index("Window") < tree.rindex("HashAggregate")
+
+
+def test_dedupe_aggregates_without_sorting(spark, data_root):
+    text = plan(jobs.dedupe_assignments(spark, f"{data_root}/sf0.001"))
+    assert "HashAggregate" in text and "Window" not in text and "Sort" not in text
+
+
+@pytest.mark.parametrize("name", ["contract_history", "salary_growth_per_employee"])
+def test_neighbouring_contracts_take_one_shuffle(spark, data_root, name):
+    text = plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert text.count("Exchange\n") == 1 or text.count(") Exchange") == 1
+
+
+def test_preview_of_a_column_change_does_not_join(spark, data_root):
+    text = plan(jobs.preview_change(spark, f"{data_root}/sf0.001"))
+    assert "Join" not in text and "Exchange" not in text
