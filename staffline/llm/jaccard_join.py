@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from staffline.llm.components import connected_components
-from staffline.llm.tables import key_filter, listed_keys, saved
+from staffline.llm.tables import input_partitions, key_filter, listed_keys, saved
 from staffline.llm.words import NOT_SPACE, U64, mix, ngram_hashes, slices, split_words
 
 COORDINATES = 32
@@ -148,20 +148,46 @@ class RTree:
         return self.order[at[100 * shared >= percent * (self.points[at].sum(axis=1) + size - shared)]]
 
 
-def _search_chunks(percent: int):
-    """Pairs of two chunks that share a group, lie in different components and pass the R-tree."""
-    def search(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        points = np.frombuffer(b"".join(rows["point"]), np.int32).reshape(-1, COORDINATES).astype(np.int64)
-        chunk, ids, parts = (rows[c].to_numpy() for c in ("chunk", "class", "component"))
-        stored, asked = np.flatnonzero(chunk == key[1]), np.flatnonzero(chunk == key[2])
-        found: list[tuple[int, int]] = []
-        if len(stored) and len(asked):
-            tree = RTree(points[stored])
-            for q in asked.tolist():
-                at = stored[tree.search(points[q], percent)]
-                at = at[parts[at] != parts[q]]
-                found += [(min(ids[q], ids[x]), max(ids[q], ids[x])) for x in at.tolist()]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+def _candidates(points: np.ndarray, chunk: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of one group that may be linked; between two chunks if there are two, else within one."""
+    if len(points) == 2:
+        size, shared = points.sum(axis=1), np.minimum(points[0], points[1]).sum()
+        near = np.zeros(int(100 * shared >= percent * (size.sum() - shared)), np.int64)
+        return near, near + 1
+    stored = np.flatnonzero(chunk == chunk.min())
+    asked = np.flatnonzero(chunk != chunk.min()) if chunk.max() != chunk.min() else stored
+    tree = RTree(points[stored])
+    found = [stored[tree.search(points[q], percent)] for q in asked]
+    return np.concatenate(found), np.repeat(asked, [len(f) for f in found])
+
+
+def _search_groups(percent: int):
+    """Candidate pairs in different components, from rows sorted by group and chunks."""
+    columns = ["group", "i", "j", "chunk", "class", "component"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in chain(batches, [None]):
+            parts = [b for b in (rest, batch) if b is not None and b.num_rows]
+            if not parts:
+                continue
+            rows = pa.Table.from_batches(parts).combine_chunks()
+            group, i, j, chunk, ids, parts = (rows[c].to_numpy() for c in columns)
+            new = np.flatnonzero((np.diff(group) != 0) | (np.diff(i) != 0) | (np.diff(j) != 0)) + 1
+            bounds = [0, *new.tolist(), *([len(group)] if batch is None else [])]
+            points = np.frombuffer(b"".join(rows["point"].to_pylist()), np.int32).reshape(-1, COORDINATES)
+            pairs = []
+            for start, end in pairwise(bounds):
+                if parts[start:end].min() != parts[start:end].max():
+                    a, b = _candidates(points[start:end], chunk[start:end], percent)
+                    pairs.append((start + a, start + b))
+            rest = rows.slice(bounds[-1]).to_batches()[0] if bounds[-1] < len(group) else None
+            if pairs:
+                a, b = (np.concatenate(side) for side in zip(*pairs, strict=True))
+                apart = parts[a] != parts[b]
+                a, b = ids[a[apart]], ids[b[apart]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))],
+                                                 names=["a", "b"])
     return search
 
 
@@ -206,7 +232,8 @@ def group_similar(spark: SparkSession, documents: DataFrame, size: int = 3, perc
                .withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)"))))
     pairs = (chunked.select("group", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"),
                             "chunk", "class", "component", "point")
-             .groupBy("group", "i", "j").applyInPandas(_search_chunks(percent), "a bigint, b bigint"))
+             .repartition(input_partitions(spark), "group", "i", "j").sortWithinPartitions("group", "i", "j")
+             .mapInArrow(_search_groups(percent), "a bigint, b bigint"))
     more = _verified(spark, texts, pairs, size, percent)
     parts = connected_components(spark, links.unionByName(more))
 
