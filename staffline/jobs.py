@@ -9,6 +9,7 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,6 +188,16 @@ def weekly_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheduling.weekly_overtime(*_t(spark, data_dir, "shift_assignment"))
 
 
+def roster_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells without anybody booked, from January 2024 to February 2025."""
+    calendar = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(425)]
+    return scheduling.roster_gaps(*_t(spark, data_dir, "department", "shift", "shift_assignment"), calendar)
+
+
+def contract_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.contract_gaps(*_t(spark, data_dir, "employee_contract", "contract_end", "shift_assignment"))
+
+
 def short_rest_after_night(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheduling.short_rest_after_night(*_t(spark, data_dir, "shift_assignment", "shift"))
 
@@ -417,12 +428,6 @@ def load_staff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- generators
 
-def generate_base_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base tables with as many employees as the folder holds; returns the employees."""
-    (employee,) = _t(spark, data_dir, "employee")
-    return generate.generate_base_tables(spark, 500, GENERATOR_SEED, employee.count())["employee"]
-
-
 def generate_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many contracts as the folder's contract table holds, for its employees."""
     employee, contracts = _t(spark, data_dir, "employee", "employee_contract")
@@ -452,7 +457,7 @@ def stream_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "employee-change-stream")
     _finish(change_feed.start_employee_change_stream(
         spark, data_dir, out, employee, contracts, assignments, glob="employee_change.parquet"))
-    return change_feed.current_employees(spark, out, employee)
+    return change_feed.current_employees(spark, out)
 
 
 def stream_assignment_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -480,7 +485,4 @@ def stream_contract_submissions(spark: SparkSession, data_dir: str) -> DataFrame
     out = new_work_dir(spark, "submission-stream")
     _finish(*stream_submissions.start_submission_streams(
         spark, data_dir, out, contracts, employee, glob="contract_submission.parquet"))
-    append_rows(spark, f"{out}/employee_contract_appended",
-                stream_submissions.accepted_contracts(spark, out), "employee_contract")
-    stream_submissions.write_quarantine(spark, out, contracts, employee, f"{out}/quarantine")
-    return stream_submissions.stream_statuses(spark, out, contracts, employee)
+    return spark.read.parquet(f"{stream_submissions.publish_intake(spark, out, contracts, employee)}/statuses")

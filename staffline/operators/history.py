@@ -242,3 +242,43 @@ SELECT a.assignment_id, a.employee_id, a.work_date, f.first_start_date
 FROM shift_assignment a LEFT JOIN f USING (employee_id)
 WHERE a.employee_id IS NOT NULL AND (f.first_start_date IS NULL OR a.work_date < f.first_start_date)
 """
+
+
+def contract_gaps(contracts: DataFrame, ends: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Contracts that had run out on days their employee worked, with those days.
+
+    A contract is in force until the employee's next one starts, and an earlier one
+    never resumes. It has run out after its end date, if it has one.
+    """
+    in_order = Window.partitionBy("employee_id").orderBy("start_date", "contract_id")
+    following = F.lead("start_date").over(in_order)
+    run_out = (
+        contracts.select("contract_id", "employee_id", "start_date", following.alias("next_start_date"))
+        # Of contracts with the same start, only the last is ever in force.
+        .where(F.col("next_start_date").isNull() | (F.col("next_start_date") > F.col("start_date")))
+        .join(ends.where(F.col("end_date").isNotNull()), "contract_id")
+    )
+    days = assignments.where(F.col("employee_id").isNotNull()).select("employee_id", "work_date").distinct()
+    uncovered = (
+        (F.col("work_date") >= F.col("start_date")) & (F.col("work_date") > F.col("end_date"))
+        & (F.col("next_start_date").isNull() | (F.col("work_date") < F.col("next_start_date")))
+    )
+    return run_out.join(days, "employee_id").where(uncovered).groupBy(
+        "contract_id", "employee_id", "end_date", "next_start_date").agg(
+        F.count(F.lit(1)).alias("uncovered_days"), F.min("work_date").alias("first_uncovered_date"),
+        F.max("work_date").alias("last_uncovered_date"))
+
+
+CONTRACT_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT employee_id, work_date FROM shift_assignment WHERE employee_id IS NOT NULL),
+f AS (SELECT d.work_date, c.*, row_number() OVER (PARTITION BY d.employee_id, d.work_date
+             ORDER BY c.start_date DESC, c.contract_id DESC) AS rn
+      FROM d JOIN employee_contract c ON c.employee_id = d.employee_id AND c.start_date <= d.work_date)
+SELECT f.contract_id, f.employee_id, e.end_date,
+       (SELECT min(n.start_date) FROM employee_contract n
+        WHERE n.employee_id = f.employee_id AND n.start_date > f.start_date) AS next_start_date,
+       count(*) AS uncovered_days, min(f.work_date) AS first_uncovered_date, max(f.work_date) AS last_uncovered_date
+FROM f JOIN contract_end e USING (contract_id)
+WHERE f.rn = 1 AND e.end_date < f.work_date
+GROUP BY f.contract_id, f.employee_id, f.start_date, e.end_date
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +58,29 @@ SELECT n.employee_id, n.work_date AS night_date, m.work_date AS morning_date
 FROM t n JOIN t m ON m.employee_id = n.employee_id AND m.work_date = n.work_date + 1
 WHERE n.shift_type = 'night' AND m.shift_type = 'morning'
 """
+
+
+def roster_gaps(department: DataFrame, shift: DataFrame, assignments: DataFrame,
+                calendar: list[dt.date]) -> DataFrame:
+    """Cells of department, day and shift on which no employee is booked.
+
+    ``calendar`` lists the days to look at; a day listed twice counts once. Rows
+    without an employee book no cell.
+    """
+    days = F.array(*(F.lit(day) for day in sorted(set(calendar)))).cast("array<date>")
+    shifts = shift.agg(F.collect_list("shift_id")).scalar()  # a few values, not a join
+    cells = (department.select("department_id", shifts.alias("shifts"))
+             .select("department_id", F.explode("shifts").alias("shift_id"))
+             .select("department_id", "shift_id", F.explode(days).alias("work_date")))
+    booked = assignments.where(F.col("employee_id").isNotNull()).select(
+        F.col("assigned_department_id").alias("department_id"), "work_date", "shift_id").distinct()
+    return cells.join(booked, ["department_id", "work_date", "shift_id"], "left_anti").select(
+        "department_id", "work_date", "shift_id")
+
+
+ROSTER_GAPS_2024_TO_FEBRUARY_2025_SQL = """
+SELECT d.department_id, CAST(c.day AS DATE) AS work_date, s.shift_id
+FROM department d, shift s, generate_series(DATE '2024-01-01', DATE '2025-02-28', INTERVAL 1 DAY) c(day)
+WHERE NOT EXISTS (SELECT 1 FROM shift_assignment a WHERE a.employee_id IS NOT NULL
+  AND a.assigned_department_id = d.department_id AND a.work_date = c.day AND a.shift_id = s.shift_id)
+"""

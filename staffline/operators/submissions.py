@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffline.session import path_exists, write_once
 from staffline.sources.schemas import SCHEMAS
 
 MIN_SALARY = Decimal("5000.00")
@@ -156,21 +157,22 @@ def ingest_contract_submissions(spark, submissions: DataFrame, employee: DataFra
     and its appended parts); accepted rows are appended to ``append_to``, by
     default the first of them. Statuses are written to ``run_dir/statuses``
     before anything is appended, so they are judged against the contracts as
-    they were; rejected rows go to ``run_dir/quarantine``. A rerun that reads
-    the appended part too finds the accepted ids stored and appends nothing.
+    they were; rejected rows go to ``run_dir/quarantine``. Running again with the
+    same run folder returns the saved statuses and appends only what is missing.
     """
-    from staffline.sources.tables import append_rows, read_paths
+    from staffline.sources.tables import append_rows, read_path, read_paths
 
     paths = [contract_paths] if isinstance(contract_paths, str) else list(contract_paths)
     contracts = read_paths(spark, paths, "employee_contract")
-    submission_statuses(submissions, contracts, employee).write.mode("errorifexists").parquet(
-        f"{run_dir}/statuses")
-    statuses = spark.read.parquet(f"{run_dir}/statuses")
-    statuses.where(F.col("status") != "accepted").write.mode("errorifexists").parquet(
-        f"{run_dir}/quarantine")
-    append_rows(spark, append_to or paths[0],
-                statuses.where(F.col("status") == "accepted").select(*CONTRACT_COLUMNS),
-                "employee_contract")
+    statuses = spark.read.parquet(write_once(submission_statuses(submissions, contracts, employee),
+                                             f"{run_dir}/statuses"))
+    write_once(statuses.where(F.col("status") != "accepted"), f"{run_dir}/quarantine")
+    accepted, target = statuses.where(F.col("status") == "accepted").select(*CONTRACT_COLUMNS), append_to or paths[0]
+    if path_exists(spark, target):
+        stored = read_path(spark, target, "employee_contract").select("contract_id")
+        accepted = accepted.join(stored, "contract_id", "left_anti").select(*CONTRACT_COLUMNS)
+    if not path_exists(spark, target) or not accepted.isEmpty():
+        append_rows(spark, target, accepted, "employee_contract")
     return statuses
 
 

@@ -92,7 +92,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def write_once(df: DataFrame, path: str) -> str:
+def write_once(df: DataFrame, path: str, partition_by: str | None = None) -> str:
     """Write ``df`` to ``path`` unless an earlier attempt completed it; returns the path.
 
     The rows go to a staging folder beside it first, so the path never holds half
@@ -102,7 +102,7 @@ def write_once(df: DataFrame, path: str) -> str:
     if not path_exists(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         staging = f"{folder}/_staging/{name}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(staging)
+        df.write.mode("errorifexists").parquet(staging, partitionBy=partition_by)
         rename(spark, staging, path)
     return path
 

@@ -46,6 +46,7 @@ SCHEMAS: dict[str, StructType] = {
         ("start_date", DateType()),
         ("certifications", StringType()),
     ),
+    "contract_end": _schema(("contract_id", LongType()), ("end_date", DateType())),
     "shift_assignment": _schema(
         ("assignment_id", LongType()),
         ("employee_id", LongType()),

@@ -1,7 +1,8 @@
 """Streaming shift assignments: a clean table without repeats, and running counts.
 
-Both keep their per-key state in the query checkpoint and log the keys updated
-by each micro-batch. No watermark is set: rows entered weeks after their work
+Both keep their per-key state in the query checkpoint. The clean table is kept in
+buckets, of which each micro-batch rewrites those it touched; the counts are
+logged per micro-batch. No watermark is set: rows entered weeks after their work
 date are still merged, and the state grows with the number of keys (triples, or
 department-day-shift cells), not with the number of rows.
 """
@@ -12,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staffline.plans.latest import pick_per_key
+from staffline.operators.changes import dedupe_assignments
+from staffline.session import write_once
+from staffline.streaming.buckets import read_buckets, rewrite_buckets
 from staffline.streaming.epochs import compact_epochs, read_epochs, read_stream, write_epoch
 
 ASSIGNMENT_SCHEMA = (
@@ -36,8 +39,7 @@ def _start(query_df: DataFrame, log_root: str, checkpoint: str, available_now: b
 
 
 def start_assignment_dedupe(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
-                            files_per_batch: int | None = None, available_now: bool = True,
-                            compact_every: int = 100) -> StreamingQuery:
+                            files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start keeping the lowest assignment id per (employee, shift, day) as rows stream in.
 
     Rows with a NULL employee each form their own group (keyed by their id), so
@@ -49,18 +51,21 @@ def start_assignment_dedupe(spark: SparkSession, source: str, out_dir: str, glob
         F.min("assignment_id").alias("assignment_id"),
         F.min_by("assigned_department_id", "assignment_id").alias("assigned_department_id"),
     ).select("assignment_id", "employee_id", "shift_id", "work_date", "assigned_department_id")
-    return _start(out, f"{out_dir}/clean", f"{out_dir}/checkpoint", available_now,
-                  lambda: compact(spark, out_dir), compact_every)
+    clean, keys = f"{out_dir}/clean", ["employee_id", "shift_id", "work_date"]
+
+    def on_batch(batch: DataFrame, epoch_id: int) -> None:
+        lowest = spark.read.parquet(write_once(batch, f"{out_dir}/updates/epoch={epoch_id}"))
+        rewrite_buckets(spark, clean, epoch_id, lowest, keys, lambda touched: dedupe_assignments(
+            read_buckets(spark, clean, ASSIGNMENT_SCHEMA, epoch_id, touched).unionByName(lowest)))
+
+    writer = (out.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/checkpoint")
+              .foreachBatch(on_batch))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def clean_assignments(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The clean table so far: per key, the lowest id ever logged."""
-    log = read_epochs(spark, f"{out_dir}/clean", ASSIGNMENT_SCHEMA)
-    solo = F.when(F.col("employee_id").isNull(), F.col("assignment_id"))
-    lowest = pick_per_key(log.withColumn("__solo", solo), list(_GROUP), ["assignment_id"],
-                          ["assigned_department_id"], latest=False)
-    return lowest.select("assignment_id", "employee_id", "shift_id", "work_date",
-                         "assigned_department_id")
+    """The clean table so far."""
+    return read_buckets(spark, f"{out_dir}/clean", ASSIGNMENT_SCHEMA)
 
 
 def start_daily_shift_counts(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
@@ -85,10 +90,7 @@ COUNT_SCHEMA = "department_id bigint, work_date date, shift_id bigint, assignmen
 
 
 def compact(spark: SparkSession, out_dir: str) -> None:
-    """Snapshot whichever logs exist under ``out_dir`` so later reads skip old epochs."""
-    solo = F.when(F.col("employee_id").isNull(), F.col("assignment_id"))
-    compact_epochs(spark, f"{out_dir}/clean", ASSIGNMENT_SCHEMA,
-                   ["employee_id", "shift_id", "work_date", solo])
+    """Snapshot the log of counts so later reads skip old epochs."""
     compact_epochs(spark, f"{out_dir}/counts", COUNT_SCHEMA, ["department_id", "work_date", "shift_id"])
 
 

@@ -1,0 +1,56 @@
+"""A table that a stream keeps up to date, rewriting only the buckets a batch touched.
+
+Rows are dealt to a fixed number of buckets by key. Each micro-batch writes the
+new content of its buckets once, under ``<root>/epoch=<id>/bucket=<b>``; the
+latest folder of a bucket is its content. A replayed batch finds its folder and
+writes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staffline.session import list_folder, write_once
+
+BUCKETS = 64
+
+
+def bucket_of(*keys: str) -> Column:
+    """The bucket of a row, by its key columns."""
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+
+
+def _numbers(names: list[str], prefix: str) -> list[int]:
+    return [int(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
+
+
+def bucket_paths(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
+    """Where the current content of each bucket lies, or that before a micro-batch."""
+    found = {}
+    for epoch in sorted(_numbers(list_folder(spark, root), "epoch=")):
+        if before is None or epoch < before:
+            folder = f"{root}/epoch={epoch}"
+            found |= {b: f"{folder}/bucket={b}" for b in _numbers(list_folder(spark, folder), "bucket=")}
+    return found
+
+
+def read_buckets(spark: SparkSession, root: str, schema: str, before: int | None = None,
+                 only: set[int] | None = None) -> DataFrame:
+    """The table as it stands, under its declared schema."""
+    paths = [p for b, p in bucket_paths(spark, root, before).items() if only is None or b in only]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def rewrite_buckets(spark: SparkSession, root: str, epoch: int, batch: DataFrame, keys: list[str],
+                    content: Callable[[set[int]], DataFrame]) -> None:
+    """Write the new ``content`` of all buckets that the keys of ``batch`` fall into.
+
+    ``content`` gets the numbers of those buckets and returns all their rows.
+    """
+    touched = {r[0] for r in batch.select(bucket_of(*keys)).distinct().collect()}
+    if touched:
+        rows = content(touched).withColumn("bucket", bucket_of(*keys))
+        write_once(rows.repartition("bucket"), f"{root}/epoch={epoch}", partition_by="bucket")

@@ -3,8 +3,8 @@
 The stream keeps, in its state store, one summary per employee (the winning
 change, the latest add or edit, whether an add exists). Summaries are maxima,
 so copies and late arrivals change nothing. After each micro-batch the
-decisions for the employees it touched are logged; the current employee table
-is the starting table with the latest decision per employee applied.
+decisions for the employees it touched are logged, and the buckets of the
+employee table that hold them are written anew.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from staffline.operators.feed import (
     summarize_changes,
 )
 from staffline.session import write_once
+from staffline.streaming.buckets import bucket_of, read_buckets, rewrite_buckets
 from staffline.streaming.epochs import compact_epochs, read_epochs, read_stream, write_epoch
 
 DECISION_SCHEMA = (
@@ -30,6 +31,11 @@ DECISION_SCHEMA = (
 )
 
 
+EMPLOYEE_SCHEMA = (
+    "employee_id bigint, full_name string, phone string, department_id bigint, role_id bigint, birth_date date"
+)
+
+
 def start_employee_change_stream(spark: SparkSession, source: str, out_dir: str, employee: DataFrame,
                                  contracts: DataFrame, assignments: DataFrame,
                                  glob: str | None = None, files_per_batch: int | None = None,
@@ -45,11 +51,16 @@ def start_employee_change_stream(spark: SparkSession, source: str, out_dir: str,
     changes = read_stream(spark, source, "employee_change", glob, files_per_batch)
     valid = changes.withColumn("op", normalized_op("op")).where(F.col("op").isin(*CHANGE_OPS))
     summaries = summarize_changes(valid)
+    # The table starts as it was given; micro-batches follow from epoch 0.
+    write_once(employee.withColumn("bucket", bucket_of("employee_id")).repartition("bucket"),
+               f"{out_dir}/employee/epoch=-1", partition_by="bucket")
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         # Materialize the summaries first: the decisions then read a plain table.
         touched = spark.read.parquet(write_epoch(batch, f"{out_dir}/summaries", epoch_id))
         write_epoch(decide(employee, touched, named_ids), f"{out_dir}/decisions", epoch_id)
+        rewrite_buckets(spark, f"{out_dir}/employee", epoch_id, touched, ["employee_id"],
+                        lambda buckets: _employees_in(spark, out_dir, employee, buckets))
         if compact_every and epoch_id % compact_every == compact_every - 1:
             compact(spark, out_dir)
 
@@ -62,14 +73,20 @@ def start_employee_change_stream(spark: SparkSession, source: str, out_dir: str,
     return writer.start()
 
 
-def current_employees(spark: SparkSession, out_dir: str, employee: DataFrame) -> DataFrame:
-    """The employee table after every logged micro-batch: latest decision per employee."""
-    log = read_epochs(spark, f"{out_dir}/decisions", DECISION_SCHEMA)
+def _employees_in(spark: SparkSession, out_dir: str, employee: DataFrame, buckets: set[int]) -> DataFrame:
+    """The employees of some buckets: the starting rows with the latest decision on each."""
+    here = bucket_of("employee_id").isin(*buckets)
+    log = read_epochs(spark, f"{out_dir}/decisions", DECISION_SCHEMA).where(here)
     latest = log.groupBy("employee_id").agg(
         F.max(F.struct("epoch", "action", *EMPLOYEE_VALUES)).alias("__d"))
     decisions = latest.select("employee_id", F.col("__d.action").alias("action"),
                               *[F.col(f"__d.{c}").alias(c) for c in EMPLOYEE_VALUES])
-    return apply_decisions(employee, decisions)
+    return apply_decisions(employee.where(here), decisions)
+
+
+def current_employees(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The employee table after every micro-batch so far."""
+    return read_buckets(spark, f"{out_dir}/employee", EMPLOYEE_SCHEMA)
 
 
 def compact(spark: SparkSession, out_dir: str) -> int | None:

@@ -20,7 +20,7 @@ from staffline.operators.submissions import (
     submission_statuses,
     utc_date,
 )
-from staffline.session import path_exists
+from staffline.session import list_folder, path_exists, write_once
 from staffline.sources.schemas import SCHEMAS
 from staffline.streaming.epochs import compact_epochs, read_epochs, read_stream, write_epoch
 
@@ -101,12 +101,21 @@ def contracts_with_accepted(spark: SparkSession, out_dir: str, contracts: DataFr
     return contracts.select(*CONTRACT_COLUMNS).unionByName(accepted_contracts(spark, out_dir))
 
 
-def write_quarantine(spark: SparkSession, out_dir: str, contracts: DataFrame, employee: DataFrame,
-                     folder: str) -> DataFrame:
-    """Write the rejected submissions with their status to ``folder``; return them read back."""
-    rejected = stream_statuses(spark, out_dir, contracts, employee).where(F.col("status") != "accepted")
-    rejected.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
+def publish_intake(spark: SparkSession, out_dir: str, contracts: DataFrame, employee: DataFrame) -> str:
+    """Write what the streams have decided so far as one version; returns its folder.
+
+    The version is the number of the last micro-batch of claims. It holds
+    ``employee_contract`` (the accepted rows to read after the stored ones),
+    ``statuses`` and ``quarantine``. Publishing again without new submissions
+    changes nothing; a later version takes the place of this one.
+    """
+    epochs = [int(n.removeprefix("epoch=")) for n in list_folder(spark, f"{out_dir}/claims") if n.startswith("epoch=")]
+    version = f"{out_dir}/published/version={max(epochs, default=-1)}"
+    statuses = spark.read.parquet(write_once(
+        submission_statuses(received_submissions(spark, out_dir), contracts, employee), f"{version}/statuses"))
+    write_once(statuses.where(F.col("status") != "accepted"), f"{version}/quarantine")
+    write_once(accepted_contracts(spark, out_dir), f"{version}/employee_contract")
+    return version
 
 
 def compact(spark: SparkSession, out_dir: str) -> int | None:

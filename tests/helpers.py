@@ -7,12 +7,12 @@ from decimal import Decimal
 
 import duckdb
 
-from staffline.sources.schemas import ALL_TABLES
+from staffline.sources.schemas import SCHEMAS
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in ALL_TABLES:
+    for t in SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

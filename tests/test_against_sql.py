@@ -91,6 +91,8 @@ CASES = {
     "stream_assignment_dedupe": changes.DEDUPE_ASSIGNMENTS_SQL,
     "stream_daily_shift_counts": stream_assignments.DAILY_SHIFT_COUNTS_SQL,
     "stream_contract_submissions": submissions.INGEST_CONTRACT_SUBMISSIONS_SQL,
+    "roster_gaps": scheduling.ROSTER_GAPS_2024_TO_FEBRUARY_2025_SQL,
+    "contract_gaps": history.CONTRACT_GAPS_SQL,
     "weekly_overtime": scheduling.WEEKLY_OVERTIME_SQL,
     "short_rest_after_night": scheduling.SHORT_REST_AFTER_NIGHT_SQL,
     "salary_above_role_avg": reports.SALARY_ABOVE_ROLE_AVG_SQL,

@@ -65,10 +65,11 @@ def test_intake_rerun_appends_nothing(hand, spark, tmp_path):
         spark, subs, hand["employee"], store, str(tmp_path / "run1")).collect()}
     assert first == {1: ("accepted", d("2026-01-05")), 2: ("below_minimum", d("2025-01-01"))}
     assert read_path(spark, store, "employee_contract").count() == 9
-    again = {r.submission_id: r.status for r in submissions.ingest_contract_submissions(
-        spark, subs, hand["employee"], store, str(tmp_path / "run2")).collect()}
-    assert again == {1: "duplicate_contract_id", 2: "below_minimum"}
+    again = {r.submission_id: (r.status, r.start_date) for r in submissions.ingest_contract_submissions(
+        spark, subs, hand["employee"], store, str(tmp_path / "run1")).collect()}
+    assert again == first
     assert read_path(spark, store, "employee_contract").count() == 9
+    assert spark.read.parquet(str(tmp_path / "run1" / "quarantine")).count() == 1
 
 
 def test_intake_with_read_only_base(hand, spark, tmp_path):

@@ -57,9 +57,9 @@ def test_assignment_streams_survive_restart(spark, folder, tmp_path):
     parts = split_into_files(spark, folder, "shift_assignment", 4, tmp_path / "prep")
     source, out_a, out_b = tmp_path / "src", str(tmp_path / "dedupe"), str(tmp_path / "counts")
     run_in_two_sessions(
-        lambda: [sa.start_assignment_dedupe(spark, str(source), out_a, files_per_batch=1, compact_every=2),
+        lambda: [sa.start_assignment_dedupe(spark, str(source), out_a, files_per_batch=1),
                  sa.start_daily_shift_counts(spark, str(source), out_b, files_per_batch=1, compact_every=3)],
-        parts, source, lambda: (sa.compact(spark, out_a), sa.compact(spark, out_b)))
+        parts, source, lambda: sa.compact(spark, out_b))
     expected = changes.dedupe_assignments(read_table(spark, folder, "shift_assignment"))
     assert as_bag(sa.clean_assignments(spark, out_a).collect()) == as_bag(expected.collect())
     counts = jobs.shift_coverage_daily(spark, folder).drop("headcount")
@@ -77,7 +77,7 @@ def test_change_feed_stream_survives_restart(spark, folder, tmp_path):
         parts, source, lambda: cf.compact(spark, out))
     expected = feed.apply_employee_changes(employee, read_table(spark, folder, "employee_change"),
                                            contracts, assignments).employees
-    assert as_bag(cf.current_employees(spark, out, employee).collect()) == as_bag(expected.collect())
+    assert as_bag(cf.current_employees(spark, out).collect()) == as_bag(expected.collect())
 
 
 def test_submission_stream_survives_restart(spark, folder, tmp_path):
@@ -92,8 +92,11 @@ def test_submission_stream_survives_restart(spark, folder, tmp_path):
     expected = submissions.submission_statuses(subs, contracts, employee)
     assert as_bag(ss.stream_statuses(spark, out, contracts, employee).collect()) == as_bag(expected.collect())
     accepted = expected.where("status = 'accepted'").select(*submissions.CONTRACT_COLUMNS)
-    assert as_bag(ss.accepted_contracts(spark, out).select(*submissions.CONTRACT_COLUMNS).collect()) == \
-        as_bag(accepted.collect())
+    version = ss.publish_intake(spark, out, contracts, employee)
+    assert ss.publish_intake(spark, out, contracts, employee) == version
+    stored = spark.read.parquet(f"{version}/employee_contract").select(*submissions.CONTRACT_COLUMNS)
+    assert as_bag(stored.collect()) == as_bag(accepted.collect())
+    assert spark.read.parquet(f"{version}/quarantine").count() == expected.where("status <> 'accepted'").count()
 
 
 def test_replayed_epoch_is_written_once(spark, tmp_path):
