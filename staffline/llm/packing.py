@@ -11,6 +11,8 @@ padding.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -36,22 +38,51 @@ def word_tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _tokenize(tokenizer: Tokenizer, texts: list[str | None], known: dict[bytes, bytes]) -> list[bytes]:
-    """The ids of each text as unsigned 32-bit integers.
+#: A word of letters, perhaps with ASCII punctuation after it that starts no contraction or special token.
+_PLAIN = re.compile(r"([^\W\d_]+)([!-&(-/:;=>?@\[-`{-~]*)")
+
+
+def _byte_letters() -> str:
+    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(others)) for b in range(256))
+
+
+class _WordIds:
+    """The ids of texts, as unsigned 32-bit integers, asking the tokenizer once for each word.
 
     The tokenizer drops white space and joins nothing across it, so the ids of a
-    text are those of its words, and each word needs the tokenizer only once.
+    text are those of its words. It also keeps letters apart from punctuation:
+    plain words go straight to its model, and all others through all its steps.
     """
-    words = [(text or "").encode().split() for text in texts]
-    missing = [w for w in set().union(*words) if w not in known]
-    if len(known) + len(missing) > REMEMBERED_WORDS:
-        known.clear()
-        missing = list(set().union(*words))
-    for i in range(0, len(missing), 4096):
-        part = missing[i:i + 4096]
-        found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
-    return [b"".join(map(known.__getitem__, w)) for w in words]
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.letters = tokenizer, _byte_letters()
+        self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _part(self, part: str) -> bytes:
+        if part not in self.parts:
+            tokens = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.letters))
+            self.parts[part] = np.array([t.id for t in tokens], "<u4").tobytes()
+        return self.parts[part]
+
+    def _ids(self, word: str) -> bytes:
+        if plain := _PLAIN.fullmatch(word):
+            letters = unicodedata.normalize("NFC", plain[1])
+            small = letters.lower()
+            if small.isalpha() and "\u03a3" not in letters:  # capital sigma has two small forms
+                return self._part(small) + self._part(plain[2])
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def of(self, texts: list[str | None]) -> list[bytes]:
+        words = [(text or "").encode().split() for text in texts]
+        distinct = set().union(*words)
+        if len(self.known) + len(distinct) > REMEMBERED_WORDS:
+            self.known, self.parts = {}, {"": b""}
+        self.known.update((w, self._ids(w.decode())) for w in distinct if w not in self.known)
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
 def _cut(total: int, capacity: int) -> Iterator[tuple[int, int]]:
@@ -69,14 +100,13 @@ def _cut(total: int, capacity: int) -> Iterator[tuple[int, int]]:
 def _pieces(vocabulary: Broadcast, capacity: int, end_id: int, id_type: pa.DataType):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        known: dict[bytes, bytes] = {}
+        ids_of = _WordIds(Tokenizer.from_str(vocabulary.value)).of
         end = np.array([end_id], "<u4").tobytes()
         placed = dict.fromkeys((1 << i for i in range(capacity.bit_length())), 0)
         task = TaskContext.get().partitionId()
         for batch in slices(batches, "text"):
             owner, start, length, tokens, rank, content = [], [], [], [], [], []
-            for i, ids in enumerate(_tokenize(tokenizer, batch.column("text").to_pylist(), known)):
+            for i, ids in enumerate(ids_of(batch.column("text").to_pylist())):
                 ids += end
                 for at, size in _cut(len(ids) // 4, capacity):
                     owner.append(i)
@@ -117,9 +147,10 @@ def pack(spark: SparkSession, documents: DataFrame, tokenizer_file: str, capacit
     # One row per class and task: how many pieces the tasks before it hold.
     by_class = Window.partitionBy("length")
     before = by_class.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n")).select(
+    # Saved first, so that its small size is known and the ids need no shuffle.
+    counts = saved(spark, pieces.groupBy("length", "task").agg(F.count("*").alias("n")).select(
         "length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"),
-        F.sum("n").over(by_class).alias("total"))
+        F.sum("n").over(by_class).alias("total")), "piece-counts")
     # A sequence takes ``fit`` pieces. Where the last one has fewer, its pieces are
     # grouped like the binary digits of their number, so each group is a power of two.
     last = F.expr("IF(place DIV fit = total DIV fit, total % fit, 0)")
