@@ -5,8 +5,8 @@ dealt to groups by hash. Two sets that differ in at most d n-grams agree in at
 least one of d + 1 groups, so classes that share no group's content cannot be
 linked. That finds every candidate without comparing all pairs.
 
-Candidates that share a group are first compared with one member each, which
-joins most copies of a text. Between members that are still apart, an R-tree
+Candidates that share a group are first compared with the one that shares most
+groups, which joins most copies of a text. Between members that are still apart, an R-tree
 over count vectors finds the pairs that may be linked: n-grams are hashed to
 coordinates, and the sum of the smaller coordinates bounds the overlap. The sets
 of the pairs that survive are compared exactly.
@@ -27,10 +27,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from staffline.llm.components import connected_components
-from staffline.llm.tables import input_partitions, key_filter, listed_keys, saved
+from staffline.llm.tables import Scratch, input_partitions, key_filter, listed_keys
 from staffline.llm.words import NOT_SPACE, U64, mix, ngram_hashes, slices, split_words
 
-COORDINATES = 32
+COORDINATES = 64
 #: Ratio of the set sizes that share one way to deal n-grams to groups.
 SIZE_STEP = 1.25
 #: Members that a task compares with as many others at once, and leaves of the R-tree.
@@ -112,14 +112,14 @@ def _linked(percent: int):
     return linked
 
 
-def _verified(spark: SparkSession, texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(scratch: Scratch, texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those pairs (a, b) of classes that are linked."""
-    pairs = saved(spark, pairs.distinct(), "candidate-pairs")
+    pairs = scratch.saved(pairs.distinct(), "candidate-pairs")
     ends = pairs.select(F.col("a").alias("class")).unionByName(pairs.select(F.col("b").alias("class"))).distinct()
-    wanted = spark.sparkContext.broadcast(key_filter(ends, "class"))
-    sets = saved(spark, texts.select("text").mapInArrow(_needed_sets(wanted, size), "class bigint, grams binary")
+    wanted = scratch.spark.sparkContext.broadcast(key_filter(ends, "class"))
+    sets = scratch.saved(texts.select("text").mapInArrow(_needed_sets(wanted, size), "class bigint, grams binary")
                  .groupBy("class").agg(F.first("grams").alias("grams")), "candidate-sets")
-    return saved(spark, pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
+    return scratch.saved(pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
                  .mapInArrow(_linked(percent), "a bigint, b bigint"), "verified-pairs")
 
 
@@ -203,27 +203,30 @@ def group_similar(spark: SparkSession, documents: DataFrame, size: int = 3, perc
     rows are linked with one another. A null id is never a component's id unless
     nothing else is. Other columns are ignored.
     """
+    scratch = Scratch(spark)
     spark_id = documents.schema[doc_id].dataType
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    described = saved(spark, texts.mapInArrow(_describe(size, percent, to_arrow_type(spark_id)), StructType([
+    described = scratch.saved(texts.mapInArrow(_describe(size, percent, to_arrow_type(spark_id)), StructType([
         StructField("doc_id", spark_id), StructField("n_shingles", LongType()), StructField("class", LongType()),
         StructField("groups", ArrayType(LongType())), StructField("point", BinaryType())])), "shingle-sets")
-    classes = saved(spark, described.where("class IS NOT NULL").groupBy("class").agg(
+    classes = scratch.saved(described.where("class IS NOT NULL").groupBy("class").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("groups").alias("groups"),
         F.first("point").alias("point")), "set-classes")
 
-    members = classes.select("class", "n", F.explode("groups").alias("group"))
-    shared = members.groupBy("group").agg(F.min("class").alias("hub"), F.count("*").alias("sharing")).where("sharing > 1")
-    members = saved(spark, members.join(shared, "group"), "group-members")
+    members = classes.select("class", F.explode("groups").alias("group"))
+    shared = members.groupBy("group").agg(F.count("*").alias("sharing")).where("sharing > 1").select("group")
+    shared = scratch.saved(members.join(shared, "group"), "group-members")
 
-    # First against one member of the group, which links most copies.
-    links = _verified(spark, texts, members.where("class <> hub").select(F.col("hub").alias("a"), F.col("class").alias("b")),
-                      size, percent)
+    # First against the member that shares the most groups: the text that most others were made from.
+    known = shared.join(shared.groupBy("class").agg(F.count("*").alias("groups")), "class")
+    hubs = known.groupBy("group").agg(F.max(F.struct("groups", "class"))["class"].alias("hub"))
+    links = _verified(scratch, texts, shared.join(hubs, "group").where("class <> hub").select(
+        F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")), size, percent)
     parts = connected_components(spark, links)
+    members = shared.join(parts.withColumnRenamed("node", "class"), "class", "left").select(
+        "group", "class", F.coalesce("component", "class").alias("component"))
 
     # Then between the members that are still apart, a bounded number at a time.
-    members = members.join(parts.withColumnRenamed("node", "class"), "class", "left").select(
-        "group", "class", F.coalesce("component", "class").alias("component"))
     apart = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                          F.expr(f"CAST(ceil(count(*) / {CHUNK_ROWS}) AS INT)").alias("chunks")
                                          ).where("low <> high")
@@ -234,14 +237,12 @@ def group_similar(spark: SparkSession, documents: DataFrame, size: int = 3, perc
                             "chunk", "class", "component", "point")
              .repartition(input_partitions(spark), "group", "i", "j").sortWithinPartitions("group", "i", "j")
              .mapInArrow(_search_groups(percent), "a bigint, b bigint"))
-    more = _verified(spark, texts, pairs, size, percent)
+    more = _verified(scratch, texts, pairs, size, percent)
     parts = connected_components(spark, links.unionByName(more))
 
-    named = (classes.select("class", "first_id").join(parts.withColumnRenamed("node", "class"), "class")
-             .withColumn("component_id", F.lit(None).cast(spark_id)))
+    named = classes.select("class", "first_id").join(parts.withColumnRenamed("node", "class"), "class", "left").select(
+        "class", "first_id", F.coalesce("component", "class").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    grouped = named.drop("component_id").join(smallest, "component").select("class", "component_id")
-    own = classes.select("class", "first_id").join(grouped, "class", "left").select(
-        "class", F.coalesce("component_id", "first_id").alias("component_id"))
-    return described.select("doc_id", "n_shingles", "class").join(own, "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    own = named.join(smallest, "component").select("class", "component_id")
+    return scratch.result(described.select("doc_id", "n_shingles", "class").join(own, "class", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")), "similar-documents")

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from staffline.llm.components import connected_components
-from staffline.llm.tables import key_filter, listed_keys, saved
+from staffline.llm.tables import Scratch, key_filter, listed_keys
 from staffline.llm.words import NOT_SPACE, U64, mix, slices, split_words
 
 #: First bit and width of each SimHash block. Lines that differ in up to three
@@ -132,18 +132,18 @@ def _alike(percent: int):
     return alike
 
 
-def _verified(spark: SparkSession, texts: DataFrame, pairs: DataFrame, least_words: int, percent: int) -> DataFrame:
+def _verified(scratch: Scratch, texts: DataFrame, pairs: DataFrame, least_words: int, percent: int) -> DataFrame:
     """Those pairs (a, b) of lines that are alike."""
-    pairs = saved(spark, pairs.distinct(), "line-pairs")
+    pairs = scratch.saved(pairs.distinct(), "line-pairs")
     ends = pairs.select(F.col("a").alias("line")).unionByName(pairs.select(F.col("b").alias("line"))).distinct()
-    wanted = spark.sparkContext.broadcast(key_filter(ends, "line"))
-    lines = saved(spark, texts.select("text").mapInArrow(_needed_lines(wanted, least_words), "line bigint, text string")
+    wanted = scratch.spark.sparkContext.broadcast(key_filter(ends, "line"))
+    lines = scratch.saved(texts.select("text").mapInArrow(_needed_lines(wanted, least_words), "line bigint, text string")
                   .groupBy("line").agg(F.min("text").alias("text")), "line-texts")
-    return saved(spark, pairs.join(lines.toDF("a", "text_a"), "a").join(lines.toDF("b", "text_b"), "b")
+    return scratch.saved(pairs.join(lines.toDF("a", "text_a"), "a").join(lines.toDF("b", "text_b"), "b")
                  .mapInArrow(_alike(percent), "a bigint, b bigint"), "alike-lines")
 
 
-def _line_groups(spark: SparkSession, texts: DataFrame, lines: DataFrame, least_words: int, percent: int) -> DataFrame:
+def _line_groups(scratch: Scratch, texts: DataFrame, lines: DataFrame, least_words: int, percent: int) -> DataFrame:
     """Node and component of every distinct line that is like another one."""
     keys = F.array(*(F.xxhash64(F.lit(i), *(F.expr(f"shiftrightunsigned(simhash, {at}) & {(1 << width) - 1}L")
                                             for at, width in pair))
@@ -151,24 +151,24 @@ def _line_groups(spark: SparkSession, texts: DataFrame, lines: DataFrame, least_
     members = lines.select("line", "simhash", F.explode(keys).alias("blocks"))
     shared = members.groupBy("blocks").agg(F.min(F.struct("line", "simhash")).alias("hub"), F.count("*").alias("n")
                                            ).where("n > 1").drop("n")
-    members = saved(spark, members.join(shared, "blocks"), "block-members")
+    members = scratch.saved(members.join(shared, "blocks"), "block-members")
     near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("hub.simhash"))) <= MOST_BITS
 
     # First with one line of each shared pair of blocks, then between lines that are still apart.
-    links = _verified(spark, texts, members.where((F.col("line") != F.col("hub.line")) & near)
+    links = _verified(scratch, texts, members.where((F.col("line") != F.col("hub.line")) & near)
                       .select(F.col("hub.line").alias("a"), F.col("line").alias("b")), least_words, percent)
-    parts = connected_components(spark, links)
+    parts = connected_components(scratch.spark, links)
     members = members.join(parts.withColumnRenamed("node", "line"), "line", "left").select(
         "blocks", "line", "simhash", F.coalesce("component", "line").alias("component"))
     apart = members.groupBy("blocks").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    members = saved(spark, members.join(apart.select("blocks"), "blocks"), "lines-apart")
+    members = scratch.saved(members.join(apart.select("blocks"), "blocks"), "lines-apart")
     a, b = members.alias("x"), members.alias("y")
     pairs = a.join(b, (F.col("x.blocks") == F.col("y.blocks")) & (F.col("x.line") < F.col("y.line"))
                    & (F.col("x.component") != F.col("y.component"))
                    & (F.bit_count(F.col("x.simhash").bitwiseXOR(F.col("y.simhash"))) <= MOST_BITS))
-    more = _verified(spark, texts, pairs.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")),
+    more = _verified(scratch, texts, pairs.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")),
                      least_words, percent)
-    return connected_components(spark, links.unionByName(more))
+    return connected_components(scratch.spark, links.unionByName(more))
 
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, percent: int = 80, least_words: int = 5,
@@ -185,18 +185,19 @@ def drop_repeated_lines(spark: SparkSession, documents: DataFrame, percent: int
     A null text stays null and has no lines. Rows that repeat an id count as one
     document, so what one keeps the others keep too.
     """
+    scratch = Scratch(spark)
     spark_id = documents.schema[doc_id].dataType
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = saved(spark, texts.mapInArrow(_describe(least_words, to_arrow_type(spark_id)), StructType([
+    found = scratch.saved(texts.mapInArrow(_describe(least_words, to_arrow_type(spark_id)), StructType([
         StructField("doc_id", spark_id), StructField("number", IntegerType()), StructField("line", LongType()),
         StructField("simhash", LongType())])), "lines")
     lines = found.groupBy("line").agg(F.first("simhash").alias("simhash"))
-    groups = _line_groups(spark, texts, lines, least_words, percent)
-    placed = saved(spark, found.join(groups.withColumnRenamed("node", "line"), "line", "left").select(
+    groups = _line_groups(scratch, texts, lines, least_words, percent)
+    placed = scratch.saved(found.join(groups.withColumnRenamed("node", "line"), "line", "left").select(
         "doc_id", "number", F.coalesce("component", "line").alias("group")), "line-places")
     place = F.struct("doc_id", "number")
     first = placed.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    removed = saved(spark, placed.join(first, "group").where(~F.col("first").eqNullSafe(place))
+    removed = scratch.result(placed.join(first, "group").where(~F.col("first").eqNullSafe(place))
                     .groupBy("doc_id").agg(F.collect_set("number").alias("removed")), "removed-lines")
 
     split = F.split(F.col(f"document.{text}"), "\n")

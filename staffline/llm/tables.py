@@ -24,6 +24,29 @@ def saved(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one computation, removed as soon as its result is written."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, []
+
+    def saved(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Like ``saved``, until the result is there."""
+        path = new_work_dir(self.spark, purpose)
+        self.paths.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def result(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Save the result and remove the tables that led to it."""
+        kept = saved(self.spark, df, purpose)
+        for path in self.paths:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self.paths = []
+        return kept
+
+
 def input_partitions(spark: SparkSession) -> int:
     """Partition count for explicit repartitioning: that of the session's shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
