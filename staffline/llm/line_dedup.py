@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or with small changes, across a corpus.
 
 Lines are compared in lower case with single spaces. Each distinct line gets a
-64-bit SimHash of its words, cut into blocks. Two lines that differ in few bits
+64-bit SimHash of its word pairs, cut into blocks. Two lines that differ in few bits
 agree in at least two blocks (the pigeonhole principle), so a join on pairs of
 blocks finds them. Edit similarity decides, and of each connected group of
 lines only the first occurrence is kept.
@@ -59,6 +59,10 @@ def _line_hashes(words, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarra
     h = words.hashes[at]
     place = (np.arange(len(at)) - np.repeat(starts, count)).astype(np.uint64)
     whole = mix(np.add.reduceat(mix(h + place * U64(0xD6E8FEB86659FD93)), starts))
+    # Pairs of words vote: single ones would make all lines alike that are full of common words.
+    after = np.append(h[1:], U64(0))
+    after[np.append(starts[1:], len(h)) - 1] = 0
+    h = mix(h + mix(after))
     similar = np.zeros(len(first), np.uint64)
     for nibble in range(16):
         votes = np.add.reduceat(_COUNTERS[((h >> U64(4 * nibble)) & U64(15)).astype(np.int64)], starts)
@@ -160,7 +164,8 @@ def _line_groups(scratch: Scratch, texts: DataFrame, lines: DataFrame, least_wor
     parts = connected_components(scratch.spark, links)
     members = members.join(parts.withColumnRenamed("node", "line"), "line", "left").select(
         "blocks", "line", "simhash", F.coalesce("component", "line").alias("component"))
-    apart = members.groupBy("blocks").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    apart = members.groupBy("blocks").agg(F.min("component").alias("low"), F.max("component").alias("high")
+                                          ).where("low <> high")
     members = scratch.saved(members.join(apart.select("blocks"), "blocks"), "lines-apart")
     a, b = members.alias("x"), members.alias("y")
     pairs = a.join(b, (F.col("x.blocks") == F.col("y.blocks")) & (F.col("x.line") < F.col("y.line"))

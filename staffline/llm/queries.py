@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.llm import decontaminate, jaccard_join, language_id, language_model, line_dedup, packing, phrase_dedup, suffix_dedup, vector_search, warc
+from staffline.llm import (
+    decontaminate,
+    jaccard_join,
+    language_id,
+    language_model,
+    line_dedup,
+    packing,
+    phrase_dedup,
+    suffix_dedup,
+    vector_search,
+    warc,
+)
 from staffline.session import new_work_dir
 
 

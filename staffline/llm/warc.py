@@ -50,7 +50,8 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str, page_id: st
                    .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-payloads")
 
     def name(column: str) -> F.Column:
-        return F.concat(F.lit("<urn:page:"), F.coalesce(F.url_encode(F.col(column).cast("string")), F.lit("")), F.lit(">"))
+        encoded = F.coalesce(F.url_encode(F.col(column).cast("string")), F.lit(""))
+        return F.concat(F.lit("<urn:page:"), encoded, F.lit(">"))
 
     revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("id"))
     uri = F.coalesce(F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"), F.regexp_replace(name("id"), "[<>]", ""))
