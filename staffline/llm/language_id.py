@@ -132,8 +132,12 @@ def fit(spark: SparkSession, documents: DataFrame, text: str = "text", lang: str
     found[frequencies["column"].to_numpy(np.int64)] = frequencies["n"].to_numpy(np.float64)
     idf = np.log((1 + found[COLUMNS]) / (1 + found[:COLUMNS])) + 1
 
+    # Thin out large languages first, so that the ordering never gathers many texts of one.
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()
+    shares = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], 2.0 * per_language / r["n"])))
+    few = labelled.where(F.pmod("draw", F.lit(1 << 30)) < shares[F.col("lang")] * (1 << 30)) if sizes else labelled
     drawn = Window.partitionBy("lang").orderBy("draw", "text")
-    sample = (labelled.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= per_language)
+    sample = (few.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= per_language)
               .select("lang", "text").mapInArrow(_sample_features(idf),
                                                  "lang string, columns array<int>, values array<float>").toPandas())
     languages = sorted(sample["lang"].unique())
