@@ -1,16 +1,17 @@
 """Remove lines that repeat, exactly or with small changes, across a corpus.
 
-Lines are compared in lower case with single spaces. Each distinct line gets a
-64-bit SimHash of its word pairs, cut into blocks. Two lines that differ in few bits
-agree in at least two blocks (the pigeonhole principle), so a join on pairs of
-blocks finds them. Edit similarity decides, and of each connected group of
-lines only the first occurrence is kept.
+Lines are compared in lower case with single spaces. Equal lines share a hash. To
+find those with small changes, runs of characters are dealt to classes by hash, and
+each line is represented by the smallest run of every class. Lines with a run in
+common are candidates: unlike whole words, runs also work for scripts without spaces.
+Edit similarity decides, and of each connected group of lines only the first
+occurrence is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +23,19 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from staffline.llm.components import connected_components
 from staffline.llm.tables import Scratch, key_filter, listed_keys
-from staffline.llm.words import NOT_SPACE, U64, mix, slices, split_words
+from staffline.llm.words import NOT_SPACE, U64, mix, ngram_hashes, slices, split_words
 
-#: First bit and width of each SimHash block. Lines that differ in up to three
-#: bits agree in two of the five blocks.
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
-#: Lines in a shared block pair that differ in more bits are not compared.
-MOST_BITS = 12
+#: Runs that represent a line.
+CLASSES = 16
+#: Characters of a run in short and in long lines, and the length up to which lines are short.
+SHORT_RUN, LONG_RUN = 8, 16
+SHORT_LINE = 80
 NEWLINE = 10
+#: Lines of fewer words are always kept.
+LEAST_WORDS = 5
 
-#: For each value of four hash bits, a counter of 16 bits per bit.
-_COUNTERS = np.array([sum(((v >> b) & 1) << (16 * b) for b in range(4)) for v in range(16)], np.uint64)
 
-
-def _lines(words, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _lines(words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, word count and line number in its text of every line with enough words."""
     if not len(words.starts):
         none = np.zeros(0, np.int64)
@@ -46,62 +46,97 @@ def _lines(words, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     first = np.flatnonzero(np.diff(line, prepend=-1))
     count = np.diff(np.append(first, len(line)))
     number = breaks[words.starts[first]] - breaks[words.text_at[owner[first]]]
-    enough = count >= least_words
+    enough = count >= LEAST_WORDS
     return first[enough], count[enough], number[enough]
 
 
-def _line_hashes(words, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each line's word sequence, and its SimHash."""
+def _line_hashes(words, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Hash of each line's word sequence."""
     if not len(first):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    at = np.repeat(first - np.append(0, np.cumsum(count)[:-1]), count) + np.arange(count.sum())
+        return np.zeros(0, np.uint64)
     starts = np.append(0, np.cumsum(count)[:-1])
-    h = words.hashes[at]
+    at = np.repeat(first - starts, count) + np.arange(count.sum())
     place = (np.arange(len(at)) - np.repeat(starts, count)).astype(np.uint64)
-    whole = mix(np.add.reduceat(mix(h + place * U64(0xD6E8FEB86659FD93)), starts))
-    # Pairs of words vote: single ones would make all lines alike that are full of common words.
-    after = np.append(h[1:], U64(0))
-    after[np.append(starts[1:], len(h)) - 1] = 0
-    h = mix(h + mix(after))
-    similar = np.zeros(len(first), np.uint64)
-    for nibble in range(16):
-        votes = np.add.reduceat(_COUNTERS[((h >> U64(4 * nibble)) & U64(15)).astype(np.int64)], starts)
-        for bit in range(4):
-            yes = ((votes >> U64(16 * bit)) & U64(0xFFFF)).astype(np.int64)
-            similar |= (2 * yes > count).astype(np.uint64) << U64(4 * nibble + bit)
-    return whole, similar
-
-
-def _describe(least_words: int, id_type: pa.DataType):
+    return mix(np.add.reduceat(mix(words.hashes[at] + place * U64(0xD6E8FEB86659FD93)), starts))
+
+
+def _describe(id_type: pa.DataType):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"), NOT_SPACE, lower=True)
-            first, count, number = _lines(words, least_words)
-            whole, similar = _line_hashes(words, first, count)
+            first, count, number = _lines(words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(id_type).take(pa.array(words.owner()[first])),
-                 pa.array(number.astype(np.int32)), pa.array(whole.view(np.int64)), pa.array(similar.view(np.int64))],
-                names=["doc_id", "number", "line", "simhash"])
+                 pa.array(number.astype(np.int32)), pa.array(_line_hashes(words, first, count).view(np.int64))],
+                names=["doc_id", "number", "line"])
     return describe
 
 
-def _needed_lines(wanted: Broadcast, least_words: int):
+def _normalised(words, first: np.ndarray, count: np.ndarray) -> list[str]:
+    """The text of lines, with single spaces."""
+    return [" ".join(words.bytes_between(a, a + n).decode().split())
+            for a, n in zip(first.tolist(), count.tolist(), strict=True)]
+
+
+def _smallest_runs(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index of a line and hash of a run of ``size`` characters, for the smallest run of every class."""
+    length = np.array([len(line) for line in lines], np.int64)
+    n = np.maximum(length - size + 1, 0)
+    if not n.sum():
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    characters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    owner = np.repeat(np.arange(len(n)), n)
+    at = np.arange(len(owner)) + np.repeat(np.cumsum(length) - length - np.cumsum(n) + n, n)
+    runs = ngram_hashes(mix(characters + U64(size << 32)), size)[at]
+    none = np.iinfo(np.uint64).max
+    smallest = np.full(len(n) * CLASSES, none, np.uint64)
+    np.minimum.at(smallest, owner * CLASSES + (runs % U64(CLASSES)).astype(np.int64), runs)
+    found = np.flatnonzero(smallest != none)
+    return found // CLASSES, smallest[found]
+
+
+def _line_runs(least_chars: int, percent: int, wanted: Broadcast | None = None):
+    """The runs that represent each line, all or those in the filter."""
+    def line_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = split_words(batch.column("text"), NOT_SPACE, lower=True)
+            first, count, _ = _lines(words)
+            whole, at = np.unique(_line_hashes(words, first, count), return_index=True)
+            texts = _normalised(words, first[at], count[at])
+            length = np.array([len(t) for t in texts], np.int64)
+            # Lines near the bound count as short and as long, so that similar ones always meet.
+            short = (length >= least_chars) & (length <= SHORT_LINE)
+            long = (length >= least_chars) & (100 * length >= percent * SHORT_LINE)
+            for some, size in ((np.flatnonzero(short), SHORT_RUN), (np.flatnonzero(long), LONG_RUN)):
+                owner, runs = _smallest_runs([texts[i] for i in some.tolist()], size)
+                if wanted:
+                    listed = listed_keys(wanted.value, runs)
+                    owner, runs = owner[listed], runs[listed]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(runs.view(np.int64)), pa.array(whole[some[owner]].view(np.int64)),
+                     pa.array(length[some[owner]].astype(np.int32))], names=["run", "line", "length"])
+    return line_runs
+
+
+def _needed_lines(wanted: Broadcast):
     """The normalised text of lines in the filter."""
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"), NOT_SPACE, lower=True)
-            first, count, _ = _lines(words, least_words)
-            whole, _ = _line_hashes(words, first, count)
-            at = listed_keys(wanted.value, whole)
-            texts = [" ".join(words.bytes_between(a, a + n).decode().split())
-                     for a, n in zip(first[at].tolist(), count[at].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(whole[at].view(np.int64)), pa.array(texts, pa.string())],
+            first, count, _ = _lines(words)
+            whole, at = np.unique(_line_hashes(words, first, count), return_index=True)
+            listed = listed_keys(wanted.value, whole)
+            texts = _normalised(words, first[at[listed]], count[at[listed]])
+            yield pa.RecordBatch.from_arrays([pa.array(whole[listed].view(np.int64)), pa.array(texts, pa.string())],
                                              names=["line", "text"])
     return needed
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance, a whole column of the table at a time as bits of one number."""
+def edit_distance(a: str, b: str, most: int | None = None) -> int:
+    """Levenshtein distance, a whole column of the table at a time as bits of one number.
+
+    Once it is certain to exceed ``most``, some number above ``most`` is returned.
+    """
     start = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
     a, b = a[start:], b[start:]
     end = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b), strict=False)) if x != y), min(len(a), len(b)))
@@ -113,76 +148,90 @@ def edit_distance(a: str, b: str) -> int:
         places[x] = places.get(x, 0) | 1 << i
     every, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
     more, less, distance = every, 0, len(a)
-    for y in b:
+    bound = len(a) + len(b) if most is None else most
+    for left, y in zip(range(len(b) - 1, -1, -1), b, strict=True):
         same = places.get(y, 0)
         diagonal = (((same & more) + more) ^ more) | same | less
         up = less | ~(diagonal | more) & every
         down = diagonal & more
         distance += bool(up & last) - bool(down & last)
+        if distance - left > bound:  # each character left lowers it by one at most
+            return distance - left
         up, down = (up << 1 | 1) & every, down << 1 & every
         more, less = down | ~(diagonal | up) & every, up & diagonal
     return distance
 
 
+def _triples(text: str) -> set[str]:
+    """All runs of three characters."""
+    return set(map("".join, zip(text, text[1:], text[2:], strict=False)))
+
+
+def _may_be_alike(a: set[str], b: set[str], most: int) -> bool:
+    """False if the triples show more than ``most`` edits: each edit removes and adds three at most."""
+    return len(a - b) <= 3 * most and len(b - a) <= 3 * most
+
+
 def _alike(percent: int):
     """Keep the pairs of lines with enough edit similarity."""
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        triples = lru_cache(1000)(_triples)
         for batch in batches:
             keep = []
             for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist(), strict=True):
-                longer, most = max(len(a), len(b)), (100 - percent) * max(len(a), len(b))
-                keep.append(100 * (longer - min(len(a), len(b))) <= most and 100 * edit_distance(a, b) <= most)
+                most = (100 - percent) * max(len(a), len(b)) // 100
+                keep.append(abs(len(a) - len(b)) <= most and _may_be_alike(triples(a), triples(b), most)
+                            and edit_distance(a, b, most) <= most)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return alike
 
 
-def _verified(scratch: Scratch, texts: DataFrame, pairs: DataFrame, least_words: int, percent: int) -> DataFrame:
+def _verified(scratch: Scratch, texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) of lines that are alike."""
     pairs = scratch.saved(pairs.distinct(), "line-pairs")
     ends = pairs.select(F.col("a").alias("line")).unionByName(pairs.select(F.col("b").alias("line"))).distinct()
     wanted = scratch.spark.sparkContext.broadcast(key_filter(ends, "line"))
-    lines = scratch.saved(texts.select("text").mapInArrow(_needed_lines(wanted, least_words), "line bigint, text string")
+    lines = scratch.saved(texts.select("text").mapInArrow(_needed_lines(wanted), "line bigint, text string")
                   .groupBy("line").agg(F.min("text").alias("text")), "line-texts")
     return scratch.saved(pairs.join(lines.toDF("a", "text_a"), "a").join(lines.toDF("b", "text_b"), "b")
                  .mapInArrow(_alike(percent), "a bigint, b bigint"), "alike-lines")
 
 
-def _line_groups(scratch: Scratch, texts: DataFrame, lines: DataFrame, least_words: int, percent: int) -> DataFrame:
+def _line_groups(scratch: Scratch, texts: DataFrame, least_chars: int, percent: int) -> DataFrame:
     """Node and component of every distinct line that is like another one."""
-    keys = F.array(*(F.xxhash64(F.lit(i), *(F.expr(f"shiftrightunsigned(simhash, {at}) & {(1 << width) - 1}L")
-                                            for at, width in pair))
-                     for i, pair in enumerate(combinations(BLOCKS, 2))))
-    members = lines.select("line", "simhash", F.explode(keys).alias("blocks"))
-    shared = members.groupBy("blocks").agg(F.min(F.struct("line", "simhash")).alias("hub"), F.count("*").alias("n")
-                                           ).where("n > 1").drop("n")
-    members = scratch.saved(members.join(shared, "blocks"), "block-members")
-    near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("hub.simhash"))) <= MOST_BITS
-
-    # First with one line of each shared pair of blocks, then between lines that are still apart.
-    links = _verified(scratch, texts, members.where((F.col("line") != F.col("hub.line")) & near)
-                      .select(F.col("hub.line").alias("a"), F.col("line").alias("b")), least_words, percent)
+    schema = "run bigint, line bigint, length int"
+    shared = scratch.saved(texts.select("text").mapInArrow(_line_runs(least_chars, percent), schema)
+                           .groupBy("run").agg(F.min("line").alias("hub"), F.max("line").alias("high"))
+                           .where("hub <> high").select("run", "hub"), "shared-runs")
+    wanted = scratch.spark.sparkContext.broadcast(key_filter(shared, "run"))
+    members = scratch.saved(texts.select("text").mapInArrow(_line_runs(least_chars, percent, wanted), schema)
+                            .distinct().join(shared, "run"), "run-members")
+
+    # First with one line of each shared run, then between lines that are still apart.
+    links = _verified(scratch, texts, members.where("line <> hub").selectExpr("hub AS a", "line AS b"), percent)
     parts = connected_components(scratch.spark, links)
     members = members.join(parts.withColumnRenamed("node", "line"), "line", "left").select(
-        "blocks", "line", "simhash", F.coalesce("component", "line").alias("component"))
-    apart = members.groupBy("blocks").agg(F.min("component").alias("low"), F.max("component").alias("high")
-                                          ).where("low <> high")
-    members = scratch.saved(members.join(apart.select("blocks"), "blocks"), "lines-apart")
+        "run", "line", "length", F.coalesce("component", "line").alias("component"))
+    apart = members.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")
+                                       ).where("low <> high")
+    members = scratch.saved(members.join(apart.select("run"), "run"), "lines-apart")
     a, b = members.alias("x"), members.alias("y")
-    pairs = a.join(b, (F.col("x.blocks") == F.col("y.blocks")) & (F.col("x.line") < F.col("y.line"))
+    pairs = a.join(b, (F.col("x.run") == F.col("y.run")) & (F.col("x.line") < F.col("y.line"))
                    & (F.col("x.component") != F.col("y.component"))
-                   & (F.bit_count(F.col("x.simhash").bitwiseXOR(F.col("y.simhash"))) <= MOST_BITS))
-    more = _verified(scratch, texts, pairs.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")),
-                     least_words, percent)
+                   & (100 * F.least("x.length", "y.length") >= percent * F.greatest("x.length", "y.length")))
+    more = _verified(scratch, texts, pairs.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")), percent)
     return connected_components(scratch.spark, links.unionByName(more))
 
 
-def drop_repeated_lines(spark: SparkSession, documents: DataFrame, percent: int = 80, least_words: int = 5,
+def drop_repeated_lines(spark: SparkSession, documents: DataFrame, percent: int = 80, least_chars: int = 20,
                         doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep only the first of the lines with an edit similarity of at least ``percent`` hundredths.
 
-    Lines end at a line feed. Those of fewer than ``least_words`` words are always
-    kept, since short lines often repeat for good reason. Groups are connected:
-    a line may differ more from the one kept than from another that was removed.
+    Lines end at a line feed. Those of fewer than ``least_chars`` characters only
+    count as repeated if they are equal; lines of white space are always kept.
+    Groups are connected: a line may differ more from the one kept than from
+    another that was removed. Changes spread so densely that no run of characters
+    stays whole can hide a similar line.
     The first occurrence is that with the smallest id, then the smallest line number.
 
     Returns one row per document row: ``document``, a struct of all its columns
@@ -193,11 +242,10 @@ def drop_repeated_lines(spark: SparkSession, documents: DataFrame, percent: int
     scratch = Scratch(spark)
     spark_id = documents.schema[doc_id].dataType
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = scratch.saved(texts.mapInArrow(_describe(least_words, to_arrow_type(spark_id)), StructType([
-        StructField("doc_id", spark_id), StructField("number", IntegerType()), StructField("line", LongType()),
-        StructField("simhash", LongType())])), "lines")
-    lines = found.groupBy("line").agg(F.first("simhash").alias("simhash"))
-    groups = _line_groups(scratch, texts, lines, least_words, percent)
+    found = scratch.saved(texts.mapInArrow(_describe(to_arrow_type(spark_id)), StructType([
+        StructField("doc_id", spark_id), StructField("number", IntegerType()), StructField("line", LongType())])),
+        "lines")
+    groups = _line_groups(scratch, texts, least_chars, percent)
     placed = scratch.saved(found.join(groups.withColumnRenamed("node", "line"), "line", "left").select(
         "doc_id", "number", F.coalesce("component", "line").alias("group")), "line-places")
     place = F.struct("doc_id", "number")
