@@ -31,12 +31,10 @@ CLASSES = 16
 SHORT_RUN, LONG_RUN = 8, 16
 SHORT_LINE = 80
 NEWLINE = 10
-#: Lines of fewer words are always kept.
-LEAST_WORDS = 5
 
 
 def _lines(words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, word count and line number in its text of every line with enough words."""
+    """First word, word count and line number in its text of every line that has words."""
     if not len(words.starts):
         none = np.zeros(0, np.int64)
         return none, none, none
@@ -46,8 +44,7 @@ def _lines(words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first = np.flatnonzero(np.diff(line, prepend=-1))
     count = np.diff(np.append(first, len(line)))
     number = breaks[words.starts[first]] - breaks[words.text_at[owner[first]]]
-    enough = count >= LEAST_WORDS
-    return first[enough], count[enough], number[enough]
+    return first, count, number
 
 
 def _line_hashes(words, first: np.ndarray, count: np.ndarray) -> np.ndarray:
