@@ -20,11 +20,14 @@ from staffline.operators import (
     feed,
     generate,
     history,
+    payroll,
     publish,
     quality,
+    record_history,
     reports,
     scheduling,
     submissions,
+    timesheets,
 )
 from staffline.session import new_work_dir
 from staffline.sources import backup
@@ -47,6 +50,7 @@ ON_DATE = "2024-01-15"
 AS_OF = "2024-06-30"
 WEEK_START = "2024-01-14"
 TODAY = "2026-03-17"
+PAY_MONTH = "2024-06-01"
 SNAPSHOT_AT = "2025-02-01T00:00:00+00:00"
 GENERATOR_SEED = 20240101
 
@@ -194,6 +198,29 @@ def roster_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheduling.roster_gaps(*_t(spark, data_dir, "department", "shift", "shift_assignment"), calendar)
 
 
+def plan_weekly_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the empty cells of a week; the new assignments are written as a part to append to the stored ones."""
+    department, shift, employee, assignments = _t(spark, data_dir, "department", "shift", "employee",
+                                                  "shift_assignment")
+    run = new_work_dir(spark, "roster")
+    scheduling.plan_weekly_roster(department, shift, employee, assignments,
+                                  dt.date.fromisoformat(WEEK_START)).write.parquet(f"{run}/plan")
+    plan = spark.read.parquet(f"{run}/plan")
+    append_rows(spark, f"{run}/shift_assignment_appended", scheduling.planned_assignments(plan, assignments),
+                "shift_assignment")
+    return plan
+
+
+def monthly_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timesheets.monthly_timesheets(*_t(spark, data_dir, "shift_assignment", "shift_hours"))
+
+
+def run_monthly_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the payslips of June 2024 in a new payroll folder and return them."""
+    return payroll.run_monthly_payroll(spark, *_t(spark, data_dir, "employee", "employee_contract", "contract_end"),
+                                       PAY_MONTH, new_work_dir(spark, "payroll"))
+
+
 def contract_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.contract_gaps(*_t(spark, data_dir, "employee_contract", "contract_end", "shift_assignment"))
 
@@ -385,6 +412,11 @@ def employee_snapshot_asof(spark: SparkSession, data_dir: str) -> DataFrame:
         at=SNAPSHOT_AT)
 
 
+def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return record_history.employee_history(*_t(
+        spark, data_dir, "employee", "employee_change", "employee_contract", "shift_assignment"))
+
+
 def employee_department_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.employee_department_moves(*_t(spark, data_dir, "employee", "employee_change"))
 

@@ -71,7 +71,7 @@ def named_employee_ids(contracts: DataFrame, assignments: DataFrame) -> DataFram
         assignments.select("employee_id").where(F.col("employee_id").isNotNull()))
 
 
-def _ids_in_use(delete_ids: DataFrame, named_ids: DataFrame) -> DataFrame:
+def ids_in_use(delete_ids: DataFrame, named_ids: DataFrame) -> DataFrame:
     """Deleted ids that contracts or assignments still name.
 
     The named ids are probed against the small set of deleted ids, so the large
@@ -94,7 +94,7 @@ def decide(employee: DataFrame, summary: DataFrame, named_ids: DataFrame) -> Dat
     known = F.coalesce("__in_emp", F.lit(False)) | F.coalesce("has_add", F.lit(False))
     is_delete = F.col("winner.op") == "delete"
     deletes = flagged.where(known & is_delete).select("employee_id")
-    decided = flagged.join(_ids_in_use(deletes, named_ids), "employee_id", "left")
+    decided = flagged.join(ids_in_use(deletes, named_ids), "employee_id", "left")
     in_use = F.coalesce("__in_use", F.lit(False))
     action = (
         F.when(~known, "ignore")

@@ -1,12 +1,14 @@
-"""Scheduling checks over shift assignments: weekly load and rest between shifts."""
+"""Scheduling over shift assignments: weekly load, rest between shifts, empty cells and who could fill them."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffline.plans.index import dense_index
+
 
 def _worked_shifts(assignments: DataFrame) -> DataFrame:
     """Distinct (employee, shift, day) worked; repeats and NULL employees dropped."""
@@ -84,3 +86,49 @@ FROM department d, shift s, generate_series(DATE '2024-01-01', DATE '2025-02-28'
 WHERE NOT EXISTS (SELECT 1 FROM shift_assignment a WHERE a.employee_id IS NOT NULL
   AND a.assigned_department_id = d.department_id AND a.work_date = c.day AND a.shift_id = s.shift_id)
 """
+
+
+def free_employees(employee: DataFrame, assignments: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Employees of each department and day whom no assignment of that day names.
+
+    ``booked_days`` counts the days of the list on which the employee is booked.
+    """
+    booked = assignments.where(F.col("employee_id").isNotNull() & F.col("work_date").isin(days)).groupBy(
+        "employee_id").agg(F.collect_set("work_date").alias("booked"))
+    taken = F.coalesce("booked", F.array().cast("array<date>"))
+    free = F.array_except(F.array(*map(F.lit, days)), taken)
+    return employee.select("employee_id", "department_id").join(booked, "employee_id", "left").select(
+        "department_id", "employee_id", F.size(taken).alias("booked_days"), F.explode(free).alias("work_date"))
+
+
+def plan_weekly_roster(department: DataFrame, shift: DataFrame, employee: DataFrame, assignments: DataFrame,
+                       week_start: dt.date) -> DataFrame:
+    """Propose a free employee of the department for each empty cell of a week; NULL where nobody is left.
+
+    In each department and day the gaps and the free employees are numbered and
+    paired by number, so nobody is asked twice a day and as many gaps are filled as
+    possible. Those with the fewest booked days come first; among equals a checksum of
+    employee and day decides, which spreads the work and is the same in every run.
+
+    A department has no more gaps a day than there are shifts, so only that many of
+    its employees are kept, before they are shuffled.
+    """
+    days = [week_start + dt.timedelta(days=i) for i in range(7)]
+    cell = ["department_id", "work_date"]
+    gaps = roster_gaps(department, shift, assignments, days).withColumn(
+        "turn", F.row_number().over(Window.partitionBy(*cell).orderBy("shift_id")))
+    fairest = Window.partitionBy(*cell).orderBy("booked_days", F.xxhash64("employee_id", "work_date"), "employee_id")
+    candidates = free_employees(employee, assignments, days).withColumn("turn", F.row_number().over(fairest)).where(
+        F.col("turn") <= shift.count()).select(*cell, "turn", "employee_id")
+    return gaps.join(candidates, [*cell, "turn"], "left").select(*cell, "shift_id", "employee_id")
+
+
+def planned_assignments(plan: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The filled cells of a roster plan as new assignments, with ids above all existing ones."""
+    highest = assignments.agg(F.coalesce(F.max("assignment_id"), F.lit(0))).scalar()
+    filled = plan.where(F.col("employee_id").isNotNull()).withColumn(
+        "cell", F.struct("department_id", "work_date", "shift_id"))
+    numbers = dense_index(filled, "cell", index_col="number")
+    return filled.join(numbers, "cell").select(
+        (highest + 1 + F.col("number")).alias("assignment_id"), "employee_id", "shift_id", "work_date",
+        F.col("department_id").alias("assigned_department_id"))

@@ -31,6 +31,14 @@ SCHEMAS: dict[str, StructType] = {
         ("office_id", LongType()), ("department_id", LongType()), ("office_location", StringType())
     ),
     "shift": _schema(("shift_id", LongType()), ("shift_type", StringType())),
+    "shift_hours": _schema(
+        ("hours_id", LongType()),
+        ("department_id", LongType()),
+        ("shift_id", LongType()),
+        ("valid_from", DateType()),
+        ("start_minute", LongType()),
+        ("length_minutes", LongType()),
+    ),
     "employee": _schema(
         ("employee_id", LongType()),
         ("full_name", StringType()),

@@ -13,11 +13,14 @@ from staffline.operators import (
     changes,
     feed,
     history,
+    payroll,
     publish,
     quality,
+    record_history,
     reports,
     scheduling,
     submissions,
+    timesheets,
 )
 from staffline.sources import backup
 from staffline.streaming import assignments as stream_assignments
@@ -96,6 +99,9 @@ CASES = {
     "weekly_overtime": scheduling.WEEKLY_OVERTIME_SQL,
     "short_rest_after_night": scheduling.SHORT_REST_AFTER_NIGHT_SQL,
     "salary_above_role_avg": reports.SALARY_ABOVE_ROLE_AVG_SQL,
+    "monthly_timesheets": timesheets.MONTHLY_TIMESHEETS_SQL,
+    "employee_history": record_history.EMPLOYEE_HISTORY_SQL,
+    "run_monthly_payroll": payroll.PAYSLIPS_OF_JUNE_2024_SQL,
 }
 
 
