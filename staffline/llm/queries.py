@@ -7,6 +7,8 @@ that results stay small and can be compared between runs.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from staffline.llm import (
     language_id,
     language_model,
     line_dedup,
+    merkle,
     packing,
     phrase_dedup,
     suffix_dedup,
@@ -105,3 +108,20 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     found = suffix_dedup.drop_repeated_strings(spark, _table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash all documents into one root per source and one for all, and check every document's proof.
+
+    One document in five, by a checksum of its id, is checked with its capital letters
+    changed, which its proof must reveal unless it has none.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0,
+                     merkle.row_hash([*(F.col(c) for c in columns[:-1]), lowered]))
+    found = merkle.build_manifest(spark, _table(spark, folder, "documents"), columns, "source", "doc_id",
+                                  {"changed": changed})
+    folded = found.withColumn("folded_root", merkle.fold(F.coalesce("changed", "leaf"), F.col("path")))
+    return folded.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_text(F.col("path")), 256)
+                         .alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
