@@ -21,6 +21,7 @@ from staffline.llm import (
     merkle,
     packing,
     phrase_dedup,
+    prefix_tree,
     suffix_dedup,
     vector_search,
     warc,
@@ -125,3 +126,20 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     folded = found.withColumn("folded_root", merkle.fold(F.coalesce("changed", "leaf"), F.col("path")))
     return folded.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_text(F.col("path")), 256)
                          .alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every beginning that conversations share, after giving each the opening turns of its block of a hundred.
+
+    Conversations of a block begin with up to five turns of the block's first one,
+    as dialogues branched from a common start do.
+    """
+    own = prefix_tree.turn_sequences(_table(spark, folder, "conversations"))
+    block = F.col("conv_id") - F.col("conv_id") % 100
+    openings = own.where(F.col("conv_id") == block).select(
+        F.col("conv_id").alias("block"), prefix_tree.first_turns(F.col("turns"), 5).alias("opening"))
+    shared = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 6
+    rebuilt = own.join(openings, block == F.col("block"), "left").select("conv_id", F.concat(
+        F.coalesce(prefix_tree.first_turns(F.col("opening"), shared), F.lit(b"")),
+        prefix_tree.later_turns(F.col("turns"), shared)).alias("turns"))
+    return prefix_tree.prefix_tree(spark, rebuilt).drop("last_turn")
