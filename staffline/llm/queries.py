@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.llm import (
+    byte_tokens,
     decontaminate,
     jaccard_join,
     language_id,
@@ -143,3 +144,12 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(prefix_tree.first_turns(F.col("opening"), shared), F.lit(b"")),
         prefix_tree.later_turns(F.col("turns"), shared)).alias("turns"))
     return prefix_tree.prefix_tree(spark, rebuilt).drop("last_turn")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with the byte-level vocabulary and decode them again; returns counts and digests."""
+    vocabulary = byte_tokens.byte_tokenizer_file()
+    encoded = byte_tokens.encode(spark, _table(spark, folder, "documents"), vocabulary)
+    return byte_tokens.decode(spark, encoded, vocabulary).select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
