@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from pathlib import Path
 
@@ -39,11 +40,13 @@ KEY_BITS, MOST_BITS = 16, 1 << 28
 #: A chunk in over a thousandth of all places is common: there are fewer than a thousand, so each task gets them all.
 COMMON_SHARE = 1000
 #: Words of up to this many characters are remembered by a task, which starts afresh beyond that many words.
-REMEMBERED_LENGTH, REMEMBERED_WORDS = 64, 500_000
+REMEMBERED_LENGTH, REMEMBERED_WORDS = 64, 200_000
 
-_REUSE_TYPES = [StructField("text", StringType()), StructField("ends", ArrayType(IntegerType())),
-                StructField("chunks", ArrayType(BinaryType())), StructField("chunk", BinaryType()),
-                StructField("content", StringType())]
+#: Rows that a task turns into Python objects at a time.
+ASSEMBLED_ROWS = 1000
+
+_REUSE_TYPES = [StructField("texts", ArrayType(StringType())), StructField("chunks", ArrayType(BinaryType())),
+                StructField("chunk", BinaryType()), StructField("content", StringType())]
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
 #: White space and what follows up to the next white space. The vocabulary's rules join nothing across the end of one.
 _WORD = re.compile(r"\s*\S+|\s+")
@@ -77,6 +80,7 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
@@ -90,6 +94,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, _WORD.findall(text)))
 
 
+@lru_cache(1)
+def word_ids(vocabulary: str) -> WordIds:
+    """The words that this process remembers, from one task to the next."""
+    return WordIds(vocabulary)
+
+
 def _chunk_ends(texts: pa.Array) -> Iterator[tuple[bytes, list[int]]]:
     """The bytes of each text and where its chunks end. Texts that words cannot be told apart in are one chunk."""
     raw, starts = text_bytes(texts)
@@ -153,29 +163,36 @@ def _is_shared(bits: np.ndarray, digests: list[bytes]) -> list[bool]:
 
 
 def _find_reuse(shared: Broadcast, schema: pa.Schema) -> Callable[[Batches], Batches]:
-    """The texts that hold shared chunks, and the content of these chunks, once for each task."""
+    """The texts that hold shared chunks, without these, and the content of the chunks, once for each task."""
     def find(batches: Batches) -> Batches:
         sent: set[bytes] = set()
         for batch in slices(batches, "text"):
-            texts = batch.column("text")
-            rows, ends_of, chunks_of, digests, contents = [], [], [], [], []
-            for i, (ends, found) in enumerate(_chunks(texts)):
+            rows, texts, chunks, digests, contents = [], [], [], [], []
+            for i, (ends, found) in enumerate(_chunks(batch.column("text"))):
                 known = _is_shared(shared.value, found)
                 if not any(known):
                     continue
-                rows.append(i)
-                ends_of.append(ends)
-                chunks_of.append([digest if hit else None for digest, hit in zip(found, known)])
-                text = texts[i].as_py().encode()
+                raw, parts, places, own = batch.column("text")[i].as_py().encode(), [], [], 0
                 for digest, hit, start, end in zip(found, known, [0, *ends], ends):
-                    if hit and digest not in sent:
+                    if not hit:
+                        continue
+                    if own < start:
+                        parts.append(raw[own:start].decode())
+                        places.append(None)
+                    parts.append(None)
+                    places.append(digest)
+                    own = end
+                    if digest not in sent:
                         sent.add(digest)
                         digests.append(digest)
-                        contents.append(text[start:end].decode())
+                        contents.append(raw[start:end].decode())
+                rows.append(i)
+                texts.append([*parts, raw[own:].decode()])
+                chunks.append([*places, None])
             if len(sent) > REMEMBERED_WORDS:
                 sent.clear()
-            held = batch.take(pa.array(rows, pa.int64()))
-            columns = {**{name: held.column(name) for name in held.schema.names}, "ends": ends_of, "chunks": chunks_of}
+            held = batch.select(["row", "kept"]).take(pa.array(rows, pa.int64()))
+            columns = {"row": held.column("row"), "kept": held.column("kept"), "texts": texts, "chunks": chunks}
             for part, count in ((columns, len(rows)), ({"chunk": digests, "content": contents}, len(digests))):
                 yield pa.RecordBatch.from_arrays(
                     [_as_array(part.get(f.name, [None] * count), f.type) for f in schema], schema=schema)
@@ -187,18 +204,22 @@ def _as_array(values, kind: pa.DataType) -> pa.Array:
 
 
 def _encode_chunks(vocabulary: Broadcast) -> Callable[[Batches], Batches]:
+    """The ids of each chunk, in as few bytes as the vocabulary allows, with its first and last word."""
     def encode(batches: Batches) -> Batches:
-        words = WordIds(vocabulary.value)
-        for batch in batches:
-            ids = [words.of(text) for text in batch.column("content").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("chunk"), pa.array(ids, pa.binary())], names=["chunk", "ids"])
+        words = word_ids(vocabulary.value)
+        for batch in slices(batches, "content"):
+            texts = batch.column("content").to_pylist()
+            ids = [np.frombuffer(words.of(text), "<u4").astype(words.id_type).tobytes() for text in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("chunk"), pa.array(ids, pa.binary()), pa.array(map(_first_word, texts), pa.string()),
+                 pa.array(map(_last_word, texts), pa.string())], names=["chunk", "ids", "first", "last"])
     return encode
 
 
 def _encode_others(vocabulary: Broadcast, shared: Broadcast) -> Callable[[Batches], Batches]:
     """Encode the texts that hold no shared chunk."""
     def encode(batches: Batches) -> Batches:
-        words = WordIds(vocabulary.value)
+        words = word_ids(vocabulary.value)
         for batch in slices(batches, "text"):
             texts, rows, ids = batch.column("text"), [], []
             for i, (ends, found) in enumerate(_chunks(texts)):
@@ -216,50 +237,49 @@ def _first_word(text: str) -> str:
     return _WORD.match(text)[0]
 
 
-def _last_word(text: str) -> str:
+def _last_word(text: str) -> str | None:
+    """The last word, or None if it is the first, too."""
     body = text.rstrip()
     if body != text:
-        return text[len(body):]
+        return text[len(body):] if body else None
     before = text.rsplit(None, 1)
-    return text[len(before[0]):] if len(before) > 1 else text
+    return text[len(before[0]):] if len(before) > 1 and before[0].strip() else None
 
 
-def join_chunks(words: WordIds, chunks: list[tuple[str, bytes | None]]) -> bytes:
-    """The ids of a text from its chunks, each with its ids or None.
+def join_chunks(words: WordIds, chunks: list[str | tuple[bytes, str, str | None]]) -> bytes:
+    """The ids of a text from its parts: text, or the ids of a chunk with its first and last word.
 
     The word at each join is encoded again. If a chunk ends within the word that it
     began in, the next one is joined too, until a word's end is reached on which both
     sides agree.
     """
     out, open_word = [], ""
-    for text, ids in chunks:
-        first = _first_word(text)
-        if ids is None or first == text:
-            *whole, open_word = _WORD.findall(open_word + text)
+    for part in chunks:
+        ids, first, last = (b"", part, None) if isinstance(part, str) else part
+        if last is None:
+            *whole, open_word = _WORD.findall(open_word + first) or [""]
             out.extend(map(words.__getitem__, whole))
             continue
-        last = _last_word(text)
         out.append(words.of(open_word + first))
-        out.append(ids[len(words[first]):len(ids) - len(words[last])])
+        known = np.frombuffer(ids, words.id_type)[len(words[first]) // 4:]
+        out.append(known[:len(known) - len(words[last]) // 4].astype("<u4").tobytes())
         open_word = last
     return b"".join([*out, words.of(open_word)])
 
 
 def _assemble(vocabulary: Broadcast) -> Callable[[Batches], Batches]:
-    """Put texts together from the ids of their chunks, which come just before them."""
+    """Put texts together from their parts and the ids of their chunks, which come just before them."""
     def assemble(batches: Batches) -> Batches:
-        words, known = WordIds(vocabulary.value), {}
-        for batch in batches:
+        words, known = word_ids(vocabulary.value), {}
+        for batch in (batch.slice(i, ASSEMBLED_ROWS) for batch in batches for i in range(0, len(batch), ASSEMBLED_ROWS)):
             rows, out = [], []
-            columns = (batch.column(c).to_pylist() for c in ("text", "ends", "chunks", "chunk", "ids"))
-            for i, (text, ends, chunks, chunk, ids) in enumerate(zip(*columns)):
-                if text is None:
-                    known[chunk] = ids
+            columns = (batch.column(c).to_pylist() for c in ("texts", "chunks", "chunk", "ids", "first", "last"))
+            for i, (texts, chunks, chunk, *encoded) in enumerate(zip(*columns)):
+                if texts is None:
+                    known[chunk] = encoded
                     continue
-                raw = text.encode()
-                parts = [(raw[a:b].decode(), known.get(digest)) for a, b, digest in zip([0, *ends], ends, chunks)]
                 rows.append(i)
-                out.append(join_chunks(words, parts))
+                out.append(join_chunks(words, [known[c] if t is None else t for t, c in zip(texts, chunks)]))
                 known = {}
             yield pa.RecordBatch.from_arrays([batch.column("kept").take(pa.array(rows, pa.int64())),
                                               pa.array(out, pa.binary())], names=["kept", "ids"])
@@ -282,18 +302,18 @@ def encode(spark: SparkSession, documents: DataFrame, vocabulary_file: str, keep
     types = StructType([StructField("row", LongType()), kept, *_REUSE_TYPES])
     reuse = saved(spark, found.mapInArrow(_find_reuse(shared, to_arrow_schema(types)), types), "texts-with-shared-chunks")
     once = reuse.where(F.col("content").isNotNull()).groupBy("chunk").agg(F.first("content").alias("content"))
-    encoded = saved(spark, once.mapInArrow(_encode_chunks(vocabulary), "chunk binary, ids binary"), "encoded-chunks")
+    encoded = saved(spark, once.mapInArrow(_encode_chunks(vocabulary), "chunk binary, ids binary, first string, last string"), "encoded-chunks")
 
-    texts = reuse.where(F.col("text").isNotNull())
+    texts = reuse.where(F.col("texts").isNotNull())
     places = texts.select("row", F.explode(F.array_distinct("chunks")).alias("chunk")).where(F.col("chunk").isNotNull())
     common = saved(spark, places.groupBy("chunk").count().where(F.col("count") * COMMON_SHARE > places.count())
-                   .join(encoded, "chunk").select("chunk", "ids"), "common-chunks")
+                   .join(encoded, "chunk").select(*encoded.columns), "common-chunks")
     sent = places.join(F.broadcast(common), "chunk").unionByName(
         places.join(F.broadcast(common.select("chunk")), "chunk", "left_anti").join(encoded, "chunk"))
-    together = texts.select("row", "kept", "text", "ends", "chunks").unionByName(sent, allowMissingColumns=True)
-    together = together.repartition(input_partitions(spark), "row").sortWithinPartitions("row", F.isnotnull("text"))
+    together = texts.select("row", "kept", "texts", "chunks").unionByName(sent, allowMissingColumns=True)
+    together = together.repartition(input_partitions(spark), "row").sortWithinPartitions("row", F.isnotnull("texts"))
     result = StructType([kept, StructField("ids", BinaryType())])
-    assembled = together.select("kept", "text", "ends", "chunks", "chunk", "ids").mapInArrow(_assemble(vocabulary), result)
+    assembled = together.drop("row").mapInArrow(_assemble(vocabulary), result)
     return rows.mapInArrow(_encode_others(vocabulary, shared), result).unionByName(assembled).select("kept.*", "ids")
 
 

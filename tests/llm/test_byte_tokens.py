@@ -49,12 +49,17 @@ def test_query_equals_the_library(spark, tmp_path, tokenizer):
     assert sorted(map(tuple, queries.encoded_documents(spark, str(tmp_path)).collect())) == sorted(expected)
 
 
+def chunk(words, text):
+    ids = np.frombuffer(words.of(text), "<u4").astype(words.id_type).tobytes()
+    return ids, byte_tokens._first_word(text), byte_tokens._last_word(text)
+
+
 def test_any_cuts_are_repaired(tokenizer):
     rng, words = random.Random(2), byte_tokens.WordIds(tokenizer.to_str())
     plain = [p for p in PIECES if "\x1c" not in p and "\x1f" not in p]
     for _ in range(300):
         chunks = [noise(rng, rng.randint(1, 6), plain) for _ in range(rng.randint(1, 6))]
-        parts = [(c, words.of(c) if rng.random() < 0.7 else None) for c in chunks]
+        parts = [chunk(words, c) if rng.random() < 0.7 else c for c in chunks]
         expected = tokenizer.encode("".join(chunks), add_special_tokens=False).ids
         assert np.frombuffer(byte_tokens.join_chunks(words, parts), "<u4").tolist() == expected
 
