@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffline.operators import (
+    budget,
     changes,
     feed,
     generate,
     history,
+    maintenance,
     payroll,
     publish,
     quality,
@@ -30,7 +32,7 @@ from staffline.operators import (
     timesheets,
 )
 from staffline.session import new_work_dir
-from staffline.sources import backup
+from staffline.sources import backup, monthly
 from staffline.sources.tables import (
     append_rows,
     read_path,
@@ -50,6 +52,7 @@ ON_DATE = "2024-01-15"
 AS_OF = "2024-06-30"
 WEEK_START = "2024-01-14"
 TODAY = "2026-03-17"
+PURGE_BEFORE = "2024-03-10"
 PAY_MONTH = "2024-06-01"
 SNAPSHOT_AT = "2025-02-01T00:00:00+00:00"
 GENERATOR_SEED = 20240101
@@ -305,6 +308,24 @@ def truncate_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
                                                              ["job_role"]))
 
 
+def run_staff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the yearly series of changes, publish the tables together and back them up, all in a new folder."""
+    run = new_work_dir(spark, "staff-changes")
+    return maintenance.run_staff_changes(spark, read_staff_tables(spark, data_dir), f"{run}/store", f"{run}/output")
+
+
+def merge_duplicate_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.merge_duplicate_roles(spark, *_t(spark, data_dir, "job_role", "employee"),
+                                             new_work_dir(spark, "merged-roles"))
+
+
+def purge_assignments_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the assignments by month and delete those before 10 March 2024."""
+    store = new_work_dir(spark, "monthly-assignments")
+    monthly.store_by_month(spark, read_table(spark, data_dir, "shift_assignment"), store)
+    return monthly.purge_by_month(spark, store, PURGE_BEFORE)
+
+
 def default_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
     (subs,) = _t(spark, data_dir, "contract_submission")
     return changes.default_start_date(subs, TODAY).select(
@@ -384,6 +405,38 @@ def enforce_unique_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- change feed
 
 
+def maintain_salary_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the employee feed, new contracts, a raise and a purge in the saved salary budget; return it.
+
+    Each change is handed to the budget as the rows it removes and adds.
+    """
+    employee, change, contracts, assignments, subs = _t(
+        spark, data_dir, "employee", "employee_change", "employee_contract", "shift_assignment", "contract_submission")
+    run = new_work_dir(spark, "salary-budget")
+    store = f"{run}/store"
+    budget.start_budget(spark, contracts, employee, store)
+
+    summary = feed.summarize_changes(feed.clean_changes(change))
+    feed.decide(employee, summary, feed.named_employee_ids(contracts, assignments)).write.parquet(f"{run}/decisions")
+    decisions = spark.read.parquet(f"{run}/decisions")
+    budget.move_employees(spark, store, feed.department_changes(employee, decisions))
+    feed.apply_decisions(employee, decisions).write.parquet(f"{run}/employee")
+    employee = read_path(spark, f"{run}/employee", "employee")
+
+    stored, appended = table_path(data_dir, "employee_contract"), f"{run}/employee_contract_appended"
+    submissions.ingest_contract_submissions(spark, subs, employee, stored, f"{run}/ingest", append_to=appended)
+    budget.change_contracts(spark, store, employee, added=read_path(spark, appended, "employee_contract"))
+
+    contracts = read_paths(spark, [stored, appended], "employee_contract")
+    veterans = maintenance.veteran_contracts({"employee": employee, "employee_contract": contracts})
+    budget.change_contracts(spark, store, employee, removed=veterans,
+                            added=changes.raise_veteran_salaries(veterans, employee))
+
+    raised = changes.raise_veteran_salaries(contracts, employee)
+    budget.change_contracts(spark, store, employee, removed=raised.where(changes.is_future_contract()))
+    return budget.saved_budget(spark, store)
+
+
 def apply_employee_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole change feed; write the table and the refused and ignored changes.
 

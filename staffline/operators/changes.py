@@ -134,9 +134,14 @@ SELECT * FROM job_role WHERE NOT coalesce(role_id NOT IN (SELECT role_id FROM em
 """
 
 
+def is_future_contract(after: dt.date | str = "2026-03-17") -> Column:
+    """Whether a contract starts strictly after ``after``."""
+    return F.col("start_date") > F.lit(as_date(after))
+
+
 def purge_future_contracts(contracts: DataFrame, after: dt.date | str = "2026-03-17") -> DataFrame:
     """Delete contracts starting strictly after ``after``."""
-    return delete_where(contracts, F.col("start_date") > F.lit(as_date(after)))
+    return delete_where(contracts, is_future_contract(after))
 
 
 PURGE_FUTURE_CONTRACTS_SQL = """

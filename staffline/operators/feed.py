@@ -128,6 +128,18 @@ def resolve(employee: DataFrame, summary: DataFrame, contracts: DataFrame,
     return MergeResult(apply_decisions(employee, decisions), refused)
 
 
+def department_changes(employee: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Departments that employees leave (``change`` -1) and join (1) by the decisions; one left in place gives no row."""
+    left = employee.select("employee_id", F.struct("department_id").alias("left"))
+    joined = F.when(F.col("action") == "upsert", F.struct("department_id")).alias("joined")
+    moved = decisions.where(F.col("action").isin("upsert", "drop")).select("employee_id", joined).join(
+        left, "employee_id", "left").where(~F.col("left").eqNullSafe(F.col("joined")))
+    sides = F.explode(F.array(F.struct(F.col("left").alias("side"), F.lit(-1).alias("change")),
+                              F.struct(F.col("joined").alias("side"), F.lit(1).alias("change"))))
+    return moved.select("employee_id", sides.alias("move")).where("move.side IS NOT NULL").select(
+        "employee_id", "move.side.department_id", "move.change")
+
+
 def ignored_changes(employee: DataFrame, changes: DataFrame) -> DataFrame:
     """Changes that cannot apply: an unknown operation, or an id known nowhere."""
     op = normalized_op("op")

@@ -34,7 +34,7 @@ class Release:
     number: int = 0
     tables: dict[str, dict[str, str]] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+    def read(self, spark: SparkSession, name: str, schema: StructType | str) -> DataFrame:
         """All parts of one table under a declared schema; empty if it has none."""
         paths = sorted(self.tables.get(name, {}).values())
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -13,6 +13,7 @@ from staffline.operators import (
     changes,
     feed,
     history,
+    maintenance,
     payroll,
     publish,
     quality,
@@ -22,7 +23,7 @@ from staffline.operators import (
     submissions,
     timesheets,
 )
-from staffline.sources import backup
+from staffline.sources import backup, monthly
 from staffline.streaming import assignments as stream_assignments
 
 CASES = {
@@ -99,6 +100,9 @@ CASES = {
     "weekly_overtime": scheduling.WEEKLY_OVERTIME_SQL,
     "short_rest_after_night": scheduling.SHORT_REST_AFTER_NIGHT_SQL,
     "salary_above_role_avg": reports.SALARY_ABOVE_ROLE_AVG_SQL,
+    "run_staff_changes": maintenance.STAFF_CHANGES_SQL,
+    "merge_duplicate_roles": maintenance.REPEATED_ROLES_SQL,
+    "purge_assignments_by_month": monthly.PURGE_BY_MONTH_BEFORE_2024_03_10_SQL,
     "monthly_timesheets": timesheets.MONTHLY_TIMESHEETS_SQL,
     "employee_history": record_history.EMPLOYEE_HISTORY_SQL,
     "run_monthly_payroll": payroll.PAYSLIPS_OF_JUNE_2024_SQL,
