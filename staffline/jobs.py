@@ -53,6 +53,7 @@ AS_OF = "2024-06-30"
 WEEK_START = "2024-01-14"
 TODAY = "2026-03-17"
 PURGE_BEFORE = "2024-03-10"
+SETTLED_MONTHS = ("2025-12-01", "2026-01-01", "2026-02-01", "2026-03-01")
 PAY_MONTH = "2024-06-01"
 SNAPSHOT_AT = "2025-02-01T00:00:00+00:00"
 GENERATOR_SEED = 20240101
@@ -224,6 +225,23 @@ def run_monthly_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
                                        PAY_MONTH, new_work_dir(spark, "payroll"))
 
 
+def settle_back_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay four months, take in the submitted contracts and the raise, and settle what they change in those months."""
+    employee, contracts, ends, subs = _t(spark, data_dir, "employee", "employee_contract", "contract_end",
+                                         "contract_submission")
+    run = new_work_dir(spark, "back-pay")
+    for month in SETTLED_MONTHS:
+        payroll.run_monthly_payroll(spark, employee, contracts, ends, month, f"{run}/payroll")
+    stored, appended = table_path(data_dir, "employee_contract"), f"{run}/employee_contract_appended"
+    submissions.ingest_contract_submissions(spark, subs, employee, stored, f"{run}/ingest", append_to=appended)
+    contracts = changes.raise_veteran_salaries(read_paths(spark, [stored, appended], "employee_contract"), employee)
+    return payroll.settle_back_pay(spark, employee, contracts, ends, SETTLED_MONTHS, f"{run}/payroll")
+
+
+def shifts_without_first_aid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scheduling.shifts_without_first_aid(*_t(spark, data_dir, "shift_assignment", "employee", "employee_contract"))
+
+
 def contract_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.contract_gaps(*_t(spark, data_dir, "employee_contract", "contract_end", "shift_assignment"))
 

@@ -127,8 +127,8 @@ SIDES = ("North", "South", "East", "West", "Upper", "Lower", "Outer", "Inner")
 ROLE_RANKS = ("Junior", "Senior", "Head", "Assistant", "Chief", "Trainee")
 ROLE_TITLES = ("Keeper", "Curator", "Cleaner", "Inspector", "Guide", "Technician", "Nutritionist")
 FIRST_NAMES = (
-    "Noa", "Ariel", "Yael", "Omer", "Tamar", "Itai", "Maya", "Eitan", "Shira", "Lior", "Dana",
-    "Yonatan", "Roni", "Amit", "Gal", "Hila", "Nadav", "Michal", "Tal", "Asaf",
+    "Noa", "Ariel", "Yael", "Omer", "Tamar", "Itai", "Maya", "Neta", "Shira", "Lior", "Dana",
+    "Yonatan", "Roni", "Amit", "Gal", "Hila", "Nadav", "Michal", "Tal", "Rotem",
 )
 LAST_NAMES = (
     "Levi", "Cohen", "Mizrahi", "Peretz", "Biton", "Friedman", "Azulay", "Katz", "Dahan",

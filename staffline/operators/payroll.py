@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ PAYSLIP_SCHEMA = StructType([
     StructField("month", DateType()), StructField("employee_id", LongType()), StructField("department_id", LongType()),
     StructField("paid_days", IntegerType()), StructField("gross_pay", MONEY)])
 
+SETTLEMENT_SCHEMA = "month date, employee_id bigint, paid decimal(12,2), due decimal(12,2), difference decimal(13,2)"
+
 
 def _month_days(month: dt.date | str) -> tuple[dt.date, dt.date, int]:
     """First day, last day and number of days of a month given by its first day."""
@@ -60,6 +63,34 @@ def monthly_payslips(employee: DataFrame, contracts: DataFrame, contract_ends: D
         F.lit(first).alias("month"), "employee_id", "department_id", "paid_days", "gross_pay")
 
 
+def settle_back_pay(spark: SparkSession, employee: DataFrame, contracts: DataFrame, contract_ends: DataFrame,
+                    months: Iterable[dt.date | str], store: str) -> DataFrame:
+    """Settle what contracts as they are now change in months already paid; equal pay gives no row.
+
+    ``difference`` is what is due now less the saved payslip, negative if too much was
+    paid. The settlements are saved beside the payslips, which stay as they were; those of
+    a month settled before are replaced.
+    """
+    base, folder = latest_release(spark, store), f"{store}/settlement/{uuid.uuid4().hex}"
+    slips = base.read(spark, "payslip", PAYSLIP_SCHEMA)
+    parts = dict(base.tables.get("settlement", {}))
+    settled = sorted({as_date(month) for month in months})
+    for month in settled:
+        paid = slips.where(F.col("month") == F.lit(month)).select("employee_id", F.col("gross_pay").alias("paid"))
+        due = monthly_payslips(employee, contracts, contract_ends, month).select(
+            "employee_id", F.col("gross_pay").alias("due"))
+        both = paid.join(due, "employee_id", "full_outer").select(
+            F.lit(month).alias("month"), "employee_id",
+            *(F.coalesce(c, F.lit(0)).cast(MONEY).alias(c) for c in ("paid", "due")))
+        parts[str(month)] = f"{folder}/{month}"
+        both.where("paid <> due").withColumn("difference", (F.col("due") - F.col("paid")).cast("decimal(13,2)")).write.parquet(
+            parts[str(month)])
+    publish(spark, store, base, {"settlement": parts})
+    if not settled:
+        return spark.createDataFrame([], SETTLEMENT_SCHEMA)
+    return spark.read.schema(SETTLEMENT_SCHEMA).parquet(*(parts[str(month)] for month in settled))
+
+
 # Day by day: every day of June 2024 looks up its contract.
 PAYSLIPS_OF_JUNE_2024_SQL = """
 WITH d AS (SELECT CAST(unnest(generate_series(DATE '2024-06-01', DATE '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS day),

@@ -164,31 +164,54 @@ def _sum_rule(table: str, rule: str, groups: DataFrame, amount: F.Column) -> Dat
         F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
 
 
+def _one_row_per_rule(table: str, counted: DataFrame, violations: dict[str, F.Column]) -> DataFrame:
+    """The sums of several rules' columns, from one pass over ``counted``."""
+    sums = F.array(*(F.struct(F.lit(rule).alias("rule"), F.coalesce(F.sum(amount), F.lit(0)).cast("long").alias("violations"))
+                     for rule, amount in violations.items()))
+    return counted.agg(sums.alias("__c")).select(F.explode("__c").alias("__r")).select(
+        F.lit(table).alias("table_name"), "__r.rule", "__r.violations")
+
+
+def _assignment_repeats(assignments: DataFrame) -> DataFrame:
+    """Repeated keys and repeated (employee, shift, day) entries, counted for both groupings in one pass."""
+    triple = ["employee_id", "shift_id", "work_date"]
+    copies = assignments.groupingSets([["assignment_id"], triple], "assignment_id", *triple).agg(
+        F.grouping("assignment_id").alias("by_triple"), F.count("*").alias("copies"))
+    by_key, repeated = F.col("by_triple") == 0, F.col("copies") > 1
+    return _one_row_per_rule("shift_assignment", copies, {
+        "primary_key": F.when(by_key & (F.col("assignment_id").isNull() | repeated), F.col("copies")),
+        "unique_assignment": F.when(~by_key & F.col("employee_id").isNotNull() & repeated, F.col("copies") - 1)})
+
+
+def _references(tables: dict[str, DataFrame], child: str) -> DataFrame:
+    """Broken references of a table; for assignments also those outside the employee's department, in the same pass."""
+    df, tests = reference_flags(tables, child)
+    violations = {f"foreign_key:{column}": test.cast("int") for column, test in tests}
+    if child == "shift_assignment":
+        homes = tables["employee"].where(F.col("employee_id").isNotNull()).groupBy(
+            F.col("employee_id").alias("__employee")).agg(F.collect_list(F.struct("department_id")).alias("__homes"))
+        df = df.join(homes, F.col("employee_id") == F.col("__employee"), "left")
+        elsewhere = F.filter("__homes", lambda home: ~home.department_id.eqNullSafe(F.col("assigned_department_id")))
+        violations["own_department"] = F.when(F.col("__homes").isNotNull(), F.size(elsewhere))
+    return _one_row_per_rule(child, df, violations)
+
+
 def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violating-row counts for every rule of the seven staff tables, zeros included."""
+    """Violating-row counts for every rule of the seven staff tables, zeros included.
+
+    The assignments, by far the largest table, are read twice: once for what
+    repeats in them and once for what they refer to.
+    """
     parts = [
         _sum_rule(n, "primary_key", _key_groups(tables[n], key_of(n)), F.col("copies"))
-        for n in STAFF_TABLES
+        for n in STAFF_TABLES if n != "shift_assignment"
     ]
-    for child in _children():
-        df, tests = reference_flags(tables, child)
-        counts = F.array(*[
-            F.struct(F.lit(f"foreign_key:{column}").alias("rule"),
-                     F.count(F.when(test, 1)).alias("violations"))
-            for column, test in tests
-        ])
-        parts.append(df.agg(counts.alias("__c")).select(F.explode("__c").alias("__r")).select(
-            F.lit(child).alias("table_name"), "__r.rule", "__r.violations"))
+    parts += [_references(tables, child) for child in _children()]
+    parts.append(_assignment_repeats(tables["shift_assignment"]))
     parts.append(_count_rule("employee_contract", "min_salary",
                              check_min_salary(tables["employee_contract"])))
-    parts.append(_sum_rule("shift_assignment", "unique_assignment",
-                           find_duplicate_assignments(tables["shift_assignment"]),
-                           F.col("copies") - 1))
     parts.append(_sum_rule("employee", "unique_phone", check_unique_phone(tables["employee"]),
                            F.col("copies")))
-    parts.append(_count_rule("shift_assignment", "own_department",
-                             check_assignment_department(tables["shift_assignment"],
-                                                         tables["employee"])))
     return _union_all(parts)
 
 

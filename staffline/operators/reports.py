@@ -1,10 +1,10 @@
 """Reports over the staff tables: joins, subqueries, aggregates, windows and top-k.
 
 Every function takes DataFrames and returns a lazy DataFrame. Filters are
-written so that they reach the Parquet scan, joins against the small reference
-tables broadcast only after a size check, per-key picks keep one row per key
-before the shuffle (a limited ``row_number`` window), and windows over a
-department run over per-salary counts, so a hot key never sits whole in one task.
+written so that they reach the Parquet scan, joins leave it to Spark whether a
+side is small enough to broadcast, per-key picks keep one row per key before the
+shuffle (a limited ``row_number`` window), and windows over a department run over
+per-salary counts, so a hot key never sits whole in one task.
 
 The ``*_SQL`` constants state what each report returns, in plain SQL over the
 stored tables with the parameters the packaged jobs use; tests run them on

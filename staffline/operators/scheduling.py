@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffline.functions.text import certification_items, has_item
 from staffline.plans.index import dense_index
 
 
@@ -132,3 +133,49 @@ def planned_assignments(plan: DataFrame, assignments: DataFrame) -> DataFrame:
     return filled.join(numbers, "cell").select(
         (highest + 1 + F.col("number")).alias("assignment_id"), "employee_id", "shift_id", "work_date",
         F.col("department_id").alias("assigned_department_id"))
+
+
+def shifts_without_first_aid(assignments: DataFrame, employee: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Staffed shifts on which nobody booked is a first-aider, with the department's free first-aiders of that day.
+
+    An employee is a first-aider from the start of the first contract that lists
+    first aid. The free ones are those that the department has by that day, a running
+    total over its dates, less those that any assignment of the day names.
+    """
+    certified = contracts.where(has_item(certification_items("certifications"), "first aid")).groupBy("employee_id").agg(
+        F.min("start_date").alias("certified_from"))
+    cell = ["assigned_department_id", "work_date", "shift_id"]
+    booked = assignments.where(F.col("employee_id").isNotNull()).select(*cell, "employee_id").distinct().join(
+        certified, "employee_id", "left")
+    helps = F.coalesce(F.col("certified_from") <= F.col("work_date"), F.lit(False))
+    uncovered = booked.groupBy(*cell).agg(F.count("*").alias("employees"), F.max(helps).alias("covered")).where(
+        ~F.col("covered")).withColumnRenamed("assigned_department_id", "department_id")
+
+    homes = certified.join(employee.select("employee_id", "department_id"), "employee_id")
+    day = ["department_id", "work_date"]
+    joins = homes.groupBy("department_id", F.col("certified_from").alias("work_date")).agg(F.count("*").alias("joined"))
+    busy = booked.where(helps).select("employee_id", "work_date").distinct().join(homes, "employee_id").groupBy(*day).agg(
+        F.count("*").alias("busy"))
+    asked = uncovered.select(*day).distinct().withColumn("asked", F.lit(True))
+    until = Window.partitionBy("department_id").orderBy("work_date").rangeBetween(Window.unboundedPreceding, 0)
+    free = joins.join(asked, day, "full_outer").withColumn("there", F.sum("joined").over(until)).where("asked").join(
+        busy, day, "left").select(*day, (F.coalesce("there", F.lit(0)) - F.coalesce("busy", F.lit(0))).alias("free"))
+    return uncovered.join(free, day, "left").select(
+        *day, "shift_id", "employees", F.coalesce("free", F.lit(0)).alias("free_first_aiders"))
+
+
+SHIFTS_WITHOUT_FIRST_AID_SQL = r"""
+WITH f AS (SELECT c.employee_id, min(c.start_date) AS since
+           FROM employee_contract c, unnest(string_split(c.certifications, ';')) AS u(item)
+           WHERE lower(regexp_replace(u.item, '^\s+|\s+$', '', 'g')) = 'first aid' GROUP BY c.employee_id),
+s AS (SELECT a.assigned_department_id AS department_id, a.work_date, a.shift_id, count(DISTINCT a.employee_id) AS employees
+      FROM shift_assignment a LEFT JOIN f USING (employee_id) WHERE a.employee_id IS NOT NULL
+      GROUP BY ALL HAVING NOT bool_or(coalesce(f.since <= a.work_date, false))),
+d AS (SELECT DISTINCT department_id, work_date FROM s),
+n AS (SELECT d.department_id, d.work_date, count(*) AS free FROM d JOIN employee e USING (department_id)
+      JOIN f ON f.employee_id = e.employee_id AND f.since <= d.work_date
+      WHERE NOT EXISTS (SELECT 1 FROM shift_assignment a WHERE a.employee_id = e.employee_id AND a.work_date = d.work_date)
+      GROUP BY ALL)
+SELECT s.department_id, s.work_date, s.shift_id, s.employees, coalesce(n.free, 0) AS free_first_aiders
+FROM s LEFT JOIN n USING (department_id, work_date)
+"""

@@ -104,13 +104,16 @@ def contracts_with_accepted(spark: SparkSession, out_dir: str, contracts: DataFr
 def publish_intake(spark: SparkSession, out_dir: str, contracts: DataFrame, employee: DataFrame) -> str:
     """Write what the streams have decided so far as one version; returns its folder.
 
-    The version is the number of the last micro-batch of claims. It holds
+    The version is named by the last micro-batches of received rows and of claims, so
+    one that is published while either stream lags behind is followed by another. It holds
     ``employee_contract`` (the accepted rows to read after the stored ones),
     ``statuses`` and ``quarantine``. Publishing again without new submissions
     changes nothing; a later version takes the place of this one.
     """
-    epochs = [int(n.removeprefix("epoch=")) for n in list_folder(spark, f"{out_dir}/claims") if n.startswith("epoch=")]
-    version = f"{out_dir}/published/version={max(epochs, default=-1)}"
+    claims = [int(n.removeprefix("epoch=")) for n in list_folder(spark, f"{out_dir}/claims") if n.startswith("epoch=")]
+    received = [int(n.removesuffix(".compact")) for n in list_folder(spark, f"{out_dir}/received/_spark_metadata")
+                if n.removesuffix(".compact").isdigit()]
+    version = f"{out_dir}/published/version={max(received, default=-1)}-{max(claims, default=-1)}"
     statuses = spark.read.parquet(write_once(
         submission_statuses(received_submissions(spark, out_dir), contracts, employee), f"{version}/statuses"))
     write_once(statuses.where(F.col("status") != "accepted"), f"{version}/quarantine")

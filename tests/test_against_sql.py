@@ -100,6 +100,7 @@ CASES = {
     "weekly_overtime": scheduling.WEEKLY_OVERTIME_SQL,
     "short_rest_after_night": scheduling.SHORT_REST_AFTER_NIGHT_SQL,
     "salary_above_role_avg": reports.SALARY_ABOVE_ROLE_AVG_SQL,
+    "shifts_without_first_aid": scheduling.SHIFTS_WITHOUT_FIRST_AID_SQL,
     "run_staff_changes": maintenance.STAFF_CHANGES_SQL,
     "merge_duplicate_roles": maintenance.REPEATED_ROLES_SQL,
     "purge_assignments_by_month": monthly.PURGE_BY_MONTH_BEFORE_2024_03_10_SQL,

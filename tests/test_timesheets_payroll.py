@@ -93,6 +93,30 @@ def test_a_month_run_again_replaces_its_payslips_only(spark, staff):
     assert saved == Counter([(d("2024-05-01"), i) for i in (1, 3, 4)] + [(d("2024-06-01"), i) for i in (1, 2)])
 
 
+def test_back_pay_is_settled_once(spark, staff):
+    employee, contracts, ends = staff
+    store, months = new_work_dir(spark, "payroll"), ["2024-06-01", "2024-05-01", "2024-06-01"]
+    for month in set(months):
+        payroll.run_monthly_payroll(spark, employee, contracts, ends, month, store)
+    paid = {(r.month, r.employee_id): r.gross_pay for r in payroll.saved_payslips(spark, store).collect()}
+    # A raise for one employee, a contract taken away from another and a late one for a third.
+    late = contracts.where("employee_id <> 3").selectExpr(
+        "contract_id", "employee_id", "CAST(IF(employee_id = 1, salary + 300, salary) AS DECIMAL(12,2)) AS salary",
+        "start_date", "certifications").unionByName(spark.createDataFrame(
+            [(30, 6, m("3000.00"), d("2024-06-21"), None)], SCHEMAS["employee_contract"]))
+    for _ in range(2):
+        found = payroll.settle_back_pay(spark, employee, late, ends, months, store)
+        assert as_bag(found.collect()) == as_bag([
+            (d("2024-05-01"), 1, m("9000.00"), m("9300.00"), m("300.00")),
+            (d("2024-05-01"), 3, m("6000.00"), m("0.00"), m("-6000.00")),
+            (d("2024-06-01"), 1, m("9000.00"), m("9300.00"), m("300.00")),
+            (d("2024-06-01"), 3, m("3333.52"), m("0.00"), m("-3333.52")),
+            (d("2024-06-01"), 6, m("0.00"), m("1000.00"), m("1000.00"))])
+    settled = releases.latest_release(spark, store).read(spark, "settlement", payroll.SETTLEMENT_SCHEMA)
+    assert settled.count() == 5
+    assert paid == {(r.month, r.employee_id): r.gross_pay for r in payroll.saved_payslips(spark, store).collect()}
+
+
 def test_a_release_is_refused_if_another_came_first(spark):
     store = new_work_dir(spark, "store")
     base = releases.latest_release(spark, store)
