@@ -115,6 +115,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [str(st.getPath().getName()) for st in fs.listStatus(hpath)]
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files in a folder."""
+    fs, hpath = _status(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that Spark writes to."""
     fs, hpath = _status(spark, path)

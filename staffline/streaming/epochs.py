@@ -17,10 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffline.session import list_folder, path_exists, rename, write_once
+from staffline.session import folder_bytes, list_folder, path_exists, rename, write_once
+from staffline.sources.schemas import SCHEMAS
 
 SNAPSHOTS = "_compacted"
-from staffline.sources.schemas import SCHEMAS
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, glob: str | None = None,
@@ -91,3 +91,21 @@ def compact_epochs(spark: SparkSession, root: str, schema: str,
     folded.write.mode("errorifexists").parquet(staging)
     rename(spark, staging, f"{root}/{SNAPSHOTS}/upto={top}")
     return top
+
+
+def fold_if_due(spark: SparkSession, root: str, schema: str, keys: Sequence[str | Column],
+                epoch_id: int, every: int) -> None:
+    """Compact the log after each ``every``-th micro-batch (0: never), once it has doubled since the last time.
+
+    Waiting for that keeps the cost of folding in proportion to the rows logged,
+    however large the table has become.
+    """
+    if not every or epoch_id % every != every - 1:
+        return
+    upto = _latest_snapshot(spark, root)
+    if upto is not None:
+        later = [n for n in list_folder(spark, root) if n.startswith("epoch=") and int(n[6:]) > upto]
+        if sum(folder_bytes(spark, f"{root}/{n}") for n in later) < folder_bytes(
+                spark, f"{root}/{SNAPSHOTS}/upto={upto}"):
+            return
+    compact_epochs(spark, root, schema, keys)

@@ -22,7 +22,7 @@ from staffline.operators.submissions import (
 )
 from staffline.session import list_folder, path_exists, write_once
 from staffline.sources.schemas import SCHEMAS
-from staffline.streaming.epochs import compact_epochs, read_epochs, read_stream, write_epoch
+from staffline.streaming.epochs import compact_epochs, fold_if_due, read_epochs, read_stream, write_epoch
 
 CLAIM_SCHEMA = (
     "contract_id bigint, submission_id bigint, employee_id bigint, salary decimal(12,2), "
@@ -62,8 +62,7 @@ def start_submission_streams(spark: SparkSession, source: str, out_dir: str, con
         write_epoch(judged.select("contract_id", "submission_id", "employee_id", "salary",
                                   "start_date", "certifications", status.alias("status")),
                     f"{out_dir}/claims", epoch_id)
-        if compact_every and epoch_id % compact_every == compact_every - 1:
-            compact(spark, out_dir)
+        fold_if_due(spark, f"{out_dir}/claims", CLAIM_SCHEMA, ["contract_id"], epoch_id, compact_every)
 
     claim_writer = (claims.writeStream.outputMode("update")
                     .option("checkpointLocation", f"{out_dir}/checkpoint-claims").foreachBatch(on_batch))

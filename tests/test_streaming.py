@@ -73,7 +73,7 @@ def test_change_feed_stream_survives_restart(spark, folder, tmp_path):
     source, out = tmp_path / "src", str(tmp_path / "out")
     run_in_two_sessions(
         lambda: [cf.start_employee_change_stream(spark, str(source), out, employee, contracts,
-                                                 assignments, files_per_batch=1, compact_every=2)],
+                                                 assignments, files_per_batch=1, compact_every=2, bucket_rows=7)],
         parts, source, lambda: cf.compact(spark, out))
     expected = feed.apply_employee_changes(employee, read_table(spark, folder, "employee_change"),
                                            contracts, assignments).employees
@@ -108,3 +108,35 @@ def test_replayed_epoch_is_written_once(spark, tmp_path):
     again = write_epoch(rows.union(rows), root, 0)  # a replay of batch 0
     assert first == again
     assert read_epochs(spark, root, "k bigint, v string").count() == 2
+
+
+def test_small_batches_touch_only_their_own_rows(spark, tmp_path):
+    employee = spark.range(1000).selectExpr(
+        "id AS employee_id", "'n' AS full_name", "'0' AS phone", "1L AS department_id", "1L AS role_id",
+        "DATE'1990-01-01' AS birth_date")
+    folder = cf._write_starting(spark, str(tmp_path / "start"), employee, spark.range(5).toDF("employee_id"), 20)
+    assert cf.starting_rows(spark, folder).count() == 1000
+    few = cf.starting_rows(spark, folder, spark.range(2).toDF("employee_id"))
+    assert {0, 1} <= {r[0] for r in few.select("employee_id").collect()} and few.count() < 100
+
+    source, out, prep = tmp_path / "src", str(tmp_path / "out"), tmp_path / "prep"
+    row = "id AS assignment_id, id % 50 AS employee_id, 1L AS shift_id, DATE'2024-01-01' AS work_date, 2L AS assigned_department_id"
+    spark.range(100, 300).selectExpr(*row.split(", ")).coalesce(1).write.parquet(str(prep / "a"))
+    spark.range(3).selectExpr(*row.split(", ")).coalesce(1).write.parquet(str(prep / "b"))
+    for part in ("a", "b"):
+        feed_parts([prep / part], source)
+        sa.start_assignment_dedupe(spark, str(source), out).awaitTermination()
+    assert spark.read.parquet(f"{out}/lowest/epoch=1").count() == 3
+    assert {r[0] for r in sa.clean_assignments(spark, out).select("assignment_id").collect()} == {0, 1, 2, *range(103, 150)}
+
+
+def test_log_is_folded_once_it_has_doubled(spark, tmp_path):
+    from staffline.streaming.epochs import fold_if_due, read_epochs, write_epoch
+
+    root, schema, folds = str(tmp_path / "log"), "k bigint, v bigint", []
+    for epoch, rows in enumerate([50_000, 10, 60_000]):
+        write_epoch(spark.range(rows).selectExpr("id AS k", f"{epoch} * 1000000L + id AS v"), root, epoch)
+        fold_if_due(spark, root, schema, ["k"], epoch, 1)
+        folds.append(len(list((tmp_path / "log" / "_compacted").glob("upto=*"))))
+    assert folds == [1, 1, 2]
+    assert read_epochs(spark, root, schema).where("v >= 2000000").count() == 60_000
