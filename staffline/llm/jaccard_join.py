@@ -1,13 +1,13 @@
 """Link documents whose sets of word n-grams overlap, and group them.
 
-Documents with equal sets form one class; only classes are compared. Each set is
-dealt to groups by hash. Two sets that differ in at most d n-grams agree in at
-least one of d + 1 groups, so classes that share no group's content cannot be
-linked. That finds every candidate without comparing all pairs.
-
-Candidates that share a group are first compared with the one that shares most
-groups, which joins most copies of a text. Between members that are still apart, an R-tree
-over count vectors finds the pairs that may be linked: n-grams are hashed to
+Documents with equal sets form one class; only classes are compared. All n-grams
+have one order, rare ones first. Two linked sets share one of the first n-grams of
+each, as many as they may lack of each other, so only classes with such an n-gram
+in common are candidates. That finds every link without comparing all pairs.
+
+The candidates of an n-gram are first compared with the one that shares most
+n-grams, which joins most copies of a text. For members that are still apart, an R-tree
+over count vectors finds those they may be linked with: n-grams are hashed to
 coordinates, and the sum of the smaller coordinates bounds the overlap. The sets
 of the pairs that survive are compared exactly.
 """
@@ -24,17 +24,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from staffline.llm.components import connected_components
 from staffline.llm.tables import Scratch, input_partitions, key_filter, listed_keys
 from staffline.llm.words import NOT_SPACE, U64, mix, ngram_hashes, slices, split_words
 
-COORDINATES = 64
-#: Ratio of the set sizes that share one way to deal n-grams to groups.
-SIZE_STEP = 1.25
-#: Members that a task compares with as many others at once, and leaves of the R-tree.
-CHUNK_ROWS = 512
+COORDINATES = 256
+#: Hashed n-grams share this many counters, which tell frequent ones from rare ones.
+COUNTERS = 1 << 16
+#: Members of an n-gram that one R-tree holds, and leaves of the tree.
+CHUNK_ROWS = 4096
 LEAF_ROWS = 16
 
 
@@ -51,42 +51,83 @@ def _class_of(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams).sum(dtype=np.uint64) + U64(len(grams))]))[:1].view(np.int64)[0])
 
 
-def _differences(smaller: int, larger: int, percent: int) -> int:
-    """The most n-grams in which two linked sets of these sizes may differ."""
-    return (smaller + larger) * (100 - percent) // (100 + percent)
-
-
-def _groups(grams: np.ndarray, percent: int) -> list[int]:
-    """Hashed content of every group the n-grams are dealt to, for all set sizes it may be linked with."""
-    n = len(grams)
-    found = []
-    step = s = int(math.log(n) / math.log(SIZE_STEP) + 1e-9)
-    # Its own sizes, and all larger ones that are still close enough.
-    while s == step or n * 100 >= percent * math.floor(SIZE_STEP ** s):
-        top = math.ceil(SIZE_STEP ** (s + 1))
-        groups = _differences(top, top, percent) + 1
-        content = np.zeros(groups, np.uint64)
-        np.add.at(content, ((grams >> U64(20)) % U64(groups)).astype(np.int64), mix(grams ^ U64(s)))
-        found += mix(content + mix(np.arange(groups, dtype=np.uint64) + U64(s << 32))).view(np.int64).tolist()
-        s += 1
+def _counter(grams: np.ndarray) -> np.ndarray:
+    """The counter of each n-gram."""
+    return (grams >> U64(20)).astype(np.int64) % COUNTERS
+
+
+def _count_grams(size: int):
+    """Documents of a task per counter."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for _, sets in _sets(batches, size):
+            total += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+    return count
+
+
+def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
+    """All counters over the whole table: half a megabyte, whatever its size."""
+    counted = texts.select("text").mapInArrow(_count_grams(size), "counter bigint, n bigint").groupBy("counter").agg(
+        F.sum("n").alias("n")).toArrow()
+    found = np.zeros(COUNTERS, np.int64)
+    found[counted["counter"].to_numpy()] = counted["n"].to_numpy()
     return found
 
 
-def _describe(size: int, percent: int, id_type: pa.DataType):
+def _first_grams(grams: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest n-grams of a sorted set, one more than a linked set may lack."""
+    kept = len(grams) - -(-percent * len(grams) // 100) + 1
+    return grams[np.argsort(frequency[_counter(grams)], kind="stable")[:kept]]
+
+
+def _describe(size: int, id_type: pa.DataType):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets(batches, size):
-            kept = [s if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(id_type), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([None if s is None else _class_of(s) for s in kept], pa.int64()),
-                 pa.array([None if s is None else _groups(s, percent) for s in kept], pa.list_(pa.int64())),
-                 pa.array([None if s is None else np.bincount((s >> U64(8)).astype(np.int64) % COORDINATES,
-                                                              minlength=COORDINATES).astype(np.int32).tobytes()
-                           for s in kept], pa.binary())],
-                names=["doc_id", "n_shingles", "class", "groups", "point"])
+                 pa.array([_class_of(s) if len(s) else None for s in sets], pa.int64())],
+                names=["doc_id", "n_shingles", "class"])
     return describe
 
 
+def _keys(size: int, percent: int, frequency: Broadcast, wanted: Broadcast | None = None):
+    """The first n-grams of each class in a slice of texts, all or those in the filter."""
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in _sets(batches, size):
+            distinct = {_class_of(s): s for s in sets if len(s)}
+            first = [_first_grams(s, frequency.value, percent) for s in distinct.values()]
+            grams = np.concatenate(first or [np.zeros(0, np.uint64)])
+            count = [len(f) for f in first]
+            classes = np.repeat(np.array(list(distinct), np.int64), count)
+            sizes = np.repeat(np.array([len(s) for s in distinct.values()], np.int64), count)
+            if wanted:
+                at = listed_keys(wanted.value, grams)
+                grams, classes, sizes = grams[at], classes[at], sizes[at]
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(classes), pa.array(sizes)],
+                                             names=["gram", "class", "size"])
+    return keys
+
+
+def _point(grams: np.ndarray) -> np.ndarray:
+    """N-grams per coordinate."""
+    return np.bincount((grams >> U64(8)).astype(np.int64) % COORDINATES, minlength=COORDINATES).astype(np.int32)
+
+
+def _needed_points(wanted: Broadcast, size: int):
+    """The count vectors of classes in the filter."""
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in _sets(batches, size):
+            distinct = {_class_of(s): s for s in sets if len(s)}
+            classes = np.array(list(distinct), np.int64)
+            at = classes[listed_keys(wanted.value, classes)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(at), pa.array([_point(distinct[c]).tobytes() for c in at.tolist()], pa.binary())],
+                names=["class", "point"])
+    return needed
+
+
 def _needed_sets(wanted: Broadcast, size: int):
     """The n-gram sets of classes in the filter."""
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,23 +189,8 @@ class RTree:
         return self.order[at[100 * shared >= percent * (self.points[at].sum(axis=1) + size - shared)]]
 
 
-def _candidates(points: np.ndarray, chunk: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of one group that may be linked; between two chunks if there are two, else within one."""
-    if len(points) == 2:
-        size, shared = points.sum(axis=1), np.minimum(points[0], points[1]).sum()
-        near = np.zeros(int(100 * shared >= percent * (size.sum() - shared)), np.int64)
-        return near, near + 1
-    stored = np.flatnonzero(chunk == chunk.min())
-    asked = np.flatnonzero(chunk != chunk.min()) if chunk.max() != chunk.min() else stored
-    tree = RTree(points[stored])
-    found = [stored[tree.search(points[q], percent)] for q in asked]
-    return np.concatenate(found), np.repeat(asked, [len(f) for f in found])
-
-
-def _search_groups(percent: int):
-    """Candidate pairs in different components, from rows sorted by group and chunks."""
-    columns = ["group", "i", "j", "chunk", "class", "component"]
-
+def _search_trees(percent: int):
+    """Pairs that may be linked, from rows sorted by n-gram and chunk: some are stored, some ask for partners."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in chain(batches, [None]):
@@ -172,25 +198,60 @@ def _search_groups(percent: int):
             if not parts:
                 continue
             rows = pa.Table.from_batches(parts).combine_chunks()
-            group, i, j, chunk, ids, parts = (rows[c].to_numpy() for c in columns)
-            new = np.flatnonzero((np.diff(group) != 0) | (np.diff(i) != 0) | (np.diff(j) != 0)) + 1
-            bounds = [0, *new.tolist(), *([len(group)] if batch is None else [])]
+            gram, chunk, ids, component = (rows[c].to_numpy() for c in ("gram", "chunk", "class", "component"))
+            asks, is_main = (rows[c].to_numpy(zero_copy_only=False) for c in ("asks", "is_main"))
+            new = np.flatnonzero((np.diff(gram) != 0) | (np.diff(chunk) != 0)) + 1
+            bounds = [0, *new.tolist(), *([len(gram)] if batch is None else [])]
             points = np.frombuffer(b"".join(rows["point"].to_pylist()), np.int32).reshape(-1, COORDINATES)
-            pairs = []
             for start, end in pairwise(bounds):
-                if parts[start:end].min() != parts[start:end].max():
-                    a, b = _candidates(points[start:end], chunk[start:end], percent)
-                    pairs.append((start + a, start + b))
-            rest = rows.slice(bounds[-1]).to_batches()[0] if bounds[-1] < len(group) else None
-            if pairs:
-                a, b = (np.concatenate(side) for side in zip(*pairs, strict=True))
-                apart = parts[a] != parts[b]
-                a, b = ids[a[apart]], ids[b[apart]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))],
-                                                 names=["a", "b"])
+                stored = start + np.flatnonzero(~asks[start:end])
+                if not len(stored) or len(stored) == end - start:
+                    continue
+                tree = RTree(points[stored])
+                for q in (start + np.flatnonzero(asks[start:end])).tolist():
+                    near = stored[tree.search(points[q], percent)]
+                    # Two members outside the main component ask for each other; one of them is enough.
+                    near = near[(component[near] != component[q]) & (is_main[near] | (ids[near] < ids[q]))]
+                    if len(near):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.minimum(ids[near], ids[q])), pa.array(np.maximum(ids[near], ids[q]))],
+                            names=["a", "b"])
+            rest = rows.slice(bounds[-1]).to_batches()[0] if bounds[-1] < len(gram) else None
     return search
 
 
+def _pairs_apart(scratch: Scratch, texts: DataFrame, shared: DataFrame, links: DataFrame, size: int,
+                 percent: int) -> DataFrame:
+    """Pairs of classes that share a first n-gram, are not connected yet and may be linked.
+
+    Only members outside the largest component of an n-gram look for partners, each
+    in trees of a bounded size.
+    """
+    spark = scratch.spark
+    parts = connected_components(spark, links)
+    members = scratch.saved(shared.join(parts.withColumnRenamed("node", "class"), "class", "left").select(
+        "gram", "class", F.coalesce("component", "class").alias("component")), "members")
+    apart = members.groupBy("gram", "component").agg(F.count("*").alias("n")).groupBy("gram").agg(
+        F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"),
+        F.expr(f"CAST(ceil(sum(n) / {CHUNK_ROWS}) AS INT)").alias("chunks")).where("parts > 1").drop("parts")
+    members = scratch.saved(members.join(apart, "gram"), "members-apart")
+    # N-grams with the same members need one search.
+    content = members.groupBy("gram").agg(F.sum(F.xxhash64("class").cast("decimal(38,0)")).alias("content"),
+                                          F.count("*").alias("n"))
+    chosen = content.groupBy("content", "n").agg(F.min("gram").alias("gram")).select("gram")
+    members = scratch.saved(members.join(chosen, "gram"), "members-to-search")
+    wanted = spark.sparkContext.broadcast(key_filter(members, "class"))
+    points = texts.select("text").mapInArrow(_needed_points(wanted, size), "class bigint, point binary").groupBy(
+        "class").agg(F.first("point").alias("point"))
+    own = F.expr("array(struct(CAST(pmod(xxhash64(class), chunks) AS INT) AS chunk, false AS asks))")
+    every = F.expr("transform(sequence(0, chunks - 1), c -> struct(c AS chunk, true AS asks))")
+    placed = members.withColumn("is_main", F.col("component") == F.col("main")).withColumn(
+        "place", F.explode(F.when(F.col("is_main"), own).otherwise(F.concat(own, every))))
+    return (placed.join(points, "class").select("gram", "place.chunk", "place.asks", "is_main", "class", "component", "point")
+            .repartition(input_partitions(spark), "gram", "chunk").sortWithinPartitions("gram", "chunk")
+            .mapInArrow(_search_trees(percent), "a bigint, b bigint"))
+
+
 def group_similar(spark: SparkSession, documents: DataFrame, size: int = 3, percent: int = 90,
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` hundredths.
@@ -206,38 +267,31 @@ def group_similar(spark: SparkSession, documents: DataFrame, size: int = 3, perc
     scratch = Scratch(spark)
     spark_id = documents.schema[doc_id].dataType
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    described = scratch.saved(texts.mapInArrow(_describe(size, percent, to_arrow_type(spark_id)), StructType([
-        StructField("doc_id", spark_id), StructField("n_shingles", LongType()), StructField("class", LongType()),
-        StructField("groups", ArrayType(LongType())), StructField("point", BinaryType())])), "shingle-sets")
-    classes = scratch.saved(described.where("class IS NOT NULL").groupBy("class").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("groups").alias("groups"),
-        F.first("point").alias("point")), "set-classes")
-
-    members = classes.select("class", F.explode("groups").alias("group"))
-    shared = members.groupBy("group").agg(F.count("*").alias("sharing")).where("sharing > 1").select("group")
-    shared = scratch.saved(members.join(shared, "group"), "group-members")
-
-    # First against the member that shares the most groups: the text that most others were made from.
-    known = shared.join(shared.groupBy("class").agg(F.count("*").alias("groups")), "class")
-    hubs = known.groupBy("group").agg(F.max(F.struct("groups", "class"))["class"].alias("hub"))
-    links = _verified(scratch, texts, shared.join(hubs, "group").where("class <> hub").select(
-        F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")), size, percent)
-    parts = connected_components(spark, links)
-    members = shared.join(parts.withColumnRenamed("node", "class"), "class", "left").select(
-        "group", "class", F.coalesce("component", "class").alias("component"))
-
-    # Then between the members that are still apart, a bounded number at a time.
-    apart = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.expr(f"CAST(ceil(count(*) / {CHUNK_ROWS}) AS INT)").alias("chunks")
-                                         ).where("low <> high")
-    chunked = (members.join(apart.select("group", "chunks"), "group").join(classes.select("class", "point"), "class")
-               .withColumn("chunk", F.expr("CAST(pmod(xxhash64(class), chunks) AS INT)"))
-               .withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)"))))
-    pairs = (chunked.select("group", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"),
-                            "chunk", "class", "component", "point")
-             .repartition(input_partitions(spark), "group", "i", "j").sortWithinPartitions("group", "i", "j")
-             .mapInArrow(_search_groups(percent), "a bigint, b bigint"))
-    more = _verified(scratch, texts, pairs, size, percent)
+    described = scratch.saved(texts.mapInArrow(_describe(size, to_arrow_type(spark_id)), StructType([
+        StructField("doc_id", spark_id), StructField("n_shingles", LongType()), StructField("class", LongType())])),
+        "shingle-sets")
+    classes = described.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("first_id"))
+
+    frequency = spark.sparkContext.broadcast(_frequencies(texts, size))
+    schema = "gram bigint, class bigint, size bigint"
+    shared = scratch.saved(texts.select("text").mapInArrow(_keys(size, percent, frequency), schema)
+                           .groupBy("gram").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+                           .where("low <> high").select("gram"), "shared-grams")
+    wanted = spark.sparkContext.broadcast(key_filter(shared, "gram"))
+    shared = scratch.saved(texts.select("text").mapInArrow(_keys(size, percent, frequency, wanted), schema)
+                           .distinct().join(shared, "gram"), "gram-members")
+
+    # First against one text that most others were made from: of each n-gram's members, the
+    # one that shares the most n-grams; of these, the one that a class meets most often.
+    known = shared.join(shared.groupBy("class").agg(F.count("*").alias("grams")), "class")
+    hubs = known.groupBy("gram").agg(F.max(F.struct("grams", "class", "size")).alias("hub")).select(
+        "gram", F.col("hub.class").alias("hub"), F.col("hub.size").alias("hub_size"))
+    near = 100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")
+    met = shared.join(hubs, "gram").where("class <> hub").where(near).groupBy("class", "hub").agg(
+        F.count("*").alias("times")).groupBy("class").agg(F.max(F.struct("times", "hub"))["hub"].alias("hub"))
+    links = _verified(scratch, texts, met.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")),
+                      size, percent)
+    more = _verified(scratch, texts, _pairs_apart(scratch, texts, shared, links, size, percent), size, percent)
     parts = connected_components(spark, links.unionByName(more))
 
     named = classes.select("class", "first_id").join(parts.withColumnRenamed("node", "class"), "class", "left").select(

@@ -66,9 +66,9 @@ def key_filter(keys: DataFrame, column: str) -> np.ndarray:
     """
     words = (keys.select(F.pmod(F.col(column), F.lit(FILTER_BITS)).alias("place"))
              .selectExpr("CAST(place DIV 32 AS INT) AS word", "shiftleft(1L, CAST(place % 32 AS INT)) AS bit")
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
     bits = np.zeros(FILTER_BITS // 32, np.uint32)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
     return bits
 
 
