@@ -1,11 +1,12 @@
 """Remove lines that repeat, exactly or with small changes, across a corpus.
 
 Lines are compared in lower case with single spaces. Equal lines share a hash. To
-find those with small changes, runs of characters are dealt to classes by hash, and
-each line is represented by the smallest run of every class. Lines with a run in
-common are candidates: unlike whole words, runs also work for scripts without spaces.
-Edit similarity decides, and of each connected group of lines only the first
-occurrence is kept.
+find those with small changes, every line gets a SimHash in blocks: runs of its
+characters vote on each bit, and lines with a whole block in common are candidates.
+Runs, unlike words, also work for scripts without spaces. Votes are weighted anew in
+every block, so that a few runs decide it: with equal weights, a change of a fifth of
+a line would flip bits in all blocks. Edit similarity decides, and of each connected
+group of lines only the first occurrence is kept.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -25,8 +26,12 @@ from staffline.llm.components import connected_components
 from staffline.llm.tables import Scratch, key_filter, listed_keys
 from staffline.llm.words import NOT_SPACE, U64, mix, ngram_hashes, slices, split_words
 
-#: Runs that represent a line.
-CLASSES = 16
+#: Blocks of a line's fingerprint, of 32 bits each.
+BLOCKS = 16
+#: Runs of a long line that may vote at all, and how many do in one block, on average.
+SAMPLE, VOTERS = 64, 8
+#: 64-bit words of the bit set that marks the character triples of a line.
+MARK_WORDS = 32
 #: Characters of a run in short and in long lines, and the length up to which lines are short.
 SHORT_RUN, LONG_RUN = 8, 16
 SHORT_LINE = 80
@@ -64,8 +69,9 @@ def _describe(id_type: pa.DataType):
             first, count, number = _lines(words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(id_type).take(pa.array(words.owner()[first])),
+                 batch.column("version").take(pa.array(words.owner()[first])),
                  pa.array(number.astype(np.int32)), pa.array(_line_hashes(words, first, count).view(np.int64))],
-                names=["doc_id", "number", "line"])
+                names=["doc_id", "version", "number", "line"])
     return describe
 
 
@@ -75,8 +81,8 @@ def _normalised(words, first: np.ndarray, count: np.ndarray) -> list[str]:
             for a, n in zip(first.tolist(), count.tolist(), strict=True)]
 
 
-def _smallest_runs(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index of a line and hash of a run of ``size`` characters, for the smallest run of every class."""
+def _run_hashes(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the line and hash of every run of ``size`` characters."""
     length = np.array([len(line) for line in lines], np.int64)
     n = np.maximum(length - size + 1, 0)
     if not n.sum():
@@ -84,48 +90,83 @@ def _smallest_runs(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]
     characters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
     owner = np.repeat(np.arange(len(n)), n)
     at = np.arange(len(owner)) + np.repeat(np.cumsum(length) - length - np.cumsum(n) + n, n)
-    runs = ngram_hashes(mix(characters + U64(size << 32)), size)[at]
-    none = np.iinfo(np.uint64).max
-    smallest = np.full(len(n) * CLASSES, none, np.uint64)
-    np.minimum.at(smallest, owner * CLASSES + (runs % U64(CLASSES)).astype(np.int64), runs)
-    found = np.flatnonzero(smallest != none)
-    return found // CLASSES, smallest[found]
+    return owner, ngram_hashes(mix(characters + U64(size << 32)), size)[at]
 
 
-def _line_runs(least_chars: int, percent: int, wanted: Broadcast | None = None):
-    """The runs that represent each line, all or those in the filter."""
-    def line_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def fingerprints(lines: list[str], size: int) -> np.ndarray:
+    """The SimHash of lines from their runs of ``size`` characters: a row of 32-bit blocks each.
+
+    Block 0 means that no run had a vote in it.
+    """
+    blocks = np.zeros((len(lines), BLOCKS), np.uint32)
+    owner, runs = _run_hashes(lines, size)
+    n = np.bincount(owner, minlength=len(lines))
+    share = np.minimum(SAMPLE / np.maximum(n, 1), 1.0)
+    sampled = np.flatnonzero((runs >> U64(32)).astype(np.float64) < np.repeat(share, n) * 2.0**32)
+    owner, runs = owner[sampled], runs[sampled]
+    voters = np.minimum(n, SAMPLE)[owner].astype(np.float32)
+    for block in range(BLOCKS):
+        votes = mix(runs + U64((block + 1) * 0xD6E8FEB86659FD93 % 2**64))
+        rank = ((votes >> U64(32)).astype(np.float32) + 1) * np.float32(2.0**-32) * voters
+        heard = np.flatnonzero(rank < VOTERS)
+        if not len(heard):
+            continue
+        weight = 1 / np.square(rank[heard])[:, None]
+        bits = np.unpackbits(mix(votes[heard]).astype(np.uint32).view(np.uint8).reshape(-1, 4), axis=1)
+        first = np.flatnonzero(np.diff(owner[heard], prepend=-1))
+        sums = np.add.reduceat(bits * (2 * weight) - weight, first, axis=0)
+        blocks[owner[heard[first]], block] = np.packbits(sums > 0, axis=1).view(np.uint32)[:, 0]
+    return blocks
+
+
+def triple_marks(lines: list[str]) -> np.ndarray:
+    """A bit set of the character triples of each line, as a row of 64-bit numbers."""
+    marks = np.zeros((len(lines), MARK_WORDS * 64), bool)
+    owner, triples = _run_hashes(lines, 3)
+    marks[owner, (triples % U64(MARK_WORDS * 64)).astype(np.int64)] = True
+    return np.packbits(marks, axis=1).view(np.int64)
+
+
+def _distinct_lines(batch: pa.RecordBatch, wanted: np.ndarray | None = None) -> tuple[np.ndarray, list[str]]:
+    """Hash and normalised text of the distinct lines of a batch, all or those in the filter."""
+    words = split_words(batch.column("text"), NOT_SPACE, lower=True)
+    first, count, _ = _lines(words)
+    whole, at = np.unique(_line_hashes(words, first, count), return_index=True)
+    if wanted is not None:
+        listed = listed_keys(wanted, whole)
+        whole, at = whole[listed], at[listed]
+    return whole, _normalised(words, first[at], count[at])
+
+
+def _line_fingerprints(least_chars: int, percent: int):
+    """Fingerprints of the lines that are long enough to be compared."""
+    def line_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words = split_words(batch.column("text"), NOT_SPACE, lower=True)
-            first, count, _ = _lines(words)
-            whole, at = np.unique(_line_hashes(words, first, count), return_index=True)
-            texts = _normalised(words, first[at], count[at])
+            whole, texts = _distinct_lines(batch)
             length = np.array([len(t) for t in texts], np.int64)
             # Lines near the bound count as short and as long, so that similar ones always meet.
             short = (length >= least_chars) & (length <= SHORT_LINE)
             long = (length >= least_chars) & (100 * length >= percent * SHORT_LINE)
             for some, size in ((np.flatnonzero(short), SHORT_RUN), (np.flatnonzero(long), LONG_RUN)):
-                owner, runs = _smallest_runs([texts[i] for i in some.tolist()], size)
-                if wanted:
-                    listed = listed_keys(wanted.value, runs)
-                    owner, runs = owner[listed], runs[listed]
+                blocks = fingerprints([texts[i] for i in some.tolist()], size)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs.view(np.int64)), pa.array(whole[some[owner]].view(np.int64)),
-                     pa.array(length[some[owner]].astype(np.int32))], names=["run", "line", "length"])
-    return line_runs
+                    [pa.array(whole[some].view(np.int64)), pa.array(np.full(len(some), size, np.int32)),
+                     pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * BLOCKS,
+                                              blocks.view(np.int32).ravel())], names=["line", "size", "blocks"])
+    return line_fingerprints
 
 
 def _needed_lines(wanted: Broadcast):
-    """The normalised text of lines in the filter."""
+    """The normalised text of lines in the filter, its length and the marks of its triples."""
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words = split_words(batch.column("text"), NOT_SPACE, lower=True)
-            first, count, _ = _lines(words)
-            whole, at = np.unique(_line_hashes(words, first, count), return_index=True)
-            listed = listed_keys(wanted.value, whole)
-            texts = _normalised(words, first[at[listed]], count[at[listed]])
-            yield pa.RecordBatch.from_arrays([pa.array(whole[listed].view(np.int64)), pa.array(texts, pa.string())],
-                                             names=["line", "text"])
+            whole, texts = _distinct_lines(batch, wanted.value)
+            marks = triple_marks(texts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(whole.view(np.int64)), pa.array(texts, pa.string()),
+                 pa.array([len(t) for t in texts], pa.int32()),
+                 pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * MARK_WORDS, marks.ravel())],
+                names=["line", "text", "length", "marks"])
     return needed
 
 
@@ -183,40 +224,55 @@ def _alike(percent: int):
     return alike
 
 
-def _verified(scratch: Scratch, texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _may_link(percent: int) -> Column:
+    """Whether lengths and triples of lines x and y allow enough edit similarity.
+
+    An edit removes three triples at most and adds as many, so this never hides a link.
+    """
+    def lost(one: str, other: str) -> str:
+        return " + ".join(f"bit_count({one}.marks[{i}] & ~{other}.marks[{i}])" for i in range(MARK_WORDS))
+    most = (100 - percent) * F.greatest("x.length", "y.length")
+    return ((100 * F.abs(F.col("x.length") - F.col("y.length")) <= most)
+            & (100 * F.expr(lost("x", "y")) <= 3 * most) & (100 * F.expr(lost("y", "x")) <= 3 * most))
+
+
+def _verified(scratch: Scratch, lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) of lines that are alike."""
-    pairs = scratch.saved(pairs.distinct(), "line-pairs")
-    ends = pairs.select(F.col("a").alias("line")).unionByName(pairs.select(F.col("b").alias("line"))).distinct()
-    wanted = scratch.spark.sparkContext.broadcast(key_filter(ends, "line"))
-    lines = scratch.saved(texts.select("text").mapInArrow(_needed_lines(wanted), "line bigint, text string")
-                  .groupBy("line").agg(F.min("text").alias("text")), "line-texts")
-    return scratch.saved(pairs.join(lines.toDF("a", "text_a"), "a").join(lines.toDF("b", "text_b"), "b")
-                 .mapInArrow(_alike(percent), "a bigint, b bigint"), "alike-lines")
+    texts = lines.select("line", "text")
+    return scratch.saved(pairs.distinct().join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                         .mapInArrow(_alike(percent), "a bigint, b bigint"), "alike-lines")
 
 
 def _line_groups(scratch: Scratch, texts: DataFrame, least_chars: int, percent: int) -> DataFrame:
     """Node and component of every distinct line that is like another one."""
-    schema = "run bigint, line bigint, length int"
-    shared = scratch.saved(texts.select("text").mapInArrow(_line_runs(least_chars, percent), schema)
-                           .groupBy("run").agg(F.min("line").alias("hub"), F.max("line").alias("high"))
-                           .where("hub <> high").select("run", "hub"), "shared-runs")
-    wanted = scratch.spark.sparkContext.broadcast(key_filter(shared, "run"))
-    members = scratch.saved(texts.select("text").mapInArrow(_line_runs(least_chars, percent, wanted), schema)
-                            .distinct().join(shared, "run"), "run-members")
-
-    # First with one line of each shared run, then between lines that are still apart.
-    links = _verified(scratch, texts, members.where("line <> hub").selectExpr("hub AS a", "line AS b"), percent)
+    prints = scratch.saved(texts.select("text").mapInArrow(
+        _line_fingerprints(least_chars, percent), "line bigint, size int, blocks array<int>"), "line-fingerprints")
+    blocks = prints.select("line", "size", F.posexplode("blocks").alias("place", "bits")).where("bits <> 0").select(
+        "line", F.xxhash64("size", "place", "bits").alias("block"))
+    shared = scratch.saved(blocks.groupBy("block").agg(F.min("line").alias("hub"), F.max("line").alias("high"))
+                           .where("hub <> high").select("block", "hub"), "shared-blocks")
+    members = scratch.saved(blocks.join(shared, "block").distinct(), "block-members")
+    wanted = scratch.spark.sparkContext.broadcast(key_filter(members.select("line").distinct(), "line"))
+    lines = scratch.saved(texts.select("text").mapInArrow(
+        _needed_lines(wanted), "line bigint, text string, length int, marks array<bigint>")
+        .dropDuplicates(["line"]), "line-texts")
+    marks = lines.drop("text")
+
+    # First with one line of each shared block, then between lines that are still apart.
+    x, y = marks.alias("x"), marks.alias("y")
+    pairs = members.where("line <> hub").select(F.col("hub").alias("a"), F.col("line").alias("b")).distinct()
+    near = pairs.join(x, F.col("a") == F.col("x.line")).join(y, F.col("b") == F.col("y.line")).where(_may_link(percent))
+    links = _verified(scratch, lines, near.select("a", "b"), percent)
     parts = connected_components(scratch.spark, links)
     members = members.join(parts.withColumnRenamed("node", "line"), "line", "left").select(
-        "run", "line", "length", F.coalesce("component", "line").alias("component"))
-    apart = members.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")
-                                       ).where("low <> high")
-    members = scratch.saved(members.join(apart.select("run"), "run"), "lines-apart")
-    a, b = members.alias("x"), members.alias("y")
-    pairs = a.join(b, (F.col("x.run") == F.col("y.run")) & (F.col("x.line") < F.col("y.line"))
-                   & (F.col("x.component") != F.col("y.component"))
-                   & (100 * F.least("x.length", "y.length") >= percent * F.greatest("x.length", "y.length")))
-    more = _verified(scratch, texts, pairs.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")), percent)
+        "block", "line", F.coalesce("component", "line").alias("component"))
+    apart = members.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")
+                                         ).where("low <> high")
+    members = scratch.saved(members.join(apart.select("block"), "block").join(marks, "line"), "lines-apart")
+    x, y = members.alias("x"), members.alias("y")
+    near = x.join(y, (F.col("x.block") == F.col("y.block")) & (F.col("x.line") < F.col("y.line"))
+                  & (F.col("x.component") != F.col("y.component")) & _may_link(percent))
+    more = _verified(scratch, lines, near.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")), percent)
     return connected_components(scratch.spark, links.unionByName(more))
 
 
@@ -227,34 +283,38 @@ def drop_repeated_lines(spark: SparkSession, documents: DataFrame, percent: int
     Lines end at a line feed. Those of fewer than ``least_chars`` characters only
     count as repeated if they are equal; lines of white space are always kept.
     Groups are connected: a line may differ more from the one kept than from
-    another that was removed. Changes spread so densely that no run of characters
-    stays whole can hide a similar line.
-    The first occurrence is that with the smallest id, then the smallest line number.
+    another that was removed. Changes spread so densely that hardly a run of
+    characters stays whole can hide a similar line.
+    The first occurrence is that with the smallest id, null before all others, then
+    the smallest line number within one text.
 
     Returns one row per document row: ``document``, a struct of all its columns
     with the remaining lines in the text column, ``n_lines`` and ``n_removed``.
-    A null text stays null and has no lines. Rows that repeat an id count as one
-    document, so what one keeps the others keep too.
+    A null text stays null and has no lines. Rows that repeat both id and text count
+    as one document, so what one keeps the others keep too; different texts with one
+    id are told apart. Extra columns may have any name.
     """
     scratch = Scratch(spark)
     spark_id = documents.schema[doc_id].dataType
-    texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+                             F.xxhash64(text).alias("version"))
     found = scratch.saved(texts.mapInArrow(_describe(to_arrow_type(spark_id)), StructType([
-        StructField("doc_id", spark_id), StructField("number", IntegerType()), StructField("line", LongType())])),
-        "lines")
+        StructField("doc_id", spark_id), StructField("version", LongType()), StructField("number", IntegerType()),
+        StructField("line", LongType())])), "lines")
     groups = _line_groups(scratch, texts, least_chars, percent)
     placed = scratch.saved(found.join(groups.withColumnRenamed("node", "line"), "line", "left").select(
-        "doc_id", "number", F.coalesce("component", "line").alias("group")), "line-places")
-    place = F.struct("doc_id", "number")
+        "doc_id", "version", "number", F.coalesce("component", "line").alias("group")), "line-places")
+    place = F.struct("doc_id", "version", "number")
     first = placed.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     removed = scratch.result(placed.join(first, "group").where(~F.col("first").eqNullSafe(place))
-                    .groupBy("doc_id").agg(F.collect_set("number").alias("removed")), "removed-lines")
+                    .groupBy("doc_id", "version").agg(F.collect_set("number").alias("removed")), "removed-lines")
 
     split = F.split(F.col(f"document.{text}"), "\n")
     kept = F.when(F.col("removed").isNull(), F.col(f"document.{text}")).otherwise(F.array_join(F.filter(
         split, lambda line, i: ~F.array_contains("removed", i)), "\n"))
     return (documents.select(F.struct("*").alias("document"))
-            .join(removed, F.col(f"document.{doc_id}").eqNullSafe(F.col("doc_id")), "left")
+            .join(removed, F.col(f"document.{doc_id}").eqNullSafe(F.col("doc_id"))
+                  & (F.xxhash64(f"document.{text}") == F.col("version")), "left")
             .select(F.col("document").withField(text, kept).alias("document"),
                     F.coalesce(F.size(split), F.lit(0)).cast("long").alias("n_lines"),
                     F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed")))
