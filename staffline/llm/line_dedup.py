@@ -30,8 +30,9 @@ from staffline.llm.words import NOT_SPACE, U64, mix, ngram_hashes, slices, split
 BLOCKS = 16
 #: Runs of a long line that may vote at all, and how many do in one block, on average.
 SAMPLE, VOTERS = 64, 8
-#: 64-bit words of the bit set that marks the character triples of a line.
-MARK_WORDS = 32
+#: 64-bit words of the bit set that marks a line's runs of MARK_RUN characters. Candidates are compared
+#: if they share one in LEAST_SHARED of their marks; with a fifth of the words changed, about half stay.
+MARK_WORDS, MARK_RUN, LEAST_SHARED = 16, 6, 5
 #: Characters of a run in short and in long lines, and the length up to which lines are short.
 SHORT_RUN, LONG_RUN = 8, 16
 SHORT_LINE = 80
@@ -93,17 +94,22 @@ def _run_hashes(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     return owner, ngram_hashes(mix(characters + U64(size << 32)), size)[at]
 
 
+def _sampled_runs(lines: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs as in ``_run_hashes``, about SAMPLE of longer lines, chosen by hash; and the runs of every line."""
+    owner, runs = _run_hashes(lines, size)
+    n = np.bincount(owner, minlength=len(lines))
+    share = np.minimum(SAMPLE / np.maximum(n, 1), 1.0)
+    sampled = np.flatnonzero((runs >> U64(32)).astype(np.float64) < np.repeat(share, n) * 2.0**32)
+    return owner[sampled], runs[sampled], n
+
+
 def fingerprints(lines: list[str], size: int) -> np.ndarray:
     """The SimHash of lines from their runs of ``size`` characters: a row of 32-bit blocks each.
 
     Block 0 means that no run had a vote in it.
     """
     blocks = np.zeros((len(lines), BLOCKS), np.uint32)
-    owner, runs = _run_hashes(lines, size)
-    n = np.bincount(owner, minlength=len(lines))
-    share = np.minimum(SAMPLE / np.maximum(n, 1), 1.0)
-    sampled = np.flatnonzero((runs >> U64(32)).astype(np.float64) < np.repeat(share, n) * 2.0**32)
-    owner, runs = owner[sampled], runs[sampled]
+    owner, runs, n = _sampled_runs(lines, size)
     voters = np.minimum(n, SAMPLE)[owner].astype(np.float32)
     for block in range(BLOCKS):
         votes = mix(runs + U64((block + 1) * 0xD6E8FEB86659FD93 % 2**64))
@@ -119,11 +125,11 @@ def fingerprints(lines: list[str], size: int) -> np.ndarray:
     return blocks
 
 
-def triple_marks(lines: list[str]) -> np.ndarray:
-    """A bit set of the character triples of each line, as a row of 64-bit numbers."""
+def run_marks(lines: list[str]) -> np.ndarray:
+    """A bit set of the sampled runs of each line, as a row of 64-bit numbers."""
     marks = np.zeros((len(lines), MARK_WORDS * 64), bool)
-    owner, triples = _run_hashes(lines, 3)
-    marks[owner, (triples % U64(MARK_WORDS * 64)).astype(np.int64)] = True
+    owner, runs, _ = _sampled_runs(lines, MARK_RUN)
+    marks[owner, (runs % U64(MARK_WORDS * 64)).astype(np.int64)] = True
     return np.packbits(marks, axis=1).view(np.int64)
 
 
@@ -157,11 +163,11 @@ def _line_fingerprints(least_chars: int, percent: int):
 
 
 def _needed_lines(wanted: Broadcast):
-    """The normalised text of lines in the filter, its length and the marks of its triples."""
+    """The normalised text of lines in the filter, its length and the marks of its runs."""
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             whole, texts = _distinct_lines(batch, wanted.value)
-            marks = triple_marks(texts)
+            marks = run_marks(texts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(whole.view(np.int64)), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int32()),
@@ -225,15 +231,12 @@ def _alike(percent: int):
 
 
 def _may_link(percent: int) -> Column:
-    """Whether lengths and triples of lines x and y allow enough edit similarity.
-
-    An edit removes three triples at most and adds as many, so this never hides a link.
-    """
-    def lost(one: str, other: str) -> str:
-        return " + ".join(f"bit_count({one}.marks[{i}] & ~{other}.marks[{i}])" for i in range(MARK_WORDS))
-    most = (100 - percent) * F.greatest("x.length", "y.length")
-    return ((100 * F.abs(F.col("x.length") - F.col("y.length")) <= most)
-            & (100 * F.expr(lost("x", "y")) <= 3 * most) & (100 * F.expr(lost("y", "x")) <= 3 * most))
+    """Whether lines x and y are close in length and share enough marks to be worth comparing."""
+    def marks(words: str) -> Column:
+        return F.expr(" + ".join(f"bit_count({words.format(i=i)})" for i in range(MARK_WORDS)))
+    return ((100 * F.least("x.length", "y.length") >= percent * F.greatest("x.length", "y.length"))
+            & (LEAST_SHARED * marks("x.marks[{i}] & y.marks[{i}]")
+               >= F.least(marks("x.marks[{i}]"), marks("y.marks[{i}]"))))
 
 
 def _verified(scratch: Scratch, lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
