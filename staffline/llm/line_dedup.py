@@ -32,7 +32,7 @@ BLOCKS = 16
 SAMPLE, VOTERS = 64, 8
 #: 64-bit words of the bit set that marks a line's runs of MARK_RUN characters. Candidates are compared
 #: if they share one in LEAST_SHARED of their marks; with a fifth of the words changed, about half stay.
-MARK_WORDS, MARK_RUN, LEAST_SHARED = 16, 6, 5
+MARK_WORDS, MARK_RUN, LEAST_SHARED = 16, 6, 3
 #: Characters of a run in short and in long lines, and the length up to which lines are short.
 SHORT_RUN, LONG_RUN = 8, 16
 SHORT_LINE = 80
