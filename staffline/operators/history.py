@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from staffline.functions.dates import as_date, month_starts
 from staffline.operators.reports import latest_contracts
 from staffline.plans.latest import pick_per_key
+from staffline.plans.spread import spread_by
 
 def contract_history(contracts: DataFrame) -> DataFrame:
     """Each contract with the previous contract's salary and the exact change."""
@@ -196,8 +197,8 @@ def longest_work_streak(assignments: DataFrame) -> DataFrame:
     Days are made distinct first, so each employee's window holds at most one
     row per calendar day. Consecutive days share ``work_date - row_number``.
     """
-    days = assignments.where(F.col("employee_id").isNotNull()).select(
-        "employee_id", "work_date").distinct()
+    worked = assignments.where(F.col("employee_id").isNotNull()).select("employee_id", "work_date")
+    days = spread_by(assignments, worked, "employee_id").distinct()
     rank = F.row_number().over(Window.partitionBy("employee_id").orderBy("work_date"))
     runs = (
         days.withColumn("__island", F.date_sub(F.col("work_date"), rank))

@@ -71,3 +71,12 @@ def test_neighbouring_contracts_take_one_shuffle(spark, data_root, name):
 def test_preview_of_a_column_change_does_not_join(spark, data_root):
     text = plan(jobs.preview_change(spark, f"{data_root}/sf0.001"))
     assert "Join" not in text and "Exchange" not in text
+
+
+@pytest.mark.parametrize("name", ["longest_work_streak"])
+def test_tasks_per_employee_grow_with_the_assignments(spark, data_root, name, monkeypatch):
+    monkeypatch.setattr("staffline.plans.spread.ROWS_PER_PARTITION", 100)
+    folder = f"{data_root}/sf0.001"
+    df = getattr(jobs, name)(spark, folder)
+    assert plan(df).split("\n\n")[0].count("- Exchange (") == 1
+    assert df.rdd.getNumPartitions() == -(-jobs.read_table(spark, folder, "shift_assignment").count() // 100)
