@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from staffline.functions.text import certification_items, has_item
 from staffline.plans.index import dense_index
+from staffline.plans.spread import spread_by
 
 
 def _worked_shifts(assignments: DataFrame) -> DataFrame:
-    """Distinct (employee, shift, day) worked; repeats and NULL employees dropped."""
-    return assignments.where(F.col("employee_id").isNotNull()).select(
-        "employee_id", "shift_id", "work_date").distinct()
+    """Distinct (employee, shift, day) worked, partitioned by employee; repeats and NULL employees dropped."""
+    worked = assignments.where(F.col("employee_id").isNotNull()).select("employee_id", "shift_id", "work_date")
+    return spread_by(assignments, worked, "employee_id").distinct()
 
 
 def weekly_overtime(assignments: DataFrame, limit: int = 5) -> DataFrame:
