@@ -22,6 +22,7 @@ from staffline.functions.dates import as_date, between_dates, in_year, month_sta
 from staffline.functions.text import certification_items, has_item
 from staffline.plans.joins import not_in
 from staffline.plans.latest import pick_per_key
+from staffline.plans.spread import spread_by
 from staffline.sources.schemas import MONEY, STAFF_TABLES
 
 SHIFT_TYPES = ("morning", "evening", "night")
@@ -526,9 +527,9 @@ GROUP BY e.role_id, r.role_name, date_trunc('month', a.work_date)
 
 def night_shift_share(assignments: DataFrame, shift: DataFrame) -> DataFrame:
     """Share of each employee's distinct worked shifts that are night shifts."""
+    worked = assignments.where(F.col("employee_id").isNotNull()).select("employee_id", "shift_id", "work_date")
     distinct_shifts = (
-        assignments.where(F.col("employee_id").isNotNull())
-        .select("employee_id", "shift_id", "work_date").distinct()
+        spread_by(assignments, worked, "employee_id").distinct()
         .join(shift, "shift_id", "left")
     )
     is_night = (F.col("shift_type") == "night").cast("long")
@@ -552,8 +553,9 @@ FROM d LEFT JOIN shift s USING (shift_id) GROUP BY d.employee_id
 
 def double_booked_employees(assignments: DataFrame) -> DataFrame:
     """Employee days with two or more different shifts."""
+    booked = assignments.where(F.col("employee_id").isNotNull()).select("employee_id", "work_date", "shift_id")
     return (
-        assignments.where(F.col("employee_id").isNotNull())
+        spread_by(assignments, booked, "employee_id")
         .groupBy("employee_id", "work_date")
         .agg(F.count_distinct("shift_id").alias("shift_count"),
              F.count(F.lit(1)).alias("assignment_count"))

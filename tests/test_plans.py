@@ -73,7 +73,7 @@ def test_preview_of_a_column_change_does_not_join(spark, data_root):
     assert "Join" not in text and "Exchange" not in text
 
 
-@pytest.mark.parametrize("name", ["longest_work_streak", "weekly_overtime"])
+@pytest.mark.parametrize("name", ["longest_work_streak", "weekly_overtime", "double_booked_employees", "night_shift_share"])
 def test_tasks_per_employee_grow_with_the_assignments(spark, data_root, name, monkeypatch):
     monkeypatch.setattr("staffline.plans.spread.ROWS_PER_PARTITION", 100)
     folder = f"{data_root}/sf0.001"
