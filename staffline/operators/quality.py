@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.plans.joins import null_safe_differs
+from staffline.plans.spread import spread_by
 from staffline.sources.schemas import ALL_TABLES, REFERENCES, STAFF_TABLES, key_of
 
 MIN_SALARY = Decimal("5000.00")
@@ -37,8 +38,9 @@ CHECK_MIN_SALARY_SQL = "SELECT * FROM employee_contract WHERE salary < 5000.00"
 
 def find_duplicate_assignments(assignments: DataFrame) -> DataFrame:
     """(employee, shift, day) combinations entered more than once; NULL employees skipped."""
+    entered = assignments.where(F.col("employee_id").isNotNull()).select(*ASSIGNMENT_TRIPLE)
     return (
-        assignments.where(F.col("employee_id").isNotNull())
+        spread_by(assignments, entered, "employee_id")
         .groupBy(*ASSIGNMENT_TRIPLE).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
@@ -66,8 +68,9 @@ GROUP BY phone HAVING count(*) > 1
 
 
 def _key_groups(df: DataFrame, key: str) -> DataFrame:
+    keys = df.select(F.col(key).alias("key_value"))
     return (
-        df.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("copies"))
+        spread_by(df, keys, "key_value").groupBy("key_value").agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("key_value").isNull() | (F.col("copies") > 1))
     )
 
@@ -172,42 +175,34 @@ def _one_row_per_rule(table: str, counted: DataFrame, violations: dict[str, F.Co
         F.lit(table).alias("table_name"), "__r.rule", "__r.violations")
 
 
-def _assignment_repeats(assignments: DataFrame) -> DataFrame:
-    """Repeated keys and repeated (employee, shift, day) entries, counted for both groupings in one pass."""
-    triple = ["employee_id", "shift_id", "work_date"]
-    copies = assignments.groupingSets([["assignment_id"], triple], "assignment_id", *triple).agg(
-        F.grouping("assignment_id").alias("by_triple"), F.count("*").alias("copies"))
-    by_key, repeated = F.col("by_triple") == 0, F.col("copies") > 1
-    return _one_row_per_rule("shift_assignment", copies, {
-        "primary_key": F.when(by_key & (F.col("assignment_id").isNull() | repeated), F.col("copies")),
-        "unique_assignment": F.when(~by_key & F.col("employee_id").isNotNull() & repeated, F.col("copies") - 1)})
-
-
 def _references(tables: dict[str, DataFrame], child: str) -> DataFrame:
-    """Broken references of a table; for assignments also those outside the employee's department, in the same pass."""
-    df, tests = reference_flags(tables, child)
-    violations = {f"foreign_key:{column}": test.cast("int") for column, test in tests}
+    """Broken references of a table; for assignments also those outside the employee's department, in the same pass.
+
+    Rows that refer to the same parents are counted first, so that far fewer take part in the joins.
+    """
+    key = key_of(child)
+    alike = tables[child].groupBy(*(column for c, column, _, _ in REFERENCES if c == child)).agg(
+        F.min(key).alias(key), F.count("*").alias("__rows"))
+    df, tests = reference_flags({**tables, child: alike}, child)
+    violations = {f"foreign_key:{column}": F.when(test, F.col("__rows")) for column, test in tests}
     if child == "shift_assignment":
         homes = tables["employee"].where(F.col("employee_id").isNotNull()).groupBy(
             F.col("employee_id").alias("__employee")).agg(F.collect_list(F.struct("department_id")).alias("__homes"))
         df = df.join(homes, F.col("employee_id") == F.col("__employee"), "left")
         elsewhere = F.filter("__homes", lambda home: ~home.department_id.eqNullSafe(F.col("assigned_department_id")))
-        violations["own_department"] = F.when(F.col("__homes").isNotNull(), F.size(elsewhere))
+        violations["own_department"] = F.when(F.col("__homes").isNotNull(), F.size(elsewhere) * F.col("__rows"))
     return _one_row_per_rule(child, df, violations)
 
 
 def data_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violating-row counts for every rule of the seven staff tables, zeros included.
-
-    The assignments, by far the largest table, are read twice: once for what
-    repeats in them and once for what they refer to.
-    """
+    """Violating-row counts for every rule of the seven staff tables, zeros included."""
     parts = [
         _sum_rule(n, "primary_key", _key_groups(tables[n], key_of(n)), F.col("copies"))
-        for n in STAFF_TABLES if n != "shift_assignment"
+        for n in STAFF_TABLES
     ]
     parts += [_references(tables, child) for child in _children()]
-    parts.append(_assignment_repeats(tables["shift_assignment"]))
+    parts.append(_sum_rule("shift_assignment", "unique_assignment",
+                           find_duplicate_assignments(tables["shift_assignment"]), F.col("copies") - 1))
     parts.append(_count_rule("employee_contract", "min_salary",
                              check_min_salary(tables["employee_contract"])))
     parts.append(_sum_rule("employee", "unique_phone", check_unique_phone(tables["employee"]),

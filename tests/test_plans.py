@@ -80,3 +80,8 @@ def test_tasks_per_employee_grow_with_the_assignments(spark, data_root, name, mo
     df = getattr(jobs, name)(spark, folder)
     assert plan(df).split("\n\n")[0].count("- Exchange (") == 1
     assert df.rdd.getNumPartitions() == -(-jobs.read_table(spark, folder, "shift_assignment").count() // 100)
+
+
+def test_quality_report_counts_each_grouping_on_its_own(spark, data_root):
+    tree = plan(jobs.data_quality_report(spark, f"{data_root}/sf0.001")).split("\n\n")[0]
+    assert "Expand" not in tree  # repeats are counted per grouping, not on copies of all rows
