shifts_without_first_aid: deal assignments once, by employee

Symptom: the query shuffled eight times as much as it read. Assignments were dealt by shift and employee, then again by employee, then by shift, and most of it twice: for uncovered shifts and for busy first-aiders.
Evidence: 0.06 GB of tables wrote 524 MB of shuffle data and read 645 MB; five exchanges carried about eight million rows each.
Fix: deal assignments once, by employee, in as many partitions as their number needs. Repeats, first-aiders and busy days are found there, and only counts per shift and day go on. One window over these counts replaces three joins; no table is broadcast for it.
Effect: at 1 GB of input CPU 659 -> 556 s, shuffle 4.32 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.41 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 3232 -> 2306 s, shuffle 27.21 -> 10.38 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 2.44 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 888 -> 436 MB; with hot keys, at 1 GB of input CPU 638 -> 600 s, shuffle 2.26 -> 1.54 GB, spill 0.00 -> 0.02 GB, read 0.77 -> 0.39 GB, longest task 14 -> 29 s, peak JVM execution memory of a task 634 -> 891 MB.

@@ -142,27 +142,36 @@ def shifts_without_first_aid(assignments: DataFrame, employee: DataFrame, contra
     An employee is a first-aider from the start of the first contract that lists
     first aid. The free ones are those that the department has by that day, a running
     total over its dates, less those that any assignment of the day names.
+
+    Assignments are dealt once, by employee. Both the shifts and the days on which
+    first-aiders are busy are worked out there, and only counts travel further.
     """
     certified = contracts.where(has_item(certification_items("certifications"), "first aid")).groupBy("employee_id").agg(
         F.min("start_date").alias("certified_from"))
-    cell = ["assigned_department_id", "work_date", "shift_id"]
-    booked = assignments.where(F.col("employee_id").isNotNull()).select(*cell, "employee_id").distinct().join(
-        certified, "employee_id", "left")
-    helps = F.coalesce(F.col("certified_from") <= F.col("work_date"), F.lit(False))
-    uncovered = booked.groupBy(*cell).agg(F.count("*").alias("employees"), F.max(helps).alias("covered")).where(
-        ~F.col("covered")).withColumnRenamed("assigned_department_id", "department_id")
-
-    homes = certified.join(employee.select("employee_id", "department_id"), "employee_id")
+    homes = certified.join(employee, "employee_id").groupBy("employee_id", "certified_from", "department_id").agg(
+        F.count("*").alias("people"))
+    # Repeats are dropped in the order that the joins below need, so a task sorts its rows once and hashes none.
+    entry = ["employee_id", "assigned_department_id", "work_date", "shift_id"]
+    entered = assignments.where(F.col("employee_id").isNotNull()).select(*entry)
+    copy = F.row_number().over(Window.partitionBy(*entry).orderBy("employee_id"))
+    booked = spread_by(assignments, entered, "employee_id").withColumn("copy", copy).where("copy = 1").drop("copy")
+    helps = F.max(F.coalesce(F.col("certified_from") <= F.col("work_date"), F.lit(False))).alias("helps")
+    uncovered = booked.join(certified, "employee_id", "left").groupBy(
+        F.col("assigned_department_id").alias("department_id"), "work_date", "shift_id").agg(
+        F.count("*").alias("employees"), helps).where(~F.col("helps")).drop("helps")
+
     day = ["department_id", "work_date"]
-    joins = homes.groupBy("department_id", F.col("certified_from").alias("work_date")).agg(F.count("*").alias("joined"))
-    busy = booked.where(helps).select("employee_id", "work_date").distinct().join(homes, "employee_id").groupBy(*day).agg(
-        F.count("*").alias("busy"))
-    asked = uncovered.select(*day).distinct().withColumn("asked", F.lit(True))
-    until = Window.partitionBy("department_id").orderBy("work_date").rangeBetween(Window.unboundedPreceding, 0)
-    free = joins.join(asked, day, "full_outer").withColumn("there", F.sum("joined").over(until)).where("asked").join(
-        busy, day, "left").select(*day, (F.coalesce("there", F.lit(0)) - F.coalesce("busy", F.lit(0))).alias("free"))
-    return uncovered.join(free, day, "left").select(
-        *day, "shift_id", "employees", F.coalesce("free", F.lit(0)).alias("free_first_aiders"))
+    joined = homes.groupBy("department_id", F.col("certified_from").alias("work_date")).agg(F.sum("people").alias("joined"))
+    # Dates are compared in the aggregate: a filter on them would deal the assignments a second time.
+    busy = booked.join(homes, "employee_id").groupBy("employee_id", *day, "people").agg(helps).where("helps").groupBy(
+        *day).agg(F.sum("people").alias("busy"))
+    dates = Window.partitionBy("department_id").orderBy("work_date")
+    there = F.sum("joined").over(dates.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    away = F.sum("busy").over(dates.rangeBetween(Window.currentRow, Window.currentRow))
+    free = F.when(F.col("department_id").isNotNull() & F.col("work_date").isNotNull(),
+                  F.coalesce(there, F.lit(0)) - F.coalesce(away, F.lit(0))).otherwise(0)
+    return uncovered.unionByName(joined, allowMissingColumns=True).unionByName(busy, allowMissingColumns=True).select(
+        *day, "shift_id", "employees", free.alias("free_first_aiders")).where(F.col("employees").isNotNull())
 
 
 SHIFTS_WITHOUT_FIRST_AID_SQL = r"""

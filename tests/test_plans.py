@@ -85,3 +85,12 @@ def test_tasks_per_employee_grow_with_the_assignments(spark, data_root, name, mo
 def test_quality_report_counts_each_grouping_on_its_own(spark, data_root):
     tree = plan(jobs.data_quality_report(spark, f"{data_root}/sf0.001")).split("\n\n")[0]
     assert "Expand" not in tree  # repeats are counted per grouping, not on copies of all rows
+
+
+def test_assignments_are_dealt_once_for_shifts_and_busy_days(spark, data_root):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows which exchanges are shared
+    try:
+        text = plan(jobs.shifts_without_first_aid(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert text.count("shift_assignment.parquet]") == 1
