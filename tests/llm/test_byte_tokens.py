@@ -49,6 +49,23 @@ def test_query_equals_the_library(spark, tmp_path, tokenizer):
     assert sorted(map(tuple, queries.encoded_documents(spark, str(tmp_path)).collect())) == sorted(expected)
 
 
+def test_common_chunks_are_picked_without_dealing_all(spark, monkeypatch):
+    plans, saved = {}, byte_tokens.saved
+
+    def noted(session, df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return saved(session, df, purpose)
+
+    monkeypatch.setattr(byte_tokens, "saved", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        byte_tokens.encode(spark, spark.createDataFrame(documents(), SCHEMA), byte_tokens.byte_tokenizer_file())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plans["common-chunks"]
+
+
 def chunk(words, text):
     ids = np.frombuffer(words.of(text), "<u4").astype(words.id_type).tobytes()
     return ids, byte_tokens._first_word(text), byte_tokens._last_word(text)
